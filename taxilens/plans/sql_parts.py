@@ -1,0 +1,11 @@
+"""SQL fragments shared by the DuckDB statements that state what reports return."""
+
+
+def exact_mean_sql(x: str) -> str:
+    """Mean of a two-decimal column summed in whole cents (matches ``exact_mean``)."""
+    return f"CAST(SUM(CAST(ROUND({x} * 100) AS BIGINT)) AS DOUBLE) / (CAST(COUNT({x}) AS DOUBLE) * 100)"
+
+
+def exact_sum_sql(x: str) -> str:
+    """Sum of a two-decimal column in whole cents (matches ``exact_sum``)."""
+    return f"CAST(SUM(CAST(ROUND({x} * 100) AS BIGINT)) AS DOUBLE) / 100"
