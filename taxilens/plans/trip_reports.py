@@ -36,7 +36,7 @@ from taxilens.operators.lookup import attach_both_zones
 from taxilens.operators.ranking import rows_at_group_max, top_n_per_group
 from taxilens.operators.windows import anchored_windows, tumbling_windows
 from taxilens.plans.sql_parts import exact_mean_sql
-from taxilens.sources import TableFolder
+from taxilens.sources import TRIP_COLUMNS, TableFolder
 
 log = logging.getLogger(__name__)
 
@@ -364,6 +364,22 @@ def route_window_stats(trips: DataFrame, days: int = 15) -> DataFrame:
     )
 
 
+ROUTE_WINDOW_STATS_SQL = f"""
+WITH k AS (
+  SELECT *, list_sort([PULocationID, DOLocationID], 'ASC', 'NULLS LAST') AS pair FROM taxi_trips
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY pair ORDER BY tpep_pickup_datetime ASC NULLS LAST,
+           {', '.join(n + ' ASC NULLS LAST' for n, _ in TRIP_COLUMNS)}) AS rn
+  FROM k
+), s AS (SELECT * FROM r WHERE rn = 1 AND tpep_pickup_datetime IS NOT NULL)
+SELECT time_bucket(INTERVAL '15 days', tpep_pickup_datetime, TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL '15 days', tpep_pickup_datetime, TIMESTAMP '1970-01-01') + INTERVAL '15 days' AS window_end,
+       CAST(SUM(CAST(ROUND(trip_distance * 100) AS BIGINT)) AS DOUBLE) / (CAST(COUNT(trip_distance) AS DOUBLE) * 100) AS avg_distance,
+       CAST(SUM(CAST(ROUND(fare_amount * 100) AS BIGINT)) AS DOUBLE) / (CAST(COUNT(fare_amount) AS DOUBLE) * 100) AS avg_cost
+FROM s GROUP BY 1, 2 ORDER BY window_start
+"""
+
+
 def run_route_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_window_stats(TableFolder(spark, data_dir).trips(), days=15)
 
