@@ -1,32 +1,36 @@
-"""A Parquet table kept current by key: merges insert new keys and replace
-the rows of keys that arrive again.
-
-Plain Parquet has no MERGE statement, so each merge writes a complete new
-snapshot (the previous snapshot minus the arriving keys, plus the arriving
-rows: an anti join and a union) into its own folder, and then commits it by
-appending one row to a small log table. Readers use the latest logged
-snapshot. A merge that fails before its log row is written leaves an
+"""Parquet tables that are replaced or merged as a whole, with atomic commits.
+
+Plain Parquet has neither MERGE nor atomic replacement, so every change
+writes a complete new snapshot into a folder of its own and then commits it
+by appending one row to a small log table. Readers use the latest logged
+snapshot. A change that fails before its log row is written leaves an
 uncommitted folder that no reader sees, and snapshot folders carry a unique
-name, so a retry never mixes with leftovers.
+name, so a retry never mixes with leftovers. One writer at a time.
+
+Snapshots carry a version. Stream consumers use the micro-batch id, so a
+batch that is run again after a failure reads the same previous snapshot and
+commits the same rows again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+_LOG_SCHEMA = "seq long, version long, snapshot string, committed_at timestamp_ntz"
+
 
-class KeyedTable:
-    """A table at ``path`` with one row per value of ``key``; one writer at a time."""
+class SnapshotTable:
+    """A table at ``path`` whose content is replaced by committed snapshots."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = key
 
     @property
     def _log_path(self) -> str:
@@ -38,44 +42,60 @@ class KeyedTable:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self._log_path)
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
         except AnalysisException:
             return None
 
-    def latest_snapshot(self) -> tuple[int, str] | None:
-        """(sequence number, snapshot id) of the latest committed snapshot."""
+    def latest(self, before: int | None = None):
+        """The log row (seq, version, snapshot) of the newest snapshot, optionally below a version."""
         log = self._log()
         if log is None:
             return None
-        row = log.orderBy(F.col("seq").desc()).select("seq", "snapshot").first()
-        return None if row is None else (row["seq"], row["snapshot"])
+        if before is not None:
+            log = log.where(F.col("version") < F.lit(before))
+        return log.orderBy(F.col("version").desc(), F.col("seq").desc()).select("seq", "version", "snapshot").first()
 
-    def read(self) -> DataFrame | None:
-        """The latest committed snapshot, or None for a table never written."""
-        latest = self.latest_snapshot()
-        if latest is None:
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest committed snapshot (below version ``before``), or None."""
+        row = self.latest(before)
+        if row is None:
             return None
-        return self.spark.read.parquet(f"{self._data_path}/{latest[1]}")
+        return self.spark.read.parquet(f"{self._data_path}/{row['snapshot']}")
+
+    def commit(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``df`` as the new content and commit it; return the committed rows."""
+        log = self._log()
+        last = None if log is None else log.agg(F.max("seq").alias("s"), F.max("version").alias("v")).first()
+        seq = 1 if last is None or last["s"] is None else last["s"] + 1
+        if version is None:
+            version = 1 if last is None or last["v"] is None else last["v"] + 1
+        snapshot = f"v{version:012d}-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self._data_path}/{snapshot}")
+        entry = self.spark.createDataFrame(
+            [(seq, version, snapshot, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _LOG_SCHEMA
+        )
+        entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        return self.spark.read.parquet(f"{self._data_path}/{snapshot}")
+
+
+class KeyedTable(SnapshotTable):
+    """A snapshot table with one row per value of ``keys``, kept current by merges."""
 
-    def merge(self, updates: DataFrame) -> DataFrame:
-        """Insert rows of new keys, replace rows of known keys; return the new snapshot.
+    def __init__(self, spark: SparkSession, path: str, keys: str | Sequence[str]):
+        super().__init__(spark, path)
+        self.keys = [keys] if isinstance(keys, str) else list(keys)
 
-        ``updates`` must hold at most one row per key. Merging the same
-        updates twice gives the same rows.
+    def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:
+        """Insert rows of new keys and replace rows of known keys.
+
+        ``updates`` must hold at most one row per key; merging the same
+        updates again gives the same rows. The merge is an anti join of the
+        current rows against the arriving keys plus a union.
         """
         current = self.read()
         if current is None:
             merged = updates
         else:
-            kept = current.join(updates.select(self.key), self.key, "left_anti")
+            kept = current.join(updates.select(*self.keys), self.keys, "left_anti")
             merged = kept.unionByName(updates.select(*current.columns))
-        latest = self.latest_snapshot()
-        seq = 1 if latest is None else latest[0] + 1
-        snapshot = f"s{seq:010d}-{uuid.uuid4().hex}"
-        merged.write.parquet(f"{self._data_path}/{snapshot}")
-        commit = self.spark.createDataFrame(
-            [(seq, snapshot, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "seq long, snapshot string, committed_at timestamp_ntz",
-        )
-        commit.coalesce(1).write.mode("append").parquet(self._log_path)
-        return self.read()
+        return self.commit(merged, version)

@@ -273,8 +273,6 @@ def run_scores(trajectories: DataFrame) -> DataFrame:
     )
 
 
-UPSERT_RUN_SCORES_SQL = RUN_SCORES_SQL + "SELECT * FROM scores"
-
 
 def merge_run_scores(spark: SparkSession, table_path: str, trajectories: DataFrame) -> DataFrame:
     """Score the runs in ``trajectories`` and merge them into the score table.
