@@ -669,3 +669,33 @@ FROM r GROUP BY 1, 2
 
 def run_total_mismatch_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_mismatch_by_month(TableFolder(spark, data_dir).trips())
+
+
+def zone_flow_stationary_share(trips: DataFrame, zones: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Long-run share of taxis in each zone under the damped walk over trip flows.
+
+    Flows count trips whose both ends are zone ids (same-zone trips
+    included); a zone without outgoing trips jumps uniformly. The flow
+    matrix is one aggregation over the trips; the walk then iterates over at
+    most (number of zones)^2 edges.
+    """
+    from taxilens.operators.graph import stationary_distribution
+    from taxilens.operators.lookup import zone_ids
+
+    ids = bounded_broadcast(zone_ids(zones))
+    pu = ids.select(F.col("location_id").alias("src"))
+    do = ids.select(F.col("location_id").alias("dst"))
+    flows = (
+        trips.select(F.col("pickup_id").alias("src"), F.col("dropoff_id").alias("dst"))
+        .join(pu, "src", "left_semi")
+        .join(do, "dst", "left_semi")
+        .groupBy("src", "dst")
+        .agg(F.count(F.lit(1)).cast("double").alias("w"))
+    )
+    shares = stationary_distribution(ids.select(F.col("location_id").alias("node")), flows, damping)
+    return shares.select(F.col("node").cast("int").alias("location_id"), "share")
+
+
+def run_zone_flow_stationary_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = TableFolder(spark, data_dir)
+    return zone_flow_stationary_share(t.trips(), t.zones())
