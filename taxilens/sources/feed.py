@@ -6,9 +6,8 @@ kind: whole numbers for the id and code fields, numbers for the amounts,
 ``YYYY-MM-DDTHH:MM:SS`` text for the two times, text for the flag. JSON null
 and missing fields give NULL; unknown fields are ignored.
 
-Parsing uses Spark's variant type (``try_parse_json``), which keeps the kind
-of every JSON value, so a number sent as text or a time in another format is
-detected without a Python UDF; the values are then read with ``from_json``.
+Parsing is JVM-side: one ``from_json`` pass with the trip schema finds the
+values and, through Spark's corrupt-record column, values of the wrong kind.
 """
 
 from __future__ import annotations
@@ -32,46 +31,24 @@ FEED_SCHEMA = T.StructType(
 # Text form of the two trip times in the payload.
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
 
-# Kinds of JSON values as Spark's variant type names them.
-_NUMBER_KINDS = ("BIGINT", "DOUBLE", "DECIMAL")
+# A text field whose value starts with anything but a quote or ``null`` has
+# another kind (a number, an object, a boolean).
+_TEXT_FIELD_NOT_TEXT = r'(?<!\\)"{name}"\s*:\s*[^"\sn]'
 
-# Nested objects and arrays in the object schema are removed, innermost
-# first, so only top-level keys remain; this many levels are removed.
-_NESTING_LEVELS = 4
+_CORRUPT = "_corrupt_record"
 
-
-def _kind_ok(kind: Column, text: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.LongType):
-        return kind == F.lit("BIGINT")
-    if isinstance(dtype, T.DoubleType):
-        return kind.isin(*_NUMBER_KINDS)
-    if isinstance(dtype, T.TimestampNTZType):
-        return (kind == F.lit("STRING")) & text.rlike(TIME_PATTERN) & text.try_cast("timestamp_ntz").isNotNull()
-    return kind == F.lit("STRING")
-
-
-def _top_level_fields(object_schema: Column) -> Column:
-    """``a: BIGINT, b: STRING`` from ``OBJECT<a: BIGINT, b: OBJECT<c: ...>>``."""
-    inner = F.regexp_extract(object_schema, r"^OBJECT<(.*)>$", 1)
-    for _ in range(_NESTING_LEVELS):
-        inner = F.regexp_replace(inner, r"<[^<>]*>", "")
-    return inner
-
-
-# One top-level entry of an object schema: ``name: KIND`` (type arguments dropped).
-_ENTRY = r"(?:^|, )([^:<>, ]+): ([A-Z]+)"
-
-
-def _field_kind(names: Column, kinds: Column, name: str) -> Column:
-    """The kind word of a top-level field ('' when absent), e.g. ``DECIMAL``."""
-    pos = F.array_position(names, F.lit(name)).cast("int")
-    return F.when(pos > 0, F.element_at(kinds, pos)).otherwise(F.lit(""))
-
-
-# The payload read with the trip schema, the two times as text.
-_TEXT_SCHEMA = T.StructType(
+# The payload read with the trip schema, times as text, plus the corrupt-record
+# column that Spark fills when a value does not have its field's kind or the
+# text is not a JSON object.
+_TYPED_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType() if isinstance(t, T.TimestampNTZType) else t, True) for n, t in TRIP_COLUMNS]
+    + [T.StructField(_CORRUPT, T.StringType(), True)]
 )
+# The payload with every field as text: tells a present value from a missing one.
+_TEXT_SCHEMA = T.StructType(
+    [T.StructField(n, T.StringType(), True) for n, _ in TRIP_COLUMNS] + [T.StructField(_CORRUPT, T.StringType(), True)]
+)
+_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -81,28 +58,34 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     comma-separated names of fields of the wrong kind; NULL when well
     formed. Trip fields are NULL for messages that are not well formed.
 
-    The kinds come from the variant schema of the whole object (one call per
-    message); the values from one ``from_json`` pass. Works on batch and
-    streaming DataFrames alike.
+    Each payload is read once with the trip schema (``from_json``); Spark
+    marks the record corrupt when a number or whole-number field holds
+    another kind of value, or the text is not a complete JSON object. Only
+    such records are read a second time, all fields as text, to name the
+    fields at fault. The two times are checked against their text form and
+    the flag against being a JSON string. Works on batch and streaming
+    DataFrames alike.
     """
-    object_schema = F.schema_of_variant(F.try_parse_json(F.col("payload")))
-    staged = feed.withColumn("_schema", object_schema).withColumn(
-        "_t", F.from_json(F.col("payload"), _TEXT_SCHEMA, {"mode": "PERMISSIVE"})
-    )
-    staged = staged.withColumn("_fields", _top_level_fields(F.col("_schema")))
-    staged = staged.withColumn("_names", F.regexp_extract_all(F.col("_fields"), F.lit(_ENTRY), 1)).withColumn(
-        "_kinds", F.regexp_extract_all(F.col("_fields"), F.lit(_ENTRY), 2)
+    staged = feed.withColumn("_t", F.from_json(F.col("payload"), _TYPED_SCHEMA, _PERMISSIVE))
+    corrupt = F.col(f"_t.{_CORRUPT}").isNotNull() | F.col("_t").isNull()
+    staged = staged.withColumn(
+        "_x", F.when(corrupt, F.from_json(F.col("payload"), _TEXT_SCHEMA, _PERMISSIVE))
     )
-    is_object = F.coalesce(F.col("_schema").startswith("OBJECT<"), F.lit(False))
+    not_object = corrupt & (F.col("_x").isNull() | F.col(f"_x.{_CORRUPT}").isNotNull())
     bad_fields = []
     for name, dtype in TRIP_COLUMNS:
-        kind = _field_kind(F.col("_names"), F.col("_kinds"), name)
-        absent = kind.isin("", "VOID")
-        bad_fields.append(F.when(~absent & ~_kind_ok(kind, F.col(f"_t.{name}"), dtype), F.lit(name)))
+        typed = F.col(f"_t.{name}")
+        if isinstance(dtype, T.TimestampNTZType):
+            bad = typed.isNotNull() & (~typed.rlike(TIME_PATTERN) | typed.try_cast("timestamp_ntz").isNull())
+        elif isinstance(dtype, T.StringType):
+            bad = F.col("payload").rlike(_TEXT_FIELD_NOT_TEXT.format(name=name))
+        else:
+            bad = corrupt & typed.isNull() & F.col(f"_x.{name}").isNotNull()
+        bad_fields.append(F.when(bad, F.lit(name)))
     field_problems = F.concat_ws(",", F.array(*bad_fields))
     problem = (
         F.when(F.col("payload").isNull(), F.lit("null_payload"))
-        .when(~is_object, F.lit("not_a_json_object"))
+        .when(not_object, F.lit("not_a_json_object"))
         .when(field_problems != F.lit(""), field_problems)
     )
     checked = staged.withColumn("problem", problem).withColumn("well_formed", F.col("problem").isNull())
