@@ -21,8 +21,7 @@ def tank_samples(trajectories: DataFrame, control_inputs: DataFrame) -> DataFram
     Copies in either table count once; NULL levels or inputs drop the sample.
     """
     points = distinct_points(trajectories, require=("state",))
-    levels = points.groupBy("run_id", "step").agg(
-        F.first("split").alias("split"),
+    levels = points.groupBy("run_id", "step", "split").agg(
         F.max(F.when(F.col("channel") == "x1", F.col("state"))).alias("x1"),
         F.max(F.when(F.col("channel") == "x2", F.col("state"))).alias("x2"),
     ).where(F.col("x1").isNotNull() & F.col("x2").isNotNull())

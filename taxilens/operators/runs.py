@@ -16,16 +16,21 @@ POINT_KEY = ["run_id", "channel", "step"]
 
 
 def distinct_points(trajectories: DataFrame, require=("state", "setpoint")) -> DataFrame:
-    """One row per (run_id, channel, step) among rows whose ``require`` columns are set."""
+    """One row per (run_id, channel, step) among rows whose ``require`` columns are set.
+
+    Copies are equal rows, so ``split`` can be part of the grouping key; the
+    remaining buffers are fixed-width and the aggregation stays hash-based.
+    """
     rows = trajectories
     for c in require:
         rows = rows.where(F.col(c).isNotNull())
-    keep = [c for c in ("split", "state", "setpoint") if c in rows.columns]
-    return rows.groupBy(*POINT_KEY).agg(*[F.first(c).alias(c) for c in keep])
+    keys = POINT_KEY + (["split"] if "split" in rows.columns else [])
+    keep = [c for c in ("state", "setpoint") if c in rows.columns]
+    return rows.groupBy(*keys).agg(*[F.first(c).alias(c) for c in keep])
 
 
 def channel_stats(points: DataFrame, lower: float, upper: float, tolerance: float) -> DataFrame:
-    """Per (run_id, channel): sums for the run means and the last point's band distances.
+    """Per (run_id, channel, split): sums for the run means and the last point's band distances.
 
     ``n`` points, ``sq`` sum of squared tracking errors, ``below``/``above``
     sums of distances outside ``[lower, upper]``, and for the highest-step
@@ -34,8 +39,7 @@ def channel_stats(points: DataFrame, lower: float, upper: float, tolerance: floa
     err = F.col("state") - F.col("setpoint")
     last_state = F.max_by("state", "step")
     last_setpoint = F.max_by("setpoint", "step")
-    stats = points.groupBy("run_id", "channel").agg(
-        F.first("split").alias("split"),
+    stats = points.groupBy("run_id", "channel", "split").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(err * err).alias("sq"),
         F.sum(F.greatest(F.lit(lower) - F.col("state"), F.lit(0.0))).alias("below"),
@@ -64,8 +68,7 @@ def run_score_table(
     above + end_below + end_above)``. A run at its setpoint throughout scores 0.
     """
     stats = channel_stats(distinct_points(trajectories), lower, upper, tolerance)
-    per_run = stats.groupBy("run_id").agg(
-        F.first("split").alias("split"),
+    per_run = stats.groupBy("run_id", "split").agg(
         (F.sum("sq") / F.sum("n")).alias("mse"),
         (F.sum("below") / F.sum("n")).alias("below"),
         (F.sum("above") / F.sum("n")).alias("above"),
