@@ -349,8 +349,10 @@ def run_rolling_7day_trips_by_borough(spark: SparkSession, data_dir: str) -> Dat
 def month_over_month_borough_change(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Money per pickup borough and month, against the previous calendar month.
 
-    The previous month is found by a join on a month index, so a gap in the
-    months gives a NULL ``prev_total`` rather than an older month.
+    One scan: the monthly totals are aggregated, then ``lag`` over each
+    borough's months (a handful of rows per borough) finds the month before;
+    it counts only when it is the immediately preceding calendar month, so a
+    gap gives a NULL ``prev_total``.
     """
     monthly = (
         _pickup_borough(trips.where(_pickup_known()), zones)
@@ -362,13 +364,10 @@ def month_over_month_borough_change(trips: DataFrame, zones: DataFrame) -> DataF
         .agg(exact_sum("total").alias("total"))
         .withColumn("_idx", F.col("year") * 12 + F.col("month") - 1)
     )
-    prev = monthly.select(
-        F.col("borough").alias("_pb"), (F.col("_idx") + 1).alias("_pidx"), F.col("total").alias("prev_total")
-    )
-    joined = monthly.join(
-        prev, (F.col("borough") == F.col("_pb")) & (F.col("_idx") == F.col("_pidx")), "left"
-    )
-    return joined.select(
+    w = Window.partitionBy("borough").orderBy("_idx")
+    prev = F.when(F.lag("_idx").over(w) == F.col("_idx") - 1, F.lag("total").over(w))
+    with_prev = monthly.withColumn("prev_total", prev)
+    return with_prev.select(
         "borough",
         "year",
         "month",
