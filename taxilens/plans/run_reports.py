@@ -28,16 +28,20 @@ WITH p AS (
   SELECT DISTINCT run_id, split, channel, step, state, setpoint FROM trajectories
   WHERE state IS NOT NULL AND setpoint IS NOT NULL
 ), c AS (
-  SELECT run_id, channel, any_value(split) AS split, count(*) AS n,
-         sum((state - setpoint) * (state - setpoint)) AS sq,
-         sum(greatest(0 - state, 0)) AS below, sum(greatest(state - 1, 0)) AS above,
+  SELECT run_id, channel, split, count(*) AS n,
+         list_reduce(list((state - setpoint) * (state - setpoint) ORDER BY step), lambda a, b: a + b) AS sq,
+         list_reduce(list(greatest(0 - state, 0) ORDER BY step), lambda a, b: a + b) AS below,
+         list_reduce(list(greatest(state - 1, 0) ORDER BY step), lambda a, b: a + b) AS above,
          arg_max(state, step) AS ls, arg_max(setpoint, step) AS lsp
-  FROM p GROUP BY run_id, channel
+  FROM p GROUP BY run_id, channel, split
 ), r AS (
-  SELECT run_id, any_value(split) AS split, sum(sq) / sum(n) AS mse, sum(below) / sum(n) AS below,
-         sum(above) / sum(n) AS above, avg(greatest(lsp - 0.01 - ls, 0)) AS end_below,
-         avg(greatest(ls - lsp - 0.01, 0)) AS end_above
-  FROM c GROUP BY run_id
+  SELECT run_id, split,
+         list_reduce(list(sq ORDER BY channel), lambda a, b: a + b) / sum(n) AS mse,
+         list_reduce(list(below ORDER BY channel), lambda a, b: a + b) / sum(n) AS below,
+         list_reduce(list(above ORDER BY channel), lambda a, b: a + b) / sum(n) AS above,
+         list_reduce(list(greatest(lsp - 0.01 - ls, 0) ORDER BY channel), lambda a, b: a + b) / count(*) AS end_below,
+         list_reduce(list(greatest(ls - lsp - 0.01, 0) ORDER BY channel), lambda a, b: a + b) / count(*) AS end_above
+  FROM c GROUP BY run_id, split
 ), scores AS (
   SELECT run_id, split, mse, below, above, end_below, end_above,
          5 * mse + 10 * (below + above + end_below + end_above) AS score
