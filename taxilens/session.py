@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +59,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/taxilens/{name}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int | None):
+    """Use ``partitions`` shuffle partitions while a streaming query starts.
+
+    A streaming query copies the session settings when it starts and keeps
+    the number of state partitions in its checkpoint, so the setting is
+    restored right after the start; the caller's session is left as it was.
+    ``None`` leaves the session setting in place.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

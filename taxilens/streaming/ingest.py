@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from taxilens.session import shuffle_partitions
 from taxilens.sources.feed import FEED_SCHEMA, first_deliveries, parse_feed
 from taxilens.sources.trips import TRIP_COLUMNS
 
@@ -126,8 +127,13 @@ def start_ingest(
     files_per_trigger: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops when the landing folder is drained."""
+    """Start the ingest stream; with ``available_now`` it stops when the landing folder is drained.
+
+    ``partitions`` sets the shuffle partitions of the micro-batch jobs (and
+    so the files each batch appends); by default the session's.
+    """
     writer = feed_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(store.ingest_batch).option(
         "checkpointLocation", checkpoint
     )
@@ -135,7 +141,8 @@ def start_ingest(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with shuffle_partitions(spark, partitions):
+        return writer.start()
 
 
 def ingested_trips(spark: SparkSession, store: FeedStore) -> DataFrame:

@@ -28,6 +28,7 @@ from taxilens.functions import day_of_month, exact_mean, month_number, safe_rati
 from taxilens.operators.keyed_table import KeyedTable, SnapshotTable
 from taxilens.operators.lookup import attach_both_zones
 from taxilens.operators.ranking import rows_at_group_max, top_n_per_group
+from taxilens.session import shuffle_partitions
 from taxilens.sources.feed import FEED_SCHEMA
 from taxilens.sources.trips import TRIP_SCHEMA
 from taxilens.streaming.ingest import STORED_TRIP_COLUMNS
@@ -46,11 +47,12 @@ def trip_stream(spark: SparkSession, trips_path: str, files_per_trigger: int = 6
     )
 
 
-def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _run(spark: SparkSession, query_writer, checkpoint: str, available_now: bool, partitions: int | None):
     writer = query_writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with shuffle_partitions(spark, partitions):
+        return writer.start()
 
 
 def _merge_updates(table: KeyedTable) -> Callable[[DataFrame, int], None]:
@@ -117,12 +119,17 @@ def start_aggregation(
     result_path: str,
     checkpoint: str,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start one of ``AGGREGATIONS`` over the trip stream, merging updates into ``result_path``."""
+    """Start one of ``AGGREGATIONS`` over the trip stream, merging updates into ``result_path``.
+
+    ``partitions`` sets the number of state partitions (fixed at the first
+    start); by default the session's shuffle partitions.
+    """
     build, keys = AGGREGATIONS[name]
     table = KeyedTable(spark, result_path, keys)
     writer = build(trip_stream(spark, trips_path)).writeStream.outputMode("update").foreachBatch(_merge_updates(table))
-    return _run(writer, checkpoint, available_now)
+    return _run(spark, writer, checkpoint, available_now, partitions)
 
 
 def read_result(spark: SparkSession, result_path: str) -> DataFrame | None:
@@ -196,8 +203,13 @@ def start_result_state(
     result_path: str,
     checkpoint: str,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run ``step(previous_result, batch)`` for each micro-batch, committing by batch id."""
+    """Run ``step(previous_result, batch)`` for each micro-batch, committing by batch id.
+
+    ``partitions`` sets the shuffle partitions of the micro-batch jobs; by
+    default the session's.
+    """
     table = SnapshotTable(spark, result_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -205,4 +217,4 @@ def start_result_state(
         table.commit(step(previous, batch), version=batch_id)
 
     writer = trip_stream(spark, trips_path).writeStream.foreachBatch(handle)
-    return _run(writer, checkpoint, available_now)
+    return _run(spark, writer, checkpoint, available_now, partitions)
