@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from taxilens.functions import sorted_pair
 from taxilens.plans import trip_aggregates, trip_reports, trip_tables
-from taxilens.sources import TRIP_SCHEMA, to_library_names
+from taxilens.sources import TRIP_SCHEMA, load_zone_csv, to_library_names
 
 ZONES = [
     (1, "North", "Harbor Point", "Core Zone"),
@@ -240,3 +240,15 @@ def test_validation_counts_every_reason(spark, zones, scratch):
     }
     stored = spark.read.parquet(f"{scratch}/v")
     assert stored.count() == 3 and stored.where(F.col("outcome") == "rejected").count() == 2
+
+
+def test_zone_csv_with_inferred_types(spark, scratch):
+    path = f"{scratch}/zones_inferred.csv"
+    with open(path, "w", newline="") as fh:
+        fh.write('"LocationID","Borough","Zone","service_zone"\r\n1,"North","Harbor Point","Core Zone"\r\n2,"Unknown","NA","N/A"\r\n')
+    df = load_zone_csv(spark, path, infer_schema=True)
+    assert dict(df.dtypes)["location_id"] == "int"
+    assert [tuple(r) for r in df.orderBy("location_id").collect()] == [
+        (1, "North", "Harbor Point", "Core Zone"),
+        (2, "Unknown", "NA", "N/A"),
+    ]
