@@ -698,3 +698,85 @@ def zone_flow_stationary_share(trips: DataFrame, zones: DataFrame, damping: floa
 def run_zone_flow_stationary_share(spark: SparkSession, data_dir: str) -> DataFrame:
     t = TableFolder(spark, data_dir)
     return zone_flow_stationary_share(t.trips(), t.zones())
+
+
+def fare_per_mile_by_borough_month(trips: DataFrame, zones: DataFrame, max_miles: float = 100.0) -> DataFrame:
+    """Fare per mile per pickup borough and calendar month.
+
+    Uses trips with a positive fare and a distance above 0 and below
+    ``max_miles`` (zero and absurd distances would dominate a ratio). The
+    rate is total fare over total distance, both summed in whole cents.
+    """
+    rows = _pickup_borough(
+        trips.where(
+            _pickup_known()
+            & (F.col("fare") > 0)
+            & (F.col("distance") > 0)
+            & (F.col("distance") < F.lit(max_miles))
+        ),
+        zones,
+    )
+    agg = rows.groupBy(
+        F.col("pickup_borough").alias("borough"),
+        year_number("pickup_ts").alias("year"),
+        month_number("pickup_ts").alias("month"),
+    ).agg(F.count(F.lit(1)).alias("trips"), F.sum(cents("fare")).alias("_fare"), F.sum(cents("distance")).alias("_dist"))
+    return agg.select(
+        "borough",
+        "year",
+        "month",
+        "trips",
+        (F.col("_fare").cast("double") / F.col("_dist").cast("double")).alias("fare_per_mile"),
+    )
+
+
+FARE_PER_MILE_BY_BOROUGH_MONTH_SQL = """
+SELECT z.Borough AS borough, CAST(year(t.tpep_pickup_datetime) AS INTEGER) AS year,
+       CAST(month(t.tpep_pickup_datetime) AS INTEGER) AS month, count(*) AS trips,
+       CAST(sum(CAST(ROUND(t.fare_amount * 100) AS BIGINT)) AS DOUBLE)
+         / CAST(sum(CAST(ROUND(t.trip_distance * 100) AS BIGINT)) AS DOUBLE) AS fare_per_mile
+FROM taxi_trips t JOIN taxi_zones z ON t.PULocationID = z.LocationID
+WHERE t.tpep_pickup_datetime IS NOT NULL AND t.fare_amount > 0 AND t.trip_distance > 0 AND t.trip_distance < 100
+GROUP BY 1, 2, 3
+"""
+
+
+def run_fare_per_mile_by_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = TableFolder(spark, data_dir)
+    return fare_per_mile_by_borough_month(t.trips(), t.zones())
+
+
+def pickup_zone_concentration(trips: DataFrame) -> DataFrame:
+    """Pickup zones ranked by trips, with their share and the cumulative share.
+
+    Shows how concentrated pickups are (how few zones hold half of all
+    trips), which decides where keys need salting. NULL pickup ids are a
+    zone of their own. The ranking runs over the per-zone counts, one row
+    per zone id, not over trips.
+    """
+    per_zone = trips.groupBy("pickup_id").agg(F.count(F.lit(1)).alias("trips"))
+    order = [F.col("trips").desc(), F.col("pickup_id").asc_nulls_last()]
+    ranked = Window.orderBy(*order)
+    running = ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy()
+    return per_zone.select(
+        F.row_number().over(ranked).alias("rn"),
+        "pickup_id",
+        "trips",
+        (F.col("trips") / F.sum("trips").over(everything)).alias("share"),
+        (F.sum("trips").over(running) / F.sum("trips").over(everything)).alias("cumulative_share"),
+    )
+
+
+PICKUP_ZONE_CONCENTRATION_SQL = """
+WITH z AS (SELECT PULocationID AS pickup_id, count(*) AS trips FROM taxi_trips GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_id ASC NULLS LAST) AS INTEGER) AS rn, pickup_id, trips,
+       CAST(trips AS DOUBLE) / CAST(sum(trips) OVER () AS DOUBLE) AS share,
+       CAST(sum(trips) OVER (ORDER BY trips DESC, pickup_id ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         / CAST(sum(trips) OVER () AS DOUBLE) AS cumulative_share
+FROM z
+"""
+
+
+def run_pickup_zone_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pickup_zone_concentration(TableFolder(spark, data_dir).trips())

@@ -90,6 +90,8 @@ for _name in [
     "trip_distance_histogram",
     "top_routes_overall",
     "total_mismatch_by_month",
+    "fare_per_mile_by_borough_month",
+    "pickup_zone_concentration",
 ]:
     SQL_CHECKED.append(
         (_name, getattr(trip_aggregates, f"run_{_name}"), getattr(trip_aggregates, f"{_name.upper()}_SQL"), False)
