@@ -99,3 +99,75 @@ class KeyedTable(SnapshotTable):
             kept = current.join(updates.select(*self.keys), self.keys, "left_anti")
             merged = kept.unionByName(updates.select(*current.columns))
         return self.commit(merged, version)
+
+
+_MANIFEST_SCHEMA = "bucket string, folder string"
+
+
+class BucketedKeyedTable(SnapshotTable):
+    """A keyed table split into buckets, where a merge rewrites only the
+    buckets its updates touch.
+
+    ``bucket`` is a column expression over the key columns giving a short
+    text bucket name (letters and digits), such as the day of a time key.
+    Each commit writes the touched buckets into a new folder and a manifest
+    naming the folder of every bucket; untouched buckets keep their earlier
+    folders. Buckets should stay small (for example one day of hourly
+    counts): a touched bucket is rewritten whole, by one task.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: str | Sequence[str], bucket):
+        super().__init__(spark, path)
+        self.keys = [keys] if isinstance(keys, str) else list(keys)
+        self.bucket = bucket
+
+    @property
+    def _manifest_path(self) -> str:
+        return f"{self.path}/manifests"
+
+    def _bucket_name(self):
+        """The bucket of a row as text; a NULL bucket is named ``none``."""
+        return F.coalesce(self.bucket.cast("string"), F.lit("none"))
+
+    def _manifest(self, before: int | None = None) -> dict[str, str]:
+        row = self.latest(before)
+        if row is None:
+            return {}
+        manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{self._manifest_path}/{row['snapshot']}")
+        # One row per bucket: bounded by the number of buckets, not by rows.
+        return {r["bucket"]: r["folder"] for r in manifest.collect()}
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        folders = sorted(self._manifest(before).values())
+        if not folders:
+            return None
+        return self.spark.read.parquet(*folders)
+
+    def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:
+        """Insert rows of new keys and replace rows of known keys, bucket by bucket."""
+        keyed = updates.withColumn("_bucket", self._bucket_name())
+        touched = sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
+        manifest = self._manifest()
+        old = [manifest[b] for b in touched if b in manifest]
+        merged = keyed
+        if old:
+            current = self.spark.read.parquet(*old).withColumn("_bucket", self._bucket_name())
+            kept = current.join(keyed.select(*self.keys), self.keys, "left_anti")
+            merged = kept.unionByName(keyed.select(*current.columns))
+        log = self._log()
+        last = None if log is None else log.agg(F.max("seq").alias("s"), F.max("version").alias("v")).first()
+        seq = 1 if last is None or last["s"] is None else last["s"] + 1
+        if version is None:
+            version = 1 if last is None or last["v"] is None else last["v"] + 1
+        snapshot = f"v{version:012d}-{uuid.uuid4().hex}"
+        folder = f"{self._data_path}/{snapshot}"
+        merged.repartition("_bucket").write.partitionBy("_bucket").parquet(folder)
+        manifest.update({b: f"{folder}/_bucket={b}" for b in touched})
+        self.spark.createDataFrame(sorted(manifest.items()), _MANIFEST_SCHEMA).coalesce(1).write.parquet(
+            f"{self._manifest_path}/{snapshot}"
+        )
+        entry = self.spark.createDataFrame(
+            [(seq, version, snapshot, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _LOG_SCHEMA
+        )
+        entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        return self.read()

@@ -6,7 +6,9 @@ results in snapshot tables under a root folder; each has its own stream
 checkpoint, so a restart resumes without counting a trip twice.
 
 * Window counts use Spark's stateful streaming aggregation in update mode;
-  each micro-batch merges the changed groups into a keyed result table.
+  each micro-batch merges the changed groups into a keyed result table;
+  large results are bucketed by time, so a merge rewrites only the days or
+  months its updates touch.
   No watermark is set: the reports promise that no trip is dropped for
   arriving late.
 * The monthly maximum-toll and top tip-ratio reports keep their own result
@@ -25,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from taxilens.functions import day_of_month, exact_mean, month_number, safe_ratio
-from taxilens.operators.keyed_table import KeyedTable, SnapshotTable
+from taxilens.operators.keyed_table import BucketedKeyedTable, KeyedTable, SnapshotTable
 from taxilens.operators.lookup import attach_both_zones
 from taxilens.operators.ranking import rows_at_group_max, top_n_per_group
 from taxilens.session import shuffle_partitions
@@ -55,7 +57,7 @@ def _run(spark: SparkSession, query_writer, checkpoint: str, available_now: bool
         return writer.start()
 
 
-def _merge_updates(table: KeyedTable) -> Callable[[DataFrame, int], None]:
+def _merge_updates(table) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, version=batch_id)
 
@@ -105,13 +107,27 @@ def late_arrival_updates(trips: DataFrame, late_minutes: int = 60) -> DataFrame:
     )
 
 
-AGGREGATIONS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] = {
-    "window_stats": (window_stats_updates, ["window_start"]),
-    "hourly_zone_counts": (hourly_zone_count_updates, ["window_start", "pickup_id"]),
-    "late_arrivals": (late_arrival_updates, ["received_date"]),
+# Each aggregation: how to build it, its key, and the bucket of its result
+# table (None: the result is small and rewritten whole at each merge).
+AGGREGATIONS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str], Callable[[], F.Column] | None]] = {
+    "window_stats": (window_stats_updates, ["window_start"], None),
+    "hourly_zone_counts": (
+        hourly_zone_count_updates,
+        ["window_start", "pickup_id"],
+        lambda: F.date_format("window_start", "yyyyMMdd"),
+    ),
+    "late_arrivals": (late_arrival_updates, ["received_date"], lambda: F.date_format("received_date", "yyyyMM")),
 }
 
 
+def aggregation_table(spark: SparkSession, name: str, result_path: str):
+    """The result table of one of ``AGGREGATIONS``."""
+    _, keys, bucket = AGGREGATIONS[name]
+    if bucket is None:
+        return KeyedTable(spark, result_path, keys)
+    return BucketedKeyedTable(spark, result_path, keys, bucket())
+
+
 def start_aggregation(
     spark: SparkSession,
     name: str,
@@ -126,8 +142,8 @@ def start_aggregation(
     ``partitions`` sets the number of state partitions (fixed at the first
     start); by default the session's shuffle partitions.
     """
-    build, keys = AGGREGATIONS[name]
-    table = KeyedTable(spark, result_path, keys)
+    build = AGGREGATIONS[name][0]
+    table = aggregation_table(spark, name, result_path)
     writer = build(trip_stream(spark, trips_path)).writeStream.outputMode("update").foreachBatch(_merge_updates(table))
     return _run(spark, writer, checkpoint, available_now, partitions)
 

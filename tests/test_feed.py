@@ -13,7 +13,13 @@ import os
 from taxilens.operators.keyed_table import KeyedTable, SnapshotTable
 from taxilens.sources.feed import FEED_SCHEMA, parse_feed
 from taxilens.streaming.ingest import FeedStore, ingested_trips, start_ingest
-from taxilens.streaming.reports import read_result, start_aggregation, start_result_state, top_tip_ratio_step
+from taxilens.streaming.reports import (
+    aggregation_table,
+    read_result,
+    start_aggregation,
+    start_result_state,
+    top_tip_ratio_step,
+)
 
 GOOD = {
     "VendorID": 2,
@@ -117,7 +123,7 @@ def test_stream_reports_restart_without_double_counting(spark, scratch):
         ).awaitTermination()
     ws = read_result(spark, f"{scratch}/ws").collect()
     assert [(r["trips"], r["avg_fare"]) for r in ws] == [(8, 12.0)]
-    hz = read_result(spark, f"{scratch}/hz").collect()
+    hz = aggregation_table(spark, "hourly_zone_counts", f"{scratch}/hz").read().collect()
     assert [(r["window_start"], r["pickup_id"], r["trips"]) for r in hz] == [(day, 12, 8)]
     top = read_result(spark, f"{scratch}/top").orderBy("rn").collect()
     assert [r["msg_key"] for r in top] == ["k7", "k6", "k5", "k4", "k3"]
@@ -135,3 +141,18 @@ def test_keyed_table_merge_inserts_and_replaces(spark, scratch):
     snap.commit(b, version=2)
     assert sorted(map(tuple, snap.read(before=2).collect())) == [(1, "a"), (2, "b")]
     assert os.path.isdir(f"{scratch}/s/_commits")
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from taxilens.operators.keyed_table import BucketedKeyedTable
+
+    table = BucketedKeyedTable(spark, f"{scratch}/b", "k", F.pmod(F.col("k"), F.lit(3)))
+    table.merge(spark.createDataFrame([(i, "a") for i in range(6)], "k long, v string"))
+    before = table._manifest()
+    table.merge(spark.createDataFrame([(4, "B"), (7, "c")], "k long, v string"))
+    after = table._manifest()
+    assert after["0"] == before["0"] and after["1"] != before["1"] and after["2"] == before["2"]
+    assert sorted(map(tuple, table.read().collect())) == [(0, "a"), (1, "a"), (2, "a"), (3, "a"), (4, "B"), (5, "a"), (7, "c")]
+    assert sorted(map(tuple, table.merge(spark.createDataFrame([(4, "B")], "k long, v string")).collect()))[4] == (4, "B")
