@@ -33,7 +33,7 @@ from taxilens.functions import (
 )
 from taxilens.operators.dedupe import first_trip_per_unordered_pair
 from taxilens.operators.lookup import attach_both_zones
-from taxilens.operators.ranking import rows_at_group_max, top_n_per_group
+from taxilens.operators.ranking import rows_at_group_max, sort_rows, top_k, top_n_per_group
 from taxilens.operators.windows import anchored_windows, tumbling_windows
 from taxilens.plans.sql_parts import exact_mean_sql
 from taxilens.sources import TRIP_COLUMNS, TableFolder
@@ -72,8 +72,8 @@ def tips_to_zone(trips: DataFrame, zones: DataFrame, month: int = 3, zone: str =
     rows = joined.where((month_number("pickup_ts") == F.lit(month)) & (F.col("dropoff_zone") == F.lit(zone))).select(
         "pickup_id", "pickup_zone", "dropoff_id", "dropoff_zone", "tip"
     )
-    ordered = rows.orderBy(F.col("tip").desc_nulls_last(), "pickup_id", "dropoff_id")
-    return ordered if n is None else ordered.limit(n)
+    order = [F.col("tip").desc_nulls_last(), F.col("pickup_id"), F.col("dropoff_id")]
+    return sort_rows(rows, order) if n is None else top_k(rows, order, n)
 
 
 def top_tip_to_zone(trips: DataFrame, zones: DataFrame, month: int = 3, zone: str = "Harbor Point", n: int = 1):

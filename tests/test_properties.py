@@ -7,7 +7,6 @@ from fractions import Fraction
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from taxilens.functions import exact_mean, exact_sum, sorted_pair
 from taxilens.operators.quantiles import lower_median_by_group
