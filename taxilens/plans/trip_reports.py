@@ -34,6 +34,7 @@ from taxilens.functions import (
 from taxilens.operators.dedupe import first_trip_per_unordered_pair
 from taxilens.operators.lookup import attach_both_zones
 from taxilens.operators.ranking import rows_at_group_max, sort_rows, top_k, top_n_per_group
+from taxilens.operators.time_range import where_pickup_between
 from taxilens.operators.windows import anchored_windows, tumbling_windows
 from taxilens.plans.sql_parts import exact_mean_sql
 from taxilens.sources import TRIP_COLUMNS, TableFolder
@@ -41,15 +42,6 @@ from taxilens.sources import TRIP_COLUMNS, TableFolder
 log = logging.getLogger(__name__)
 
 
-def _ts_literal(value) -> F.Column:
-    """A ``timestamp_ntz`` literal from a date or ISO text."""
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
-        value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def _between_different_zones(trips: DataFrame) -> DataFrame:
     """Trips whose two zone ids are both known and different."""
     return trips.where(
@@ -192,7 +184,7 @@ def period_stats_day_of_year(trips: DataFrame, since="2022-01-01", days: int = 1
     bucket 0 and 15 January starts bucket 1. Returns first and last pickup,
     mean distance and mean total, ordered by first pickup.
     """
-    rows = _between_different_zones(trips.where(F.col("pickup_ts") >= _ts_literal(since)))
+    rows = _between_different_zones(where_pickup_between(trips, start=since))
     return (
         rows.groupBy(fixed_bucket(day_of_year("pickup_ts"), days).alias("bucket"))
         .agg(
@@ -230,14 +222,11 @@ def period_stats_elapsed_days(trips: DataFrame, year: int = 2022, days: int = 15
     """Per ``days`` whole days since 1 January of ``year``, for trips of that year.
 
     1-15 January is bucket 0. Only trips between two different known zone
-    ids count. The year is a range on the pickup time, which the Parquet
-    scan can use to skip row groups.
+    ids count. The year is a range on the pickup time; on a month-partitioned
+    trip table it also prunes month folders.
     """
     start = dt.date(year, 1, 1)
-    rows = trips.where(
-        (F.col("pickup_ts") >= _ts_literal(start)) & (F.col("pickup_ts") < _ts_literal(dt.date(year + 1, 1, 1)))
-    )
-    rows = _between_different_zones(rows)
+    rows = _between_different_zones(where_pickup_between(trips, start, dt.date(year + 1, 1, 1)))
     return (
         rows.groupBy(fixed_bucket(days_since("pickup_ts", start), days).alias("bucket"))
         .agg(exact_mean("distance").alias("avg_distance"), exact_mean("total").alias("avg_cost"))
@@ -295,7 +284,7 @@ def period_stats_anchored_window(trips: DataFrame, since="2022-01-01", days: int
 
     Trips from ``since`` on, between different known zones; no upper bound.
     """
-    rows = _between_different_zones(trips.where(F.col("pickup_ts") >= _ts_literal(since)))
+    rows = _between_different_zones(where_pickup_between(trips, start=since))
     return (
         anchored_windows(rows, "pickup_ts", days, since)
         .groupBy("window_start", "window_end")

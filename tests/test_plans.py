@@ -63,3 +63,20 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     a = sorted(map(tuple, run_reports.run_scores(runs).collect()))
     b = sorted(map(tuple, run_reports.run_scores(runs.repartition(5)).collect()))
     assert len(a) == len(b) and all(x[0] == y[0] and abs(x[-1] - y[-1]) < 1e-9 for x, y in zip(a, b))
+
+
+def test_time_ranges_prune_month_partitions(spark, sf_small, scratch):
+    from taxilens.plans.trip_tables import write_trips_by_month
+    from taxilens.sources import load_trip_parquet
+
+    raw = TableFolder(spark, sf_small).raw_trips()
+    write_trips_by_month(raw, f"{scratch}/by_month")
+    stored = load_trip_parquet(spark, f"{scratch}/by_month")
+    flat = TableFolder(spark, sf_small).trips()
+    for build in (
+        lambda tr: trip_reports.period_stats_elapsed_days(tr, 2022),
+        lambda tr: trip_reports.period_stats_day_of_year(tr, "2022-01-01"),
+    ):
+        assert sorted(map(tuple, build(stored).collect())) == sorted(map(tuple, build(flat).collect()))
+    plan = plan_of(trip_reports.period_stats_elapsed_days(stored, 2022))
+    assert "PartitionFilters: [isnotnull(pickup_year" in plan and "pickup_month" in plan
