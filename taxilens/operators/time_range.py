@@ -52,3 +52,13 @@ def where_pickup_between(trips: DataFrame, start=None, end=None, ts: str = "pick
     if has_partitions and month_cond is not None:
         trips = trips.where(month_cond)
     return trips.where(cond)
+
+
+def where_pickup_month(trips: DataFrame, month: int, ts: str = "pickup_ts") -> DataFrame:
+    """Trips picked up in month number ``month`` of any year (NULL pickups drop out).
+
+    On a month-partitioned table only that month's folders of every year are read.
+    """
+    if "pickup_month" in trips.columns:
+        trips = trips.where(F.col("pickup_month") == F.lit(month))
+    return trips.where(F.month(F.col(ts)) == F.lit(month))

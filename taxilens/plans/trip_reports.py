@@ -34,7 +34,7 @@ from taxilens.functions import (
 from taxilens.operators.dedupe import first_trip_per_unordered_pair
 from taxilens.operators.lookup import attach_both_zones
 from taxilens.operators.ranking import rows_at_group_max, sort_rows, top_k, top_n_per_group
-from taxilens.operators.time_range import where_pickup_between
+from taxilens.operators.time_range import where_pickup_between, where_pickup_month
 from taxilens.operators.windows import anchored_windows, tumbling_windows
 from taxilens.plans.sql_parts import exact_mean_sql
 from taxilens.sources import TRIP_COLUMNS, TableFolder
@@ -60,8 +60,8 @@ def tips_to_zone(trips: DataFrame, zones: DataFrame, month: int = 3, zone: str =
     ``n`` the first ``n`` rows (a global top-k); with ``n=None`` all of them.
     The name match is exact: case, spaces and accents count.
     """
-    joined = attach_both_zones(trips, zones, columns=("zone_name",))
-    rows = joined.where((month_number("pickup_ts") == F.lit(month)) & (F.col("dropoff_zone") == F.lit(zone))).select(
+    joined = attach_both_zones(where_pickup_month(trips, month), zones, columns=("zone_name",))
+    rows = joined.where(F.col("dropoff_zone") == F.lit(zone)).select(
         "pickup_id", "pickup_zone", "dropoff_id", "dropoff_zone", "tip"
     )
     order = [F.col("tip").desc_nulls_last(), F.col("pickup_id"), F.col("dropoff_id")]

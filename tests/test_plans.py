@@ -76,6 +76,7 @@ def test_time_ranges_prune_month_partitions(spark, sf_small, scratch):
     for build in (
         lambda tr: trip_reports.period_stats_elapsed_days(tr, 2022),
         lambda tr: trip_reports.period_stats_day_of_year(tr, "2022-01-01"),
+        lambda tr: trip_reports.tips_to_zone(tr, TableFolder(spark, sf_small).zones(), 3, "Harbor Point", None),
     ):
         assert sorted(map(tuple, build(stored).collect())) == sorted(map(tuple, build(flat).collect()))
     plan = plan_of(trip_reports.period_stats_elapsed_days(stored, 2022))
