@@ -80,3 +80,23 @@ def shuffle_partitions(spark: SparkSession, partitions: int | None):
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def sizing(input_bytes: int, total_cores: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Session settings for a job reading about ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions start at the larger of three waves of tasks and one
+    partition per ``partition_bytes`` of input (adaptive execution then
+    coalesces the small ones and splits skewed ones); scans split files at
+    ``partition_bytes``. Pass the result to the session builder or to
+    ``spark-submit --conf``.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }

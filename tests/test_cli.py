@@ -16,3 +16,12 @@ def test_cli_lists_and_runs(spark, sf_small, scratch, capsys):
     assert "monthly_max_toll_trips" in capsys.readouterr().out.split()
     assert main(["peak_hours_overall", sf_small, "--output", f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() > 0
+
+
+def test_sizing_scales_with_input():
+    from taxilens.session import sizing
+
+    small = sizing(10 * 1024**2, 8)
+    big = sizing(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
