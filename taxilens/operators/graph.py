@@ -37,7 +37,7 @@ def stationary_distribution(
     damping: float = 0.85,
     tolerance: float = 1e-12,
     max_steps: int = 1000,
-    block: int = 15,
+    block: int = 6,
 ) -> DataFrame:
     """Columns ``node`` and ``share`` (summing to 1) for the damped walk.
 
