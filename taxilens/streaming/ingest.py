@@ -6,9 +6,10 @@ handled by ``foreachBatch``:
 
 1. parse every payload with the trip schema;
 2. keep, per ``msg_key``, the lowest-offset message of the batch;
-3. drop keys already stored by earlier batches (an anti join against the
-   keys of the trip and quarantine tables), so a redelivery is never counted
-   and a key already in the trip table is never written again;
+3. drop keys already stored by earlier batches (the stored keys of the trip
+   and quarantine tables are scanned with the batch's keys broadcast, so
+   they are never shuffled), so a redelivery is never counted and a key
+   already in the trip table is never written again;
 4. append well-formed counted messages to the trip table and every
    malformed message (with its offset, text and problem) to the quarantine
    table, skipping offsets already quarantined.
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from taxilens.operators.lookup import BROADCAST_ROW_LIMIT, rows_at_most
 from taxilens.session import shuffle_partitions
 from taxilens.sources.feed import FEED_SCHEMA, first_deliveries, parse_feed
 from taxilens.sources.trips import TRIP_COLUMNS
@@ -99,7 +101,18 @@ class FeedStore:
         try:
             first = first_deliveries(parsed)
             seen = self.counted_keys(spark)
-            counted = (first if seen is None else first.join(seen, "msg_key", "left_anti")).persist()
+            if seen is None:
+                counted = first
+            elif rows_at_most(first, BROADCAST_ROW_LIMIT):
+                # The batch's keys are few next to the stored ones: broadcast them
+                # into a scan of the stored keys (no shuffle of the stored keys),
+                # then drop the matches, at most one per batch key.
+                keys = F.broadcast(first.select("msg_key"))
+                stored = seen.join(keys, "msg_key", "left_semi")
+                counted = first.join(F.broadcast(stored), "msg_key", "left_anti")
+            else:
+                counted = first.join(seen, "msg_key", "left_anti")
+            counted = counted.persist()
             trips = counted.where(F.col("well_formed")).select(*STORED_TRIP_COLUMNS)
 
             counted_offsets = counted.where(~F.col("well_formed")).select(
