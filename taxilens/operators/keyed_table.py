@@ -22,9 +22,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from taxilens.operators.lookup import bounded_broadcast
+
 _LOG_SCHEMA = "seq long, version long, snapshot string, committed_at timestamp_ntz"
 
 
+def _arriving_keys(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys of ``updates``, broadcast when their number is within the row bound.
+
+    Merges often run inside a micro-batch, where adaptive execution is off;
+    broadcasting the arriving keys keeps the current table from being
+    shuffled by the anti join.
+    """
+    arriving = updates.select(*keys)
+    return bounded_broadcast(arriving)
+
+
 class SnapshotTable:
     """A table at ``path`` whose content is replaced by committed snapshots."""
 
@@ -96,7 +109,7 @@ class KeyedTable(SnapshotTable):
         if current is None:
             merged = updates
         else:
-            kept = current.join(updates.select(*self.keys), self.keys, "left_anti")
+            kept = current.join(_arriving_keys(updates, self.keys), self.keys, "left_anti")
             merged = kept.unionByName(updates.select(*current.columns))
         return self.commit(merged, version)
 
@@ -152,7 +165,7 @@ class BucketedKeyedTable(SnapshotTable):
         merged = keyed
         if old:
             current = self.spark.read.parquet(*old).withColumn("_bucket", self._bucket_name())
-            kept = current.join(keyed.select(*self.keys), self.keys, "left_anti")
+            kept = current.join(_arriving_keys(keyed, self.keys), self.keys, "left_anti")
             merged = kept.unionByName(keyed.select(*current.columns))
         log = self._log()
         last = None if log is None else log.agg(F.max("seq").alias("s"), F.max("version").alias("v")).first()
