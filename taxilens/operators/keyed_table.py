@@ -122,11 +122,11 @@ class BucketedKeyedTable(SnapshotTable):
     buckets its updates touch.
 
     ``bucket`` is a column expression over the key columns giving a short
-    text bucket name (letters and digits), such as the day of a time key.
+    text bucket name (letters and digits), such as the month of a time key.
     Each commit writes the touched buckets into a new folder and a manifest
     naming the folder of every bucket; untouched buckets keep their earlier
-    folders. Buckets should stay small (for example one day of hourly
-    counts): a touched bucket is rewritten whole, by one task.
+    folders. Buckets should stay small (for example one month of hourly
+    counts per zone): a touched bucket is rewritten whole, by one task.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: str | Sequence[str], bucket):
@@ -183,4 +183,4 @@ class BucketedKeyedTable(SnapshotTable):
             [(seq, version, snapshot, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
-        return self.read()
+        return self.spark.read.parquet(*sorted(manifest.values()))

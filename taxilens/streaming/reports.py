@@ -7,8 +7,8 @@ checkpoint, so a restart resumes without counting a trip twice.
 
 * Window counts use Spark's stateful streaming aggregation in update mode;
   each micro-batch merges the changed groups into a keyed result table;
-  large results are bucketed by time, so a merge rewrites only the days or
-  months its updates touch.
+  large results are bucketed by month, so a merge rewrites only the months
+  its updates touch.
   No watermark is set: the reports promise that no trip is dropped for
   arriving late.
 * The monthly maximum-toll and top tip-ratio reports keep their own result
@@ -114,7 +114,7 @@ AGGREGATIONS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str], Calla
     "hourly_zone_counts": (
         hourly_zone_count_updates,
         ["window_start", "pickup_id"],
-        lambda: F.date_format("window_start", "yyyyMMdd"),
+        lambda: F.date_format("window_start", "yyyyMM"),
     ),
     "late_arrivals": (late_arrival_updates, ["received_date"], lambda: F.date_format("received_date", "yyyyMM")),
 }
