@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilens.llm.clustering import spherical_kmeans
 from taxilens.llm.tables import documents
 
 DIMENSIONS = 4096
@@ -61,23 +62,6 @@ def unit_vectors(counts: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def spherical_kmeans(rows: np.ndarray, clusters: int, steps: int = 12) -> np.ndarray:
-    """Unit centroids of ``rows``; the first starts are the rows farthest from those chosen before."""
-    chosen = [rows.mean(axis=0)]
-    nearest = rows @ (chosen[0] / max(np.linalg.norm(chosen[0]), 1e-12))
-    starts = []
-    for _ in range(min(clusters, len(rows))):
-        starts.append(rows[int(np.argmin(nearest))])
-        nearest = np.maximum(nearest, rows @ starts[-1])
-    centroids = np.array(starts)
-    for _ in range(steps):
-        own = np.argmax(rows @ centroids.T, axis=1)
-        sums = np.array([rows[own == c].sum(axis=0) for c in range(len(centroids))])
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.where(norms > 0, sums / np.maximum(norms, 1e-12), centroids)
-    return centroids
-
-
 def size_class(grams: np.ndarray | float) -> np.ndarray:
     """Texts of up to 32, 64, 128, ... n-grams are judged among their like."""
     return np.clip(np.ceil(np.log2(np.maximum(grams, 1))), 5, 14).astype(int) - 5
