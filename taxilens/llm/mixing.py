@@ -152,3 +152,8 @@ def mix_documents(
 def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, beside its source's size and target."""
     return schedule(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def mix_for_training(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The mix of all documents, in its order and with their columns; repeated reads are repeated rows."""
+    return mix_documents(docs)
