@@ -8,13 +8,15 @@ their sets reach a Jaccard similarity of 0.8. The join works in four steps:
    shingles in that order, so a document whose first shingles are all its own
    is finished: it has no partner. Passages that many documents share come
    last in the order and make no candidates.
-2. *Candidates.* Documents meet at the rare shingles they share. Each one is
-   compared with a few pivots of its groups, not with all others.
-3. *Prefix trees.* The candidates of a pivot are stored in a trie of their
-   ordered sets. The traversal counts the overlap of a common path once and
-   leaves a path as soon as its remaining length cannot reach the threshold.
-4. *Strays.* Documents that share a rare shingle but are not yet connected are
-   compared pair by pair, so no link between two components is missed.
+2. *Clusters.* Documents that share a first shingle, directly or through
+   others, form a cluster. Similar documents are always in the same one.
+3. *Prefix trees.* The sets of a cluster are stored in a trie. A search
+   counts the overlap of a common path once and leaves a path as soon as its
+   remaining length cannot reach the threshold.
+4. *Pivots, then strays.* The member with the fewest shingles of its own is
+   searched first; near copies of one text nearly all link to it. Only members
+   that do not are searched against the whole cluster, so a large group is not
+   compared pair by pair, and no link between two components is missed.
 
 Long documents are ordered by a hash sample of their shingles, so each one
 sends a bounded number of rows. The prefixes of samples are longer by five
@@ -25,7 +27,7 @@ texts are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -40,12 +42,10 @@ SHINGLE_WORDS = 5
 #: Similarity in hundredths.
 THRESHOLD = 80
 #: A sample holds this many to twice as many shingles; smaller sets are used whole.
-SAMPLE = 96
+SAMPLE = 64
 DEVIATIONS = 5.0
-#: Pivots that every candidate is compared with at first.
-PIVOTS = 4
-#: Shingles that one trie may hold, about.
-TRIE_SHINGLES = 4_000_000
+#: Sets that one trie stores and queries that search it, about.
+TRIE_SETS, QUERY_SETS = 1000, 250
 #: Candidate ids up to which they are broadcast to the document scan.
 BROADCAST_IDS = 1_000_000
 
@@ -137,56 +137,84 @@ def needed_overlap(first: int, second: int) -> int:
     return -(-THRESHOLD * (first + second) // (100 + THRESHOLD))
 
 
-def trie_matches(query: np.ndarray, sets: Sequence[np.ndarray], block: int = 64) -> list[int]:
-    """Positions of the ``sets`` that are similar to ``query``; all are sorted arrays.
+class PrefixTree:
+    """Sorted sets in the order of a depth-first walk through their trie.
 
-    The sets are visited in the order of a depth-first walk through their
-    trie. ``hits[d]`` is the overlap of the current path up to depth ``d``; it
-    is kept for the part of the path that the next set shares.
+    ``shared[i]`` is the depth down to which set ``i`` follows the path of the one before.
     """
-    order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
-    found, path, hits = [], np.empty(0, dtype=np.uint64), np.zeros(1, dtype=np.int64)
-    for i in order:
-        own = sets[i]
-        shared = min(len(own), len(path), len(hits) - 1)
-        differs = np.flatnonzero(own[:shared] != path[:shared])
-        depth = int(differs[0]) if len(differs) else shared
-        path, hits = own, hits[: depth + 1]
-        needed = needed_overlap(len(query), len(own))
-        while True:
-            ahead = len(query) - (np.searchsorted(query, own[depth - 1], side="right") if depth else 0)
-            if hits[-1] + min(len(own) - depth, ahead) < needed:
-                break
-            if depth == len(own):
-                found.append(i)
-                break
-            step = own[depth : depth + block]
-            at = np.minimum(np.searchsorted(query, step), len(query) - 1)
-            hits = np.concatenate([hits, hits[-1] + np.cumsum(query[at] == step)])
-            depth += len(step)
-    return found
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``pivot``, ``ref``) whose ``sets`` (``ref``, ``grams``) are similar."""
-    sizes = pairs.join(sets.select("ref", F.octet_length("grams").alias("bytes")), "ref")
-    tries = sizes.groupBy("pivot").agg(F.ceil(F.sum("bytes") / (8 * TRIE_SHINGLES)).cast("int").alias("tries"))
-    members = pairs.join(tries, "pivot").join(sets, "ref").select(
-        "pivot", F.pmod(F.xxhash64("ref"), "tries").cast("int").alias("trie"), "ref", "grams"
-    )
-    queries = tries.join(sets.withColumnRenamed("ref", "pivot"), "pivot").select(
-        "pivot", F.explode(F.sequence(F.lit(0), F.col("tries") - 1)).alias("trie"), F.col("pivot").alias("ref"), "grams"
+
+    def __init__(self, sets: Sequence[np.ndarray]):
+        self.order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
+        self.sets = [sets[i] for i in self.order]
+        self.shared = [0]
+        for before, own in zip(self.sets, self.sets[1:], strict=False):
+            size = min(len(before), len(own))
+            differs = np.flatnonzero(before[:size] != own[:size])
+            self.shared.append(int(differs[0]) if len(differs) else size)
+
+    def similar(self, query: np.ndarray, skip: Callable[[int], bool], block: int = 128) -> Iterator[int]:
+        """Positions of the sets similar to ``query``; ``skip`` leaves out some as the walk comes to them.
+
+        ``hits[d]`` is the overlap of the current path down to depth ``d``. It
+        is kept for the part that the next set shares, and a path is left as
+        soon as what remains of it or of the query cannot reach the threshold.
+        """
+        hits, depth = np.zeros(1, dtype=np.int64), 0
+        for place, own, shared in zip(self.order, self.sets, self.shared, strict=True):
+            depth = min(depth, shared)
+            if skip(place):
+                continue
+            hits = hits[: depth + 1]
+            needed = needed_overlap(len(query), len(own))
+            while True:
+                ahead = len(query) - (np.searchsorted(query, own[depth - 1], side="right") if depth else 0)
+                if hits[-1] + min(len(own) - depth, ahead) < needed:
+                    break
+                if depth == len(own):
+                    yield place
+                    break
+                step = own[depth : depth + block]
+                at = np.minimum(np.searchsorted(query, step), len(query) - 1)
+                hits = np.concatenate([hits, hits[-1] + np.cumsum(query[at] == step)])
+                depth += len(step)
+
+
+def search_clusters(queries: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``ref, other`` that join each query to every part of its cluster with a similar member.
+
+    ``queries`` and ``members`` hold ``cluster, ref, part``; texts of one part
+    are connected already. A task gets a block of a cluster's queries and a
+    block of its members, so its size has a bound and the number of rows grows
+    with the members, not with their pairs.
+    """
+    blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / TRIE_SETS).cast("int").alias("tries")).join(
+        queries.groupBy("cluster").agg(F.ceil(F.count("*") / QUERY_SETS).cast("int").alias("turns")), "cluster"
     )
 
+    def dealt(side: DataFrame, is_query: bool, own: str, others: str) -> DataFrame:
+        own_block, other_block = ("turn", "trie") if is_query else ("trie", "turn")
+        return side.join(blocks, "cluster").select(
+            "cluster", "ref", "part", F.lit(is_query).alias("is_query"),
+            F.pmod(F.xxhash64("ref"), own).cast("int").alias(own_block),
+            F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other_block),
+        )
+
+    rows = dealt(members, False, "tries", "turns").unionByName(dealt(queries, True, "turns", "tries"))
+
     def match(group: pd.DataFrame) -> pd.DataFrame:
-        pivot = group["pivot"].iloc[0]
-        grams = [np.frombuffer(g, dtype=np.uint64) for g in group["grams"]]
-        refs = group["ref"].to_numpy()
-        query = int(np.flatnonzero(refs == pivot)[0])
-        found = [i for i in trie_matches(grams[query], grams) if refs[i] != pivot]
-        return pd.DataFrame({"pivot": np.full(len(found), pivot), "ref": refs[found]})
+        asked = group["is_query"].to_numpy()
+        refs, parts = group["ref"].to_numpy(), group["part"].to_numpy()
+        sets = [np.frombuffer(grams, dtype=np.uint64) for grams in group["grams"]]
+        stored = np.flatnonzero(~asked)
+        tree, found = PrefixTree([sets[i] for i in stored]), []
+        for query in np.flatnonzero(asked):
+            known = {parts[query]}
+            for place in tree.similar(sets[query], lambda i: parts[stored[i]] in known):
+                found.append((refs[query], refs[stored[place]]))
+                known.add(parts[stored[place]])
+        return pd.DataFrame(found, columns=["ref", "other"], dtype="int64")
 
-    return members.unionAll(queries).groupBy("pivot", "trie").applyInPandas(match, "pivot long, ref long")
+    return rows.join(sets, "ref").groupBy("cluster", "turn", "trie").applyInPandas(match, "ref long, other long")
 
 
 def link_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -200,46 +228,34 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     described = settle(describe(docs))
     nodes = described.where("ref is not null").groupBy("ref").agg(F.min("doc_id").alias("node"))
     prefixes = settle(shared_prefixes(described))
-    groups = prefixes.groupBy("key")
-    orders = [F.struct("own", "ref"), *(F.struct(F.xxhash64(F.lit(i), "ref"), "ref") for i in range(1, PIVOTS))]
-    pivots = groups.agg(*(F.min(order).alias(f"p{i}") for i, order in enumerate(orders)))
-    nearest = prefixes.select("ref", "key").join(pivots, "key").groupBy("ref").agg(
-        *(F.min(f"p{i}")["ref"].alias(f"p{i}") for i in range(PIVOTS))
+    met = prefixes.join(prefixes.groupBy("key").agg(F.min("ref").alias("low")), "key").select("ref", "low")
+    clusters = components(met).select(F.col("node").alias("ref"), F.col("component").alias("cluster"))
+    clusters = clusters.unionAll(clusters.select(F.col("cluster").alias("ref"), "cluster")).distinct()
+    own = prefixes.groupBy("ref").agg(F.min("own").alias("own"))
+    members = settle(clusters.join(own, "ref"))
+    sets = settle(full_sets(docs, members.select("ref").join(nodes, "ref")))
+
+    pivots = members.groupBy("cluster").agg(F.min(F.struct("own", "ref"))["ref"].alias("ref"))
+    alone = members.select("cluster", "ref", F.col("ref").alias("part"))
+    first = settle(search_clusters(pivots.select("cluster", "ref", F.col("ref").alias("part")), alone, sets))
+    near = first.select(F.col("other").alias("ref"), F.col("ref").alias("pivot")).unionAll(
+        pivots.select("ref", F.col("ref").alias("pivot"))
+    )
+    placed = settle(members.join(near, "ref", "left").select(
+        "cluster", "ref", F.coalesce("pivot", "ref").alias("part"), F.col("pivot").isNull().alias("stray")
+    ))
+    rest = search_clusters(placed.where("stray").drop("stray"), placed.drop("stray"), sets)
+
+    links = first.unionAll(rest).join(nodes.select("ref", F.col("node").alias("a")), "ref")
+    links = links.join(nodes.select(F.col("ref").alias("other"), F.col("node").alias("b")), "other").select("a", "b")
+    nodes = nodes.join(components(links), "node", "left").select(
+        "ref", F.coalesce("component", "node").alias("component_id")
     )
-    candidates = settle(nearest)
-    sets = settle(full_sets(docs, candidates.select("ref").join(nodes, "ref")))
-    first = candidates.select(F.explode(F.array(*(f"p{i}" for i in range(PIVOTS)))).alias("pivot"), "ref")
-    links = settle(similar_pairs(first.where("pivot != ref").distinct(), sets))
-    joined = components(links).select(F.col("node").alias("ref"), "component")
-    rest = settle(similar_pairs(stray_pairs(prefixes, joined), sets))
-    named = links.unionAll(rest).join(nodes.withColumnRenamed("ref", "pivot").withColumnRenamed("node", "a"), "pivot")
-    named = components(named.join(nodes.withColumnRenamed("node", "b"), "ref").select("a", "b"))
-    nodes = nodes.join(named, "node", "left").select("ref", F.coalesce("component", "node").alias("component_id"))
     return described.select("doc_id", "n_shingles", "ref").join(nodes, "ref", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
-def stray_pairs(prefixes: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs that share a rare shingle and lie in different components so far.
-
-    In each group only the texts outside its largest component are paired
-    with the others, so a large group of copies is not paired with itself.
-    """
-    placed = prefixes.select("ref", "key").join(joined, "ref", "left").select(
-        "key", "ref", F.coalesce("component", "ref").alias("part")
-    )
-    placed = settle(placed.distinct())
-    main = placed.groupBy("key", "part").count().groupBy("key").agg(
-        F.max(F.struct("count", "part"))["part"].alias("main"), F.count("*").alias("parts")
-    ).where("parts > 1").drop("parts")
-    mixed = placed.join(main, "key")
-    strays = mixed.where("part != main").select("key", F.col("ref").alias("stray"), F.col("part").alias("stray_part"))
-    return mixed.join(strays, "key").where("part != stray_part").select(
-        F.least("ref", "stray").alias("pivot"), F.greatest("ref", "stray").alias("ref")
-    ).distinct()
-
-
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``ref, grams`` (sorted hashes as bytes) of the ``wanted`` texts (``ref``, ``node``)."""
 
