@@ -39,6 +39,8 @@ QUERY_TOKENS = 8
 SMALLEST_WINDOW = 128
 #: Words whose ids each Python worker remembers.
 REMEMBERED_WORDS = 400_000
+#: Words that are tokenised in one call.
+ENCODED_WORDS = 10_000
 K1, B = 1.2, 0.75
 
 # White space as the tokenizer's own splitter sees it; no token crosses these bounds.
@@ -57,21 +59,29 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
-        chunks = [_CHUNK.findall(text or "") for text in texts]
-        fresh = list(set().union(*chunks).difference(self.known)) if chunks else []
-        encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-        new = {word: array("I", e.ids).tobytes() for word, e in zip(fresh, encoded, strict=True)}
-        if len(self.known) < REMEMBERED_WORDS:
-            self.known.update(new)
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        for text in texts:
+            chunks = _CHUNK.findall(text or "")
+            fresh = list(set(chunks).difference(self.known))
             new = self.known
-        else:
-            new = _Both(self.known, new)
-        return [np.frombuffer(b"".join(map(new.__getitem__, own)), dtype=np.uint32) for own in chunks]
+            if fresh:
+                added = dict(self._fresh(fresh))
+                if len(self.known) < REMEMBERED_WORDS:
+                    self.known.update(added)
+                else:
+                    new = _Both(self.known, added)
+            yield np.frombuffer(b"".join(map(new.__getitem__, chunks)), dtype=np.uint32)
+
+    def _fresh(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        # An encoding takes far more memory than its ids, so few exist at a time.
+        for at in range(0, len(words), ENCODED_WORDS):
+            part = words[at : at + ENCODED_WORDS]
+            for word, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                yield word, array("I", encoding.ids).tobytes()
 
 
 class _Both(dict):
-    """Words of this batch, with the remembered ones behind them."""
+    """Words of one text, with the remembered ones behind them."""
 
     def __init__(self, known: dict[str, bytes], new: dict[str, bytes]):
         super().__init__(new)
