@@ -17,8 +17,14 @@ def _smallest(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("least"))
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``links`` but the smallest of each component.
+def _each(rows: DataFrame, *links: tuple[str, str]) -> DataFrame:
+    """Several links ``(a, b)`` from each row, in one pass over the rows."""
+    ends = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in links))
+    return rows.select(F.inline(ends))
+
+
+def components(links: DataFrame, with_smallest: bool = False) -> DataFrame:
+    """``node, component`` for every node of ``links``; the smallest of each component only on request.
 
     ``links`` has two columns of equal type, the ends of each link. Loops,
     repeated links and links with a NULL end are ignored.
@@ -28,16 +34,16 @@ def components(links: DataFrame) -> DataFrame:
     links = settle(links.where("a > b").distinct())
     before = None
     while True:
-        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = _each(links, ("a", "b"), ("b", "a"))
         large = both.join(_smallest(both), "a").where("b > a").select(
             F.col("b").alias("a"), F.least("a", "least").alias("b")
         ).distinct()
-        small = large.join(_smallest(large), "a")
-        small = small.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")).unionAll(
-            small.select("a", F.col("least").alias("b"))
-        )
-        links = settle(small.distinct())
+        small = _each(large.join(_smallest(large), "a"), ("a", "least"), ("b", "least"))
+        links = settle(small.where("a > b").distinct())
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            break
         before = state
+    if with_smallest:
+        links = _each(links, ("a", "b"), ("b", "b")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

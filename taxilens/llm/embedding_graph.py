@@ -248,8 +248,7 @@ def link_embeddings(embeddings: DataFrame, threshold: float = THRESHOLD) -> Data
         centroids = spherical_kmeans(unit_rows([row[0] for row in sample]), shards) if sample else np.zeros((1, 1))
         if not count:
             break
-        merged = components(search_shards(deal_to_shards(nodes, centroids, overlap), threshold))
-        merged = merged.unionAll(merged.select(F.col("component").alias("node"), "component")).distinct()
+        merged = components(search_shards(deal_to_shards(nodes, centroids, overlap), threshold), with_smallest=True)
         links = settle(count_links(nodes.join(merged, "node"), threshold))
         if overlap >= shards or audit_recall(nodes, links, threshold) >= WANTED_RECALL:
             break

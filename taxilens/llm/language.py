@@ -127,7 +127,7 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE, centroids: int
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         counts = [c for c in map(ngram_counts, group["text"]) if c is not None]
         if not counts:
-            return pd.DataFrame({"lang": [], "centroids": [], "cosines": [], "sizes": []})
+            return pd.DataFrame([], columns=["lang", "centroids", "cosines", "sizes"], dtype=object)
         rows = unit_vectors(counts, idf)
         found = spherical_kmeans(rows, centroids)
         return pd.DataFrame({
@@ -148,8 +148,9 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE, centroids: int
     vectors = [np.frombuffer(r["centroids"], np.float32).reshape(-1, DIMENSIONS) for r in fitted]
     cosines = np.concatenate([np.frombuffer(r["cosines"], np.float32) for r in fitted])
     classes = np.concatenate([np.frombuffer(r["sizes"], np.int32) for r in fitted])
-    judged = [c >= UNJUDGED_CLASSES and (classes == c).any() for c in range(10)]
-    usual = [np.quantile(cosines[classes == c], 0.05) if judged[c] else 0.0 for c in range(10)]
+    usual = [0.0] * UNJUDGED_CLASSES
+    for c in range(UNJUDGED_CLASSES, 10):  # a class without training texts is judged like the smaller one
+        usual.append(np.quantile(cosines[classes == c], 0.05) if (classes == c).any() else usual[-1])
     return LanguageModel(
         idf,
         np.repeat([r["lang"] for r in fitted], [len(v) for v in vectors]),
@@ -169,7 +170,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.pandas_udf("lang_pred string, score double, accepted boolean")
     def predict(text: pd.Series) -> pd.DataFrame:
         languages, scores, accepted = shared.value.predict(text)
-        return pd.DataFrame({"lang_pred": languages, "score": scores, "accepted": accepted})
+        names = pd.Series(languages, dtype=object)
+        return pd.DataFrame({"lang_pred": names, "score": scores, "accepted": accepted})
 
     guessed = docs.withColumn("lang_guess", predict("text"))
     names = ["lang_pred", "score", "accepted"]

@@ -124,7 +124,9 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTI
         begin = F.greatest(F.col("at") - 1, F.lit(0))
         near = F.slice("shingles", begin + 1, F.lit(len(shingles) + 2))
         held = F.size(F.array_intersect(near, F.array(*map(F.lit, shingles)))) / size
-        return F.struct(held.alias("containment"), F.lit(license_name).alias("license"), F.col("at").alias("word"))
+        opening = F.array_position(near, F.lit(shingles[0])).cast("int")
+        word = F.when(opening > 0, begin + opening - 1).otherwise(F.col("at"))
+        return F.struct(held.alias("containment"), F.lit(license_name).alias("license"), word.alias("word"))
 
     # Notices of one license's versions differ in a word or two: each place counts for the closest only.
     matches = found.select("doc_id", F.array_max(F.array(*(match(name, own) for name, own, _ in table))).alias("match"))

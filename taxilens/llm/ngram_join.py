@@ -229,8 +229,9 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = described.where("ref is not null").groupBy("ref").agg(F.min("doc_id").alias("node"))
     prefixes = settle(shared_prefixes(described))
     met = prefixes.join(prefixes.groupBy("key").agg(F.min("ref").alias("low")), "key").select("ref", "low")
-    clusters = components(met).select(F.col("node").alias("ref"), F.col("component").alias("cluster"))
-    clusters = clusters.unionAll(clusters.select(F.col("cluster").alias("ref"), "cluster")).distinct()
+    clusters = components(met, with_smallest=True).select(
+        F.col("node").alias("ref"), F.col("component").alias("cluster")
+    )
     own = prefixes.groupBy("ref").agg(F.min("own").alias("own"))
     members = settle(clusters.join(own, "ref"))
     sets = settle(full_sets(docs, members.select("ref").join(nodes, "ref")))
