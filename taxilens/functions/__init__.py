@@ -10,16 +10,13 @@ from taxilens.functions.calendar import (
     weekday_name,
     year_number,
 )
-from taxilens.functions.numeric import cents, exact_mean, exact_sum, safe_ratio
+from taxilens.functions.numeric import safe_ratio
 from taxilens.functions.pairs import sorted_pair
 
 __all__ = [
-    "cents",
     "day_of_month",
     "day_of_year",
     "days_since",
-    "exact_mean",
-    "exact_sum",
     "fixed_bucket",
     "hour_of_day",
     "month_number",

@@ -1,10 +1,4 @@
-"""Ratios and order-independent sums and means of two-decimal amounts.
-
-Money and distances are recorded with two decimals. Summing them as whole
-cents in a 64-bit integer gives the same result in any order of rows, so a
-mean does not change with partitioning, and the sum stays inside generated
-code (a decimal sum of this width would fall back to ``BigDecimal``).
-"""
+"""Ratios that tolerate a zero or missing divisor."""
 
 from __future__ import annotations
 
@@ -19,19 +13,3 @@ def _col(c) -> Column:
 def safe_ratio(numerator, denominator) -> Column:
     """``numerator / denominator``; NULL for a zero or NULL divisor."""
     return F.try_divide(_col(numerator), _col(denominator))
-
-
-def cents(value, scale: int = 2) -> Column:
-    """The value in units of ``10**-scale`` as a long (exact for recorded amounts)."""
-    return F.rint(_col(value) * F.lit(10.0**scale)).cast("long")
-
-
-def exact_sum(value, scale: int = 2) -> Column:
-    """Sum of non-NULL values, computed in whole units of ``10**-scale``."""
-    return (F.sum(cents(value, scale)).cast("double") / F.lit(10.0**scale))
-
-
-def exact_mean(value, scale: int = 2) -> Column:
-    """Mean of non-NULL values (NULL if none), independent of row order."""
-    v = _col(value)
-    return F.try_divide(F.sum(cents(v, scale)).cast("double"), F.count(v) * F.lit(10.0**scale))

@@ -15,19 +15,23 @@ def feed_quality_by_partition(feed: DataFrame) -> DataFrame:
     """Per feed partition: messages, redeliveries, NULL payloads and malformed payloads.
 
     A redelivery is a message whose key also occurs at a lower offset
-    anywhere in the feed. The lowest offset per key is an aggregation
-    (collapsed per task before the shuffle) joined back on the key; adaptive
-    execution splits the join if one key is delivered very often.
+    anywhere in the feed: all messages of a partition but the keys that were
+    seen there first. No payload leaves the task that reads it.
     """
-    parsed = parse_feed(feed)
-    first = feed.groupBy("msg_key").agg(F.min("msg_offset").alias("_first_offset"))
-    rows = parsed.join(first, "msg_key", "left")
-    return rows.groupBy("feed_partition").agg(
+    counts = parse_feed(feed).groupBy("feed_partition").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("msg_offset") > F.col("_first_offset")).alias("redeliveries"),
         F.count_if(F.col("payload").isNull()).alias("null_payloads"),
         F.count_if(F.col("payload").isNotNull() & ~F.col("well_formed")).alias("malformed"),
     )
+    first = feed.groupBy("msg_key").agg(F.min_by("feed_partition", "msg_offset").alias("feed_partition"))
+    first = first.groupBy(F.col("feed_partition").alias("_partition")).agg(F.count(F.lit(1)).alias("_first"))
+    return counts.join(first, counts["feed_partition"].eqNullSafe(first["_partition"]), "left").select(
+        "feed_partition",
+        "messages",
+        (F.col("messages") - F.coalesce("_first", F.lit(0))).alias("redeliveries"),
+        "null_payloads",
+        "malformed",
+    )
 
 
 def run_feed_quality_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:

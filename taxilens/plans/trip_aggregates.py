@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions import (
-    cents,
-    exact_mean,
-    exact_sum,
     hour_of_day,
     month_number,
     weekday_name,
@@ -23,7 +20,6 @@ from taxilens.functions import (
 from taxilens.operators.lookup import attach_zone, bounded_broadcast
 from taxilens.operators.quantiles import lower_median_by_group
 from taxilens.operators.ranking import top_k, top_n_per_group
-from taxilens.plans.sql_parts import exact_mean_sql, exact_sum_sql
 from taxilens.sources import TableFolder
 
 def _pickup_known():
@@ -41,13 +37,13 @@ def _pickup_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_pair_trip_counts(trips: DataFrame) -> DataFrame:
     """Trips and mean total per ordered (pickup_id, dropoff_id); NULL ids are values."""
     return trips.groupBy("pickup_id", "dropoff_id").agg(
-        F.count(F.lit(1)).alias("trips"), exact_mean("total").alias("avg_total")
+        F.count(F.lit(1)).alias("trips"), F.avg("total").alias("avg_total")
     )
 
 
 ZONE_PAIR_TRIP_COUNTS_SQL = f"""
 SELECT PULocationID AS pickup_id, DOLocationID AS dropoff_id, count(*) AS trips,
-       {exact_mean_sql('total_amount')} AS avg_total
+       avg(total_amount) AS avg_total
 FROM taxi_trips GROUP BY 1, 2
 """
 
@@ -65,17 +61,17 @@ def borough_month_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
         month_number("pickup_ts").alias("month"),
     ).agg(
         F.count(F.lit(1)).alias("trips"),
-        exact_sum("fare").alias("fare_sum"),
-        exact_sum("tip").alias("tip_sum"),
-        exact_sum("total").alias("total_sum"),
+        F.sum("fare").alias("fare_sum"),
+        F.sum("tip").alias("tip_sum"),
+        F.sum("total").alias("total_sum"),
     )
 
 
 BOROUGH_MONTH_REVENUE_SQL = f"""
 SELECT z.Borough AS borough, CAST(year(t.tpep_pickup_datetime) AS INTEGER) AS year,
        CAST(month(t.tpep_pickup_datetime) AS INTEGER) AS month, count(*) AS trips,
-       {exact_sum_sql('t.fare_amount')} AS fare_sum, {exact_sum_sql('t.tip_amount')} AS tip_sum,
-       {exact_sum_sql('t.total_amount')} AS total_sum
+       sum(t.fare_amount) AS fare_sum, sum(t.tip_amount) AS tip_sum,
+       sum(t.total_amount) AS total_sum
 FROM taxi_trips t JOIN taxi_zones z ON t.PULocationID = z.LocationID
 WHERE t.tpep_pickup_datetime IS NOT NULL
 GROUP BY 1, 2, 3
@@ -144,9 +140,7 @@ def trip_duration_by_hour(trips: DataFrame) -> DataFrame:
     """Per pickup hour: trips, mean duration in minutes and overall speed in mph.
 
     Only trips whose dropoff is after the pickup. Speed is total distance
-    over total time, both over trips with a recorded distance. Durations are
-    whole seconds and distances whole cents of a mile, so both sums are
-    exact integers.
+    over total time, both over trips with a recorded distance.
     """
     rows = trips.where(
         _pickup_known() & F.col("tpep_dropoff_datetime").isNotNull() & (F.col("tpep_dropoff_datetime") > F.col("pickup_ts"))
@@ -154,14 +148,14 @@ def trip_duration_by_hour(trips: DataFrame) -> DataFrame:
     agg = rows.groupBy(hour_of_day("pickup_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("_secs").alias("_secs"),
-        F.sum(cents("distance")).alias("_dist_cents"),
+        F.sum("distance").alias("_miles"),
         F.sum(F.when(F.col("distance").isNotNull(), F.col("_secs"))).alias("_dist_secs"),
     )
     return agg.select(
         "hour",
         "trips",
         (F.col("_secs").cast("double") / (F.col("trips") * F.lit(60.0))).alias("avg_minutes"),
-        F.try_divide(F.col("_dist_cents").cast("double") * F.lit(36.0), F.col("_dist_secs").cast("double")).alias("mph"),
+        F.try_divide(F.col("_miles") * F.lit(3600.0), F.col("_dist_secs").cast("double")).alias("mph"),
     )
 
 
@@ -175,7 +169,7 @@ WITH r AS (
 )
 SELECT hour, count(*) AS trips,
        CAST(sum(secs) AS DOUBLE) / (CAST(count(*) AS DOUBLE) * 60) AS avg_minutes,
-       CAST(sum(CAST(ROUND(trip_distance * 100) AS BIGINT)) AS DOUBLE) * 36
+       sum(trip_distance) * 3600
          / CAST(sum(secs) FILTER (WHERE trip_distance IS NOT NULL) AS DOUBLE) AS mph
 FROM r GROUP BY hour
 """
@@ -221,22 +215,21 @@ def tip_rate_by_payment_type(trips: DataFrame) -> DataFrame:
     agg = trips.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count_if(F.col("tip") > 0).alias("tipped"),
-        F.sum(F.when(fair, cents("tip"))).alias("_tip"),
-        F.sum(F.when(fair, cents("fare"))).alias("_fare"),
+        F.sum(F.when(fair, F.col("tip"))).alias("_tip"),
+        F.sum(F.when(fair, F.col("fare"))).alias("_fare"),
     )
     return agg.select(
         "payment_type",
         "trips",
         "tipped",
-        F.try_divide(F.col("_tip").cast("double"), F.col("_fare").cast("double")).alias("tip_to_fare"),
+        F.try_divide("_tip", "_fare").alias("tip_to_fare"),
     )
 
 
 TIP_RATE_BY_PAYMENT_TYPE_SQL = """
 SELECT payment_type, count(*) AS trips, count(*) FILTER (WHERE tip_amount > 0) AS tipped,
-       CAST(sum(CAST(ROUND(tip_amount * 100) AS BIGINT)) FILTER (WHERE fare_amount > 0 AND tip_amount IS NOT NULL) AS DOUBLE)
-       / CAST(sum(CAST(ROUND(fare_amount * 100) AS BIGINT)) FILTER (WHERE fare_amount > 0 AND tip_amount IS NOT NULL) AS DOUBLE)
-         AS tip_to_fare
+       sum(tip_amount) FILTER (WHERE fare_amount > 0 AND tip_amount IS NOT NULL)
+       / sum(fare_amount) FILTER (WHERE fare_amount > 0 AND tip_amount IS NOT NULL) AS tip_to_fare
 FROM taxi_trips GROUP BY payment_type
 """
 
@@ -266,7 +259,7 @@ def airport_trips_by_month(trips: DataFrame, zones: DataFrame, service_zone: str
         F.count_if(F.col("from_ap").isNotNull()).alias("from_airport"),
         F.count_if(F.col("to_ap").isNotNull()).alias("to_airport"),
         F.count(F.lit(1)).alias("airport_trips"),
-        exact_mean("total").alias("avg_total"),
+        F.avg("total").alias("avg_total"),
     )
 
 
@@ -279,7 +272,7 @@ r AS (
 )
 SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS year, CAST(month(tpep_pickup_datetime) AS INTEGER) AS month,
        count(*) FILTER (WHERE f) AS from_airport, count(*) FILTER (WHERE d) AS to_airport, count(*) AS airport_trips,
-       {exact_mean_sql('total_amount')} AS avg_total
+       avg(total_amount) AS avg_total
 FROM r WHERE coalesce(f, false) OR coalesce(d, false)
 GROUP BY 1, 2
 """
@@ -295,15 +288,15 @@ def daily_trip_totals(trips: DataFrame) -> DataFrame:
     return trips.where(_pickup_known()).groupBy(F.to_date("pickup_ts").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("passengers").alias("passengers"),
-        exact_sum("distance").alias("distance"),
-        exact_sum("total").alias("total"),
+        F.sum("distance").alias("distance"),
+        F.sum("total").alias("total"),
     )
 
 
 DAILY_TRIP_TOTALS_SQL = f"""
 SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trips,
-       sum(passenger_count) AS passengers, {exact_sum_sql('trip_distance')} AS distance,
-       {exact_sum_sql('total_amount')} AS total
+       sum(passenger_count) AS passengers, sum(trip_distance) AS distance,
+       sum(total_amount) AS total
 FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1
 """
 
@@ -361,7 +354,7 @@ def month_over_month_borough_change(trips: DataFrame, zones: DataFrame) -> DataF
             year_number("pickup_ts").alias("year"),
             month_number("pickup_ts").alias("month"),
         )
-        .agg(exact_sum("total").alias("total"))
+        .agg(F.sum("total").alias("total"))
         .withColumn("_idx", F.col("year") * 12 + F.col("month") - 1)
     )
     w = Window.partitionBy("borough").orderBy("_idx")
@@ -381,7 +374,7 @@ MONTH_OVER_MONTH_BOROUGH_CHANGE_SQL = f"""
 WITH m AS (
   SELECT z.Borough AS borough, CAST(year(t.tpep_pickup_datetime) AS INTEGER) AS year,
          CAST(month(t.tpep_pickup_datetime) AS INTEGER) AS month,
-         {exact_sum_sql('t.total_amount')} AS total
+         sum(t.total_amount) AS total
   FROM taxi_trips t JOIN taxi_zones z ON t.PULocationID = z.LocationID
   WHERE t.tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2, 3
 )
@@ -405,7 +398,7 @@ def revenue_rollup_borough_payment(trips: DataFrame, zones: DataFrame) -> DataFr
     """
     rows = _pickup_borough(trips, zones).withColumnRenamed("pickup_borough", "borough")
     agg = rows.rollup("borough", "payment_type").agg(
-        F.count(F.lit(1)).alias("trips"), exact_sum("total").alias("total"), F.grouping_id().alias("_g")
+        F.count(F.lit(1)).alias("trips"), F.sum("total").alias("total"), F.grouping_id().alias("_g")
     )
     level = F.when(F.col("_g") == 0, "detail").when(F.col("_g") == 1, "borough").otherwise("total")
     return agg.select(level.alias("level"), "borough", "payment_type", "trips", "total")
@@ -413,7 +406,7 @@ def revenue_rollup_borough_payment(trips: DataFrame, zones: DataFrame) -> DataFr
 
 REVENUE_ROLLUP_BOROUGH_PAYMENT_SQL = f"""
 SELECT CASE grouping(z.Borough, t.payment_type) WHEN 0 THEN 'detail' WHEN 1 THEN 'borough' ELSE 'total' END AS level,
-       z.Borough AS borough, t.payment_type, count(*) AS trips, {exact_sum_sql('t.total_amount')} AS total
+       z.Borough AS borough, t.payment_type, count(*) AS trips, sum(t.total_amount) AS total
 FROM taxi_trips t JOIN taxi_zones z ON t.PULocationID = z.LocationID
 GROUP BY ROLLUP (z.Borough, t.payment_type)
 """
@@ -629,39 +622,29 @@ CHARGE_PARTS = [
 ]
 
 
-def total_mismatch_by_month(trips: DataFrame, tolerance_cents: int = 0) -> DataFrame:
+def total_mismatch_by_month(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Per pickup (year, month), trips whose total differs from the sum of charges.
 
-    A NULL charge counts as 0. Amounts are compared in whole cents, so a
-    difference of more than half a cent is any difference of a cent or more
-    (plus ``tolerance_cents``).
+    A NULL charge counts as 0. Differences up to ``tolerance`` are rounding.
     """
-    parts = sum(F.coalesce(cents(p), F.lit(0)) for p in CHARGE_PARTS)
-    gap = F.abs(cents("total") - parts)
-    bad = F.col("total").isNotNull() & (gap > F.lit(tolerance_cents))
-    rows = trips.where(_pickup_known()).withColumn("_gap", F.when(bad, gap))
+    parts = sum(F.coalesce(F.col(p), F.lit(0.0)) for p in CHARGE_PARTS)
+    gap = F.abs(F.col("total") - parts)
+    rows = trips.where(_pickup_known()).withColumn("_gap", F.when(gap > F.lit(tolerance), gap))
     return rows.groupBy(year_number("pickup_ts").alias("year"), month_number("pickup_ts").alias("month")).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.count("_gap").alias("mismatched"),
-        (F.max("_gap").cast("double") / F.lit(100.0)).alias("max_gap"),
+        F.count(F.lit(1)).alias("trips"), F.count("_gap").alias("mismatched"), F.max("_gap").alias("max_gap")
     )
 
 
 TOTAL_MISMATCH_BY_MONTH_SQL = """
 WITH r AS (
   SELECT tpep_pickup_datetime AS ts,
-         CASE WHEN total_amount IS NOT NULL THEN abs(CAST(ROUND(total_amount * 100) AS BIGINT) - (
-           coalesce(CAST(ROUND(fare_amount * 100) AS BIGINT), 0) + coalesce(CAST(ROUND(extra * 100) AS BIGINT), 0)
-         + coalesce(CAST(ROUND(mta_tax * 100) AS BIGINT), 0) + coalesce(CAST(ROUND(tip_amount * 100) AS BIGINT), 0)
-         + coalesce(CAST(ROUND(tolls_amount * 100) AS BIGINT), 0)
-         + coalesce(CAST(ROUND(improvement_surcharge * 100) AS BIGINT), 0)
-         + coalesce(CAST(ROUND(congestion_surcharge * 100) AS BIGINT), 0)
-         + coalesce(CAST(ROUND(airport_fee * 100) AS BIGINT), 0))) END AS gap
+         abs(total_amount - (coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0)
+           + coalesce(tip_amount, 0) + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0)
+           + coalesce(congestion_surcharge, 0) + coalesce(airport_fee, 0))) AS gap
   FROM taxi_trips WHERE tpep_pickup_datetime IS NOT NULL
 )
 SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, count(*) AS trips,
-       count(*) FILTER (WHERE gap > 0) AS mismatched,
-       CAST(max(gap) FILTER (WHERE gap > 0) AS DOUBLE) / 100 AS max_gap
+       count(*) FILTER (WHERE gap > 0.005) AS mismatched, max(gap) FILTER (WHERE gap > 0.005) AS max_gap
 FROM r GROUP BY 1, 2
 """
 
@@ -700,43 +683,32 @@ def run_zone_flow_stationary_share(spark: SparkSession, data_dir: str) -> DataFr
     return zone_flow_stationary_share(t.trips(), t.zones())
 
 
-def fare_per_mile_by_borough_month(trips: DataFrame, zones: DataFrame, max_miles: float = 100.0) -> DataFrame:
-    """Fare per mile per pickup borough and calendar month.
+def fare_per_mile_by_borough_month(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Total fare over total distance per pickup borough and calendar month.
 
-    Uses trips with a positive fare and a distance above 0 and below
-    ``max_miles`` (zero and absurd distances would dominate a ratio). The
-    rate is total fare over total distance, both summed in whole cents.
+    Uses all trips with a positive fare and a positive distance.
     """
-    rows = _pickup_borough(
-        trips.where(
-            _pickup_known()
-            & (F.col("fare") > 0)
-            & (F.col("distance") > 0)
-            & (F.col("distance") < F.lit(max_miles))
-        ),
-        zones,
-    )
+    rows = _pickup_borough(trips.where(_pickup_known() & (F.col("fare") > 0) & (F.col("distance") > 0)), zones)
     agg = rows.groupBy(
         F.col("pickup_borough").alias("borough"),
         year_number("pickup_ts").alias("year"),
         month_number("pickup_ts").alias("month"),
-    ).agg(F.count(F.lit(1)).alias("trips"), F.sum(cents("fare")).alias("_fare"), F.sum(cents("distance")).alias("_dist"))
+    ).agg(F.count(F.lit(1)).alias("trips"), F.sum("fare").alias("_fare"), F.sum("distance").alias("_dist"))
     return agg.select(
         "borough",
         "year",
         "month",
         "trips",
-        (F.col("_fare").cast("double") / F.col("_dist").cast("double")).alias("fare_per_mile"),
+        (F.col("_fare") / F.col("_dist")).alias("fare_per_mile"),
     )
 
 
 FARE_PER_MILE_BY_BOROUGH_MONTH_SQL = """
 SELECT z.Borough AS borough, CAST(year(t.tpep_pickup_datetime) AS INTEGER) AS year,
        CAST(month(t.tpep_pickup_datetime) AS INTEGER) AS month, count(*) AS trips,
-       CAST(sum(CAST(ROUND(t.fare_amount * 100) AS BIGINT)) AS DOUBLE)
-         / CAST(sum(CAST(ROUND(t.trip_distance * 100) AS BIGINT)) AS DOUBLE) AS fare_per_mile
+       sum(t.fare_amount) / sum(t.trip_distance) AS fare_per_mile
 FROM taxi_trips t JOIN taxi_zones z ON t.PULocationID = z.LocationID
-WHERE t.tpep_pickup_datetime IS NOT NULL AND t.fare_amount > 0 AND t.trip_distance > 0 AND t.trip_distance < 100
+WHERE t.tpep_pickup_datetime IS NOT NULL AND t.fare_amount > 0 AND t.trip_distance > 0
 GROUP BY 1, 2, 3
 """
 

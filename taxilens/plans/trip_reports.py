@@ -23,7 +23,6 @@ from taxilens.functions import (
     day_of_month,
     day_of_year,
     days_since,
-    exact_mean,
     fixed_bucket,
     hour_of_day,
     month_number,
@@ -36,7 +35,6 @@ from taxilens.operators.lookup import attach_both_zones
 from taxilens.operators.ranking import rows_at_group_max, sort_rows, top_k, top_n_per_group
 from taxilens.operators.time_range import where_pickup_between, where_pickup_month
 from taxilens.operators.windows import anchored_windows, tumbling_windows
-from taxilens.plans.sql_parts import exact_mean_sql
 from taxilens.sources import TRIP_COLUMNS, TableFolder
 
 log = logging.getLogger(__name__)
@@ -190,8 +188,8 @@ def period_stats_day_of_year(trips: DataFrame, since="2022-01-01", days: int = 1
         .agg(
             F.min("pickup_ts").alias("first_pickup"),
             F.max("pickup_ts").alias("last_pickup"),
-            exact_mean("distance").alias("avg_distance"),
-            exact_mean("total").alias("avg_cost"),
+            F.avg("distance").alias("avg_distance"),
+            F.avg("total").alias("avg_cost"),
         )
         .select("first_pickup", "last_pickup", "avg_distance", "avg_cost")
         .orderBy("first_pickup")
@@ -200,8 +198,8 @@ def period_stats_day_of_year(trips: DataFrame, since="2022-01-01", days: int = 1
 
 PERIOD_STATS_DAY_OF_YEAR_SQL = f"""
 SELECT min(tpep_pickup_datetime) AS first_pickup, max(tpep_pickup_datetime) AS last_pickup,
-       {exact_mean_sql('trip_distance')} AS avg_distance,
-       {exact_mean_sql('total_amount')} AS avg_cost
+       avg(trip_distance) AS avg_distance,
+       avg(total_amount) AS avg_cost
 FROM taxi_trips
 WHERE tpep_pickup_datetime >= TIMESTAMP '2022-01-01 00:00:00'
   AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND PULocationID <> DOLocationID
@@ -229,15 +227,15 @@ def period_stats_elapsed_days(trips: DataFrame, year: int = 2022, days: int = 15
     rows = _between_different_zones(where_pickup_between(trips, start, dt.date(year + 1, 1, 1)))
     return (
         rows.groupBy(fixed_bucket(days_since("pickup_ts", start), days).alias("bucket"))
-        .agg(exact_mean("distance").alias("avg_distance"), exact_mean("total").alias("avg_cost"))
+        .agg(F.avg("distance").alias("avg_distance"), F.avg("total").alias("avg_cost"))
         .orderBy("bucket")
     )
 
 
 PERIOD_STATS_ELAPSED_DAYS_SQL = f"""
 SELECT CAST(floor(date_diff('day', DATE '2022-01-01', CAST(tpep_pickup_datetime AS DATE)) / 15) AS INTEGER) AS bucket,
-       {exact_mean_sql('trip_distance')} AS avg_distance,
-       {exact_mean_sql('total_amount')} AS avg_cost
+       avg(trip_distance) AS avg_distance,
+       avg(total_amount) AS avg_cost
 FROM taxi_trips
 WHERE tpep_pickup_datetime >= TIMESTAMP '2022-01-01' AND tpep_pickup_datetime < TIMESTAMP '2023-01-01'
   AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND PULocationID <> DOLocationID
@@ -259,15 +257,15 @@ def period_means_day_of_year(trips: DataFrame, days: int = 15) -> DataFrame:
     rows = _between_different_zones(trips)
     return (
         rows.groupBy(fixed_bucket(day_of_year("pickup_ts"), days).alias("bucket"))
-        .agg(exact_mean("distance").alias("avg_distance"), exact_mean("total").alias("avg_cost"))
+        .agg(F.avg("distance").alias("avg_distance"), F.avg("total").alias("avg_cost"))
         .orderBy(F.col("bucket").asc_nulls_last())
     )
 
 
 PERIOD_MEANS_DAY_OF_YEAR_SQL = f"""
 SELECT CAST(floor(dayofyear(tpep_pickup_datetime) / 15) AS INTEGER) AS bucket,
-       {exact_mean_sql('trip_distance')} AS avg_distance,
-       {exact_mean_sql('total_amount')} AS avg_cost
+       avg(trip_distance) AS avg_distance,
+       avg(total_amount) AS avg_cost
 FROM taxi_trips
 WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND PULocationID <> DOLocationID
 GROUP BY 1
@@ -288,7 +286,7 @@ def period_stats_anchored_window(trips: DataFrame, since="2022-01-01", days: int
     return (
         anchored_windows(rows, "pickup_ts", days, since)
         .groupBy("window_start", "window_end")
-        .agg(exact_mean("distance").alias("avg_distance"), exact_mean("total").alias("avg_cost"))
+        .agg(F.avg("distance").alias("avg_distance"), F.avg("total").alias("avg_cost"))
         .orderBy("window_start")
     )
 
@@ -296,8 +294,8 @@ def period_stats_anchored_window(trips: DataFrame, since="2022-01-01", days: int
 PERIOD_STATS_ANCHORED_WINDOW_SQL = f"""
 SELECT time_bucket(INTERVAL '15 days', tpep_pickup_datetime, TIMESTAMP '2022-01-01') AS window_start,
        time_bucket(INTERVAL '15 days', tpep_pickup_datetime, TIMESTAMP '2022-01-01') + INTERVAL '15 days' AS window_end,
-       {exact_mean_sql('trip_distance')} AS avg_distance,
-       {exact_mean_sql('total_amount')} AS avg_cost
+       avg(trip_distance) AS avg_distance,
+       avg(total_amount) AS avg_cost
 FROM taxi_trips
 WHERE tpep_pickup_datetime >= TIMESTAMP '2022-01-01'
   AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND PULocationID <> DOLocationID
@@ -316,7 +314,7 @@ def tumbling_window_stats(trips: DataFrame, days: int = 15) -> DataFrame:
     return (
         tumbling_windows(rows, "pickup_ts", days)
         .groupBy("window_start", "window_end")
-        .agg(F.count(F.lit(1)).alias("trips"), exact_mean("distance").alias("avg_distance"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.avg("distance").alias("avg_distance"))
         .orderBy("window_start")
     )
 
@@ -325,7 +323,7 @@ TUMBLING_WINDOW_15D_SQL = f"""
 SELECT time_bucket(INTERVAL '15 days', tpep_pickup_datetime, TIMESTAMP '1970-01-01') AS window_start,
        time_bucket(INTERVAL '15 days', tpep_pickup_datetime, TIMESTAMP '1970-01-01') + INTERVAL '15 days' AS window_end,
        count(*) AS trips,
-       {exact_mean_sql('trip_distance')} AS avg_distance
+       avg(trip_distance) AS avg_distance
 FROM taxi_trips
 WHERE tpep_pickup_datetime IS NOT NULL
 GROUP BY 1, 2
@@ -348,7 +346,7 @@ def route_window_stats(trips: DataFrame, days: int = 15) -> DataFrame:
     return (
         tumbling_windows(survivors, "pickup_ts", days)
         .groupBy("window_start", "window_end")
-        .agg(exact_mean("distance").alias("avg_distance"), exact_mean("fare").alias("avg_cost"))
+        .agg(F.avg("distance").alias("avg_distance"), F.avg("fare").alias("avg_cost"))
         .orderBy("window_start")
     )
 
@@ -445,7 +443,7 @@ def top_tip_ratio_by_month(trips: DataFrame, n: int = 5) -> DataFrame:
     """
     rows = (
         trips.withColumn("tip_ratio", safe_ratio("tip", "fare"))
-        .where(F.col("tip_ratio").isNotNull())
+        .where(F.col("tip_ratio").isNotNull() & ~F.isnan("tip_ratio"))
         .withColumn("month", month_number("pickup_ts"))
         .withColumn("day", day_of_month("pickup_ts"))
     )
@@ -466,7 +464,7 @@ ranked AS (
          CAST(row_number() OVER (PARTITION BY month ORDER BY tip_ratio DESC, day ASC NULLS FIRST,
                                  fare ASC NULLS FIRST, tip ASC NULLS FIRST) AS INTEGER) AS rn,
          tip_ratio, fare, tip
-  FROM r WHERE tip_ratio IS NOT NULL
+  FROM r WHERE tip_ratio IS NOT NULL AND NOT isnan(tip_ratio)
 )
 SELECT * FROM ranked WHERE rn <= 5 ORDER BY month NULLS LAST, rn
 """
@@ -483,7 +481,7 @@ def top_fare_to_tip_by_month(trips: DataFrame, n: int = 3) -> DataFrame:
     """
     rows = (
         trips.withColumn("fare_ratio", safe_ratio("fare", "tip"))
-        .where(F.col("fare_ratio").isNotNull())
+        .where(F.col("fare_ratio").isNotNull() & ~F.isnan("fare_ratio"))
         .withColumn("month", month_number("pickup_ts"))
         .withColumn("day", day_of_month("pickup_ts"))
     )
@@ -504,7 +502,7 @@ ranked AS (
          CAST(row_number() OVER (PARTITION BY month ORDER BY fare_ratio DESC, day ASC NULLS FIRST,
                                  fare ASC NULLS FIRST, tip ASC NULLS FIRST) AS INTEGER) AS rn,
          fare_ratio
-  FROM r WHERE fare_ratio IS NOT NULL
+  FROM r WHERE fare_ratio IS NOT NULL AND NOT isnan(fare_ratio)
 )
 SELECT * FROM ranked WHERE rn <= 3 ORDER BY month NULLS LAST, rn
 """
@@ -520,7 +518,7 @@ def top_days_by_mean_ratio(trips: DataFrame, n: int = 5) -> DataFrame:
     Trips without a ratio drop out; NULL pickups form a NULL day, ranked
     last among equal means.
     """
-    rows = trips.withColumn("ratio", safe_ratio("tip", "fare")).where(F.col("ratio").isNotNull())
+    rows = trips.withColumn("ratio", safe_ratio("tip", "fare")).where(F.col("ratio").isNotNull() & ~F.isnan("ratio"))
     return (
         rows.groupBy(day_of_month("pickup_ts").alias("day"))
         .agg(F.avg("ratio").alias("avg_ratio"))
@@ -533,7 +531,7 @@ TOP_DAYS_BY_MEAN_RATIO_SQL = """
 SELECT CAST(dayofmonth(tpep_pickup_datetime) AS INTEGER) AS day,
        avg(tip_amount / NULLIF(fare_amount, 0)) AS avg_ratio
 FROM taxi_trips
-WHERE tip_amount / NULLIF(fare_amount, 0) IS NOT NULL
+WHERE tip_amount / NULLIF(fare_amount, 0) IS NOT NULL AND NOT isnan(tip_amount / NULLIF(fare_amount, 0))
 GROUP BY 1
 ORDER BY avg_ratio DESC, day ASC NULLS LAST
 LIMIT 5

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from taxilens.functions import day_of_month, exact_mean, month_number, safe_ratio
-from taxilens.operators.keyed_table import BucketedKeyedTable, KeyedTable, SnapshotTable
+from taxilens.functions import day_of_month, month_number, safe_ratio
+from taxilens.operators.keyed_table import BucketedKeyedTable, KeyedTable, SnapshotTable, open_table
 from taxilens.operators.lookup import attach_both_zones
 from taxilens.operators.ranking import rows_at_group_max, top_n_per_group
 from taxilens.session import shuffle_partitions
@@ -73,8 +73,8 @@ def window_stats_updates(trips: DataFrame, days: int = 15) -> DataFrame:
     rows = trips.where(F.col("tpep_pickup_datetime").isNotNull())
     agg = rows.groupBy(F.window("tpep_pickup_datetime", f"{days} days").alias("w")).agg(
         F.count(F.lit(1)).alias("trips"),
-        exact_mean("trip_distance").alias("avg_distance"),
-        exact_mean("fare_amount").alias("avg_fare"),
+        F.avg("trip_distance").alias("avg_distance"),
+        F.avg("fare_amount").alias("avg_fare"),
     )
     return agg.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips", "avg_distance", "avg_fare"
@@ -149,7 +149,8 @@ def start_aggregation(
 
 
 def read_result(spark: SparkSession, result_path: str) -> DataFrame | None:
-    return SnapshotTable(spark, result_path).read()
+    """The committed rows of a result table of any kind, or None before the first commit."""
+    return open_table(spark, result_path).read()
 
 
 # ---------------------------------------------------------------------------

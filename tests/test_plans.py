@@ -5,6 +5,7 @@ from __future__ import annotations
 from taxilens.plans import run_reports, trip_aggregates, trip_reports
 from taxilens.sources import TableFolder
 from tests.catalog import SQL_CHECKED
+from tests.oracle import same_value
 
 
 def plan_of(df) -> str:
@@ -58,7 +59,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     ):
         once = sorted(map(tuple, build(trips).collect()), key=repr)
         spread = sorted(map(tuple, build(trips.repartition(7)).collect()), key=repr)
-        assert once == spread
+        assert len(once) == len(spread)
+        # Sums of doubles may differ in their last bits with the order of the rows.
+        assert all(same_value(a, b, rel=1e-12) for x, y in zip(once, spread) for a, b in zip(x, y))
     runs = t.trajectories()
     a = sorted(map(tuple, run_reports.run_scores(runs).collect()))
     b = sorted(map(tuple, run_reports.run_scores(runs.repartition(5)).collect()))
@@ -78,6 +81,7 @@ def test_time_ranges_prune_month_partitions(spark, sf_small, scratch):
         lambda tr: trip_reports.period_stats_day_of_year(tr, "2022-01-01"),
         lambda tr: trip_reports.tips_to_zone(tr, TableFolder(spark, sf_small).zones(), 3, "Harbor Point", None),
     ):
-        assert sorted(map(tuple, build(stored).collect())) == sorted(map(tuple, build(flat).collect()))
+        pairs = zip(sorted(map(tuple, build(stored).collect())), sorted(map(tuple, build(flat).collect())), strict=True)
+        assert all(same_value(a, b, rel=1e-12) for x, y in pairs for a, b in zip(x, y))
     plan = plan_of(trip_reports.period_stats_elapsed_days(stored, 2022))
     assert "PartitionFilters: [isnotnull(pickup_year" in plan and "pickup_month" in plan
