@@ -1,8 +1,7 @@
 """Deduplication: one survivor per unordered zone pair, and groups of copies.
 
-Both are single aggregations with map-side partial aggregation, so a pair or
-a group of copies that holds a large share of all rows is collapsed in each
-task before the shuffle.
+A pair or a group of copies that holds a large share of all rows is collapsed
+in each task before the shuffle.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.functions.pairs import sorted_pair
+from taxilens.operators.lookup import bounded_broadcast
 
 
 def _survivor_key(df: DataFrame, first: str, columns: list[str]):
@@ -37,13 +37,24 @@ def first_trip_per_unordered_pair(
     ``first`` (NULLs last), ties broken by all columns in table order,
     ascending with NULLs last. Output: ``zone_a``, ``zone_b``, ``trips`` (all
     trips of the pair) and the survivor's own columns.
+
+    The earliest time per pair comes from a hash aggregation of two columns.
+    Only the trips that tie at it are compared column by column.
     """
     columns = list(trips.columns)
     pair = sorted_pair(a, b)
-    best = (
-        trips.groupBy(pair.getItem(0).alias("zone_a"), pair.getItem(1).alias("zone_b"))
-        .agg(F.count(F.lit(1)).alias("trips"), F.min(_survivor_key(trips, first, columns)).alias("_best"))
+    keyed = trips.withColumn("_a", pair.getItem(0)).withColumn("_b", pair.getItem(1))
+    pairs = keyed.groupBy(F.col("_a").alias("zone_a"), F.col("_b").alias("zone_b")).agg(
+        F.count(F.lit(1)).alias("trips"), F.min(first).alias("_earliest")
+    )
+    pairs = bounded_broadcast(pairs)
+    tied = keyed.join(
+        pairs,
+        keyed["_a"].eqNullSafe(pairs["zone_a"])
+        & keyed["_b"].eqNullSafe(pairs["zone_b"])
+        & keyed[first].eqNullSafe(pairs["_earliest"]),
     )
+    best = tied.groupBy("zone_a", "zone_b", "trips").agg(F.min(_survivor_key(trips, first, columns)).alias("_best"))
     return best.select("zone_a", "zone_b", "trips", *[F.col("_best")[c].alias(c) for c in columns])
 
 

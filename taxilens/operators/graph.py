@@ -8,9 +8,8 @@ DataFrame joins and aggregations:
 
 * edges carry their transition probability; the rank vector (one row per
   node) is broadcast into them each step and summed per destination;
-* the edge table is bounded by the square of the number of nodes, not by
-  the data behind the weights, so it is kept in one partition and a step
-  plans without any shuffle;
+* a small edge table is kept in one partition, so a step plans without any
+  shuffle; a larger one is partitioned by destination once;
 * every ``block`` steps the vector is checkpointed to the session's
   checkpoint folder, which cuts the growing lineage, and the L1 change over
   the block decides whether to stop.
@@ -21,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilens.operators.lookup import BROADCAST_ROW_LIMIT
+from taxilens.operators.lookup import BROADCAST_ROW_LIMIT, bounded_broadcast, rows_at_most
 from taxilens.session import checkpoint_root
 
 
@@ -49,25 +48,28 @@ def stationary_distribution(
     outgoing weight an edge to a NULL destination (which collects the mass
     that jumps uniformly). A step therefore reads the previous vector once,
     and the plan of a block grows linearly.
+
+    Raises ``RuntimeError`` when the vector has not settled after ``max_steps``.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     node_list = nodes.select("node").distinct().checkpoint()
     n = node_list.count()
-    if n > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"{n} nodes: the rank vector is broadcast each step, at most {BROADCAST_ROW_LIMIT} allowed")
     moves = transition_edges(weights)
     has_out = moves.select(F.col("src").alias("node")).distinct()
     node_type = moves.schema["dst"].dataType
     stays = node_list.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
-    jumps = node_list.join(F.broadcast(has_out), "node", "left_anti").select(
+    jumps = node_list.join(bounded_broadcast(has_out), "node", "left_anti").select(
         F.col("node").alias("src"), F.lit(None).cast(node_type).alias("dst"), F.lit(1.0).alias("p")
     )
-    edges = _one_partition(moves.unionByName(stays).unionByName(jumps).checkpoint())
-
-    rank = _one_partition(node_list.select("node", F.lit(1.0 / n).alias("share")))
-    steps = 0
-    while steps < max_steps:
+    edges = moves.unionByName(stays).unionByName(jumps).checkpoint()
+    edges = _one_partition(edges) if rows_at_most(edges, BROADCAST_ROW_LIMIT) else edges.repartition("dst").cache()
+
+    rank = _one_partition(node_list.select("node", F.lit(1.0 / n).alias("share"))) if n else node_list
+    steps, change = 0, 0.0 if n == 0 else float("inf")
+    while change >= tolerance:
+        if steps >= max_steps:
+            raise RuntimeError(f"the walk has not settled after {steps} steps: it still changes by {change}")
         start = rank
         for _ in range(block):
             rank = _step(rank, edges, damping, n)
@@ -79,9 +81,9 @@ def stationary_distribution(
             .agg(F.sum(F.abs(F.col("a.share") - F.col("b.share"))).alias("d"))
             .first()["d"]
         )
-        if change < tolerance:
-            break
-    return rank
+        start.unpersist()
+    edges.unpersist()
+    return rank if n else node_list.select("node", F.lit(None).cast("double").alias("share"))
 
 
 def _one_partition(df: DataFrame) -> DataFrame:
@@ -92,10 +94,11 @@ def _one_partition(df: DataFrame) -> DataFrame:
 def _step(rank: DataFrame, edges: DataFrame, damping: float, n: int) -> DataFrame:
     """One step: mass along edges, plus the uniform jump and the dangling mass.
 
-    The edges are one partition and the vector is broadcast into them, so
+    While the edges are one partition and the vector is broadcast into them,
     the sum per destination and the window over all rows need no exchange.
     """
-    vec = F.broadcast(rank.select(F.col("node").alias("src"), F.col("share").alias("_v")))
+    vec = rank.select(F.col("node").alias("src"), F.col("share").alias("_v"))
+    vec = F.broadcast(vec) if n <= BROADCAST_ROW_LIMIT else vec
     inflow = edges.join(vec, "src").groupBy("dst").agg(F.sum(F.col("_v") * F.col("p")).alias("_in"))
     dangling_mass = F.coalesce(F.max(F.when(F.col("dst").isNull(), F.col("_in"))).over(Window.partitionBy()), F.lit(0.0))
     spread = (F.lit(1.0 - damping) + F.lit(damping) * dangling_mass) / F.lit(float(n))

@@ -107,11 +107,13 @@ class KeyedTable(SnapshotTable):
         """
         current = self.read()
         if current is None:
-            merged = updates
-        else:
+            return self.commit(updates, version)
+        updates = updates.persist()
+        try:
             kept = current.join(_arriving_keys(updates, self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(updates.select(*current.columns))
-        return self.commit(merged, version)
+            return self.commit(kept.unionByName(updates.select(*current.columns)), version)
+        finally:
+            updates.unpersist()
 
 
 _MANIFEST_SCHEMA = "bucket string, folder string"
@@ -126,7 +128,7 @@ class BucketedKeyedTable(SnapshotTable):
     Each commit writes the touched buckets into a new folder and a manifest
     naming the folder of every bucket; untouched buckets keep their earlier
     folders. Buckets should stay small (for example one month of hourly
-    counts per zone): a touched bucket is rewritten whole, by one task.
+    counts per zone): a touched bucket is rewritten whole.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: str | Sequence[str], bucket):
@@ -158,7 +160,13 @@ class BucketedKeyedTable(SnapshotTable):
 
     def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:
         """Insert rows of new keys and replace rows of known keys, bucket by bucket."""
-        keyed = updates.withColumn("_bucket", self._bucket_name())
+        keyed = updates.withColumn("_bucket", self._bucket_name()).persist()
+        try:
+            return self._merge(keyed, version)
+        finally:
+            keyed.unpersist()
+
+    def _merge(self, keyed: DataFrame, version: int | None) -> DataFrame:
         touched = sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
         manifest = self._manifest()
         old = [manifest[b] for b in touched if b in manifest]
@@ -174,7 +182,7 @@ class BucketedKeyedTable(SnapshotTable):
             version = 1 if last is None or last["v"] is None else last["v"] + 1
         snapshot = f"v{version:012d}-{uuid.uuid4().hex}"
         folder = f"{self._data_path}/{snapshot}"
-        merged.repartition("_bucket").write.partitionBy("_bucket").parquet(folder)
+        merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
         manifest.update({b: f"{folder}/_bucket={b}" for b in touched})
         self.spark.createDataFrame(sorted(manifest.items()), _MANIFEST_SCHEMA).coalesce(1).write.parquet(
             f"{self._manifest_path}/{snapshot}"
@@ -183,4 +191,16 @@ class BucketedKeyedTable(SnapshotTable):
             [(seq, version, snapshot, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        if not manifest:
+            return self.spark.createDataFrame([], keyed.drop("_bucket").schema)
         return self.spark.read.parquet(*sorted(manifest.values()))
+
+
+def open_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """The table at ``path`` for reading, whichever kind wrote it."""
+    plain, bucketed = SnapshotTable(spark, path), BucketedKeyedTable(spark, path, [], None)
+    try:
+        bucketed._manifest()
+    except AnalysisException:
+        return plain
+    return bucketed

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTITION_COLUMNS = ("pickup_year", "pickup_month")
@@ -25,6 +25,11 @@ def _as_datetime(value) -> dt.datetime:
     return dt.datetime(value.year, value.month, value.day)
 
 
+def _wall_clock(value: dt.datetime) -> Column:
+    """A literal without a time zone; a datetime literal would be read in the host's zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _month_index(year, month):
     return year * 12 + month - 1
 
@@ -41,11 +46,11 @@ def where_pickup_between(trips: DataFrame, start=None, end=None, ts: str = "pick
     index = _month_index(F.col("pickup_year"), F.col("pickup_month"))
     if start is not None:
         start = _as_datetime(start)
-        cond = cond & (F.col(ts) >= F.lit(start).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts) >= _wall_clock(start))
         month_cond = index >= F.lit(_month_index(start.year, start.month))
     if end is not None:
         end = _as_datetime(end)
-        cond = cond & (F.col(ts) < F.lit(end).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts) < _wall_clock(end))
         last = end - dt.timedelta(microseconds=1)
         upper = index <= F.lit(_month_index(last.year, last.month))
         month_cond = upper if month_cond is None else month_cond & upper
