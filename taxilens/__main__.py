@@ -1,5 +1,9 @@
 """Run a named job on a table folder: ``python -m taxilens JOB FOLDER``.
 
+With ``--zones`` or ``--set``, FOLDER holds the trip files themselves and the
+trip report JOB runs with the given parameters, for example
+``python -m taxilens top_tip_to_zone /data/trips --zones zones.csv --set month=5 --set "zone=City Hall"``.
+
 Prints the first rows (``--show``) or writes the result as Parquet
 (``--output``), and the elapsed time from building the plan to the end of
 the action. ``--list`` names the jobs. With ``spark-submit`` the session
@@ -14,7 +18,7 @@ import time
 
 from pyspark.sql import SparkSession
 
-from taxilens.jobs import all_jobs
+from taxilens.jobs import all_jobs, run_report
 
 
 def main(argv=None) -> int:
@@ -25,15 +29,21 @@ def main(argv=None) -> int:
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--output", help="write the whole result to this Parquet folder instead of printing")
+    parser.add_argument("--zones", help="zone dimension as CSV or Parquet; FOLDER then holds trip files")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(jobs)))
         return 0
-    if args.job not in jobs or not args.folder:
+    with_parameters = bool(args.zones or args.set)
+    if not args.folder or not with_parameters and args.job not in jobs:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
     spark = SparkSession.builder.appName(f"taxilens-{args.job}").getOrCreate()
     start = time.perf_counter()
-    result = jobs[args.job](spark, args.folder)
+    if with_parameters:
+        result = run_report(spark, args.job, args.folder, args.zones, dict(pair.split("=", 1) for pair in args.set))
+    else:
+        result = jobs[args.job](spark, args.folder)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -6,11 +6,16 @@ Batch jobs take ``(spark, folder)``. The streaming jobs are started from
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import inspect
+import json
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.plans import feed_reports, run_reports, trip_aggregates, trip_reports, trip_tables
+from taxilens.sources import load_trip_parquet, load_zone_csv
+from taxilens.sources.trips import read_trip_parquet
+from taxilens.sources.zones import load_zone_table
 
 
 def _jobs_of(module) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -22,3 +27,34 @@ def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     for module in (trip_reports, trip_aggregates, trip_tables, run_reports, feed_reports):
         jobs.update(_jobs_of(module))
     return jobs
+
+
+def run_report(
+    spark: SparkSession, name: str, trips: str, zones: str | None = None, settings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A trip report or table job on a folder of trip files, with its own parameters.
+
+    ``zones`` is a CSV or Parquet file. ``settings`` holds parameters of the
+    report function by name, such as ``month``, ``zone``, ``since``, ``year``
+    or the target ``path`` of a writer; numbers are written as in JSON.
+    """
+    function = next(
+        (getattr(module, name) for module in (trip_reports, trip_aggregates, trip_tables) if hasattr(module, name)), None
+    )
+    known = inspect.signature(function).parameters if function else {}
+    if not {"trips", "raw_trips"} & set(known):
+        raise ValueError(f"no trip report named {name!r}")
+    tables = {
+        "trips": lambda: load_trip_parquet(spark, trips),
+        "raw_trips": lambda: read_trip_parquet(spark, trips, every_file=True),
+        "zones": lambda: (load_zone_csv if str(zones).endswith(".csv") else load_zone_table)(spark, zones),
+    }
+    values = {parameter: tables[parameter]() for parameter in known if parameter in tables}
+    for parameter, text in (settings or {}).items():
+        if parameter not in known or parameter in tables:
+            raise ValueError(f"{name} has no parameter {parameter!r}; it has {sorted(set(known) - set(tables))}")
+        try:
+            values[parameter] = json.loads(text)
+        except ValueError:
+            values[parameter] = text
+    return function(**values)

@@ -48,7 +48,26 @@ _TYPED_SCHEMA = T.StructType(
 _TEXT_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType(), True) for n, _ in TRIP_COLUMNS] + [T.StructField(_CORRUPT, T.StringType(), True)]
 )
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT} | _STRICT
+
+
+def _is_one_value(payload: Column) -> Column:
+    """Nothing but one JSON value; the object parser stops at the end of the first one."""
+    values = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", _STRICT)
+    return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
+def _text_field_not_text(payload: Column, name: str) -> Column:
+    """The top-level field has another kind than text.
+
+    The pattern also matches inside other fields, so it only picks the
+    payloads whose own field is worth looking up.
+    """
+    value = F.variant_get(F.try_parse_json(payload), f"$.{name}", "variant")
+    kind = F.schema_of_variant(value)
+    looked_up = F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False))
+    return F.when(payload.rlike(_TEXT_FIELD_NOT_TEXT.format(name=name)), looked_up).otherwise(F.lit(False))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -72,13 +91,14 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         "_x", F.when(corrupt, F.from_json(F.col("payload"), _TEXT_SCHEMA, _PERMISSIVE))
     )
     not_object = corrupt & (F.col("_x").isNull() | F.col(f"_x.{_CORRUPT}").isNotNull())
+    not_object = not_object | ~_is_one_value(F.col("payload"))
     bad_fields = []
     for name, dtype in TRIP_COLUMNS:
         typed = F.col(f"_t.{name}")
         if isinstance(dtype, T.TimestampNTZType):
             bad = typed.isNotNull() & (~typed.rlike(TIME_PATTERN) | typed.try_cast("timestamp_ntz").isNull())
         elif isinstance(dtype, T.StringType):
-            bad = F.col("payload").rlike(_TEXT_FIELD_NOT_TEXT.format(name=name))
+            bad = _text_field_not_text(F.col("payload"), name)
         else:
             bad = corrupt & typed.isNull() & F.col(f"_x.{name}").isNotNull()
         bad_fields.append(F.when(bad, F.lit(name)))

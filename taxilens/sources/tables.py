@@ -22,7 +22,7 @@ class TableFolder:
 
     def trips(self) -> DataFrame:
         """Trips with library names for the nine used columns."""
-        return load_trip_parquet(self.spark, self.path("taxi_trips"))
+        return load_trip_parquet(self.spark, self.path("taxi_trips"), every_file=False)
 
     def raw_trips(self) -> DataFrame:
         """Trips with the 19 file column names."""

@@ -55,13 +55,13 @@ class TripSchemaError(ValueError):
     """A used trip column is missing or has another type."""
 
 
-def check_trip_columns(df: DataFrame, columns=None) -> None:
+def check_trip_columns(schema: T.StructType, columns=None) -> None:
     """Fail unless each used column exists with its declared type.
 
     Pickup and dropoff times may be stored as ``timestamp`` or
     ``timestamp_ntz``; both carry the same wall-clock value.
     """
-    fields = {f.name: f.dataType for f in df.schema.fields}
+    fields = {f.name: f.dataType for f in schema.fields}
     for name in columns or USED_TRIP_COLUMNS:
         if name not in fields:
             raise TripSchemaError(f"trip column {name!r} is missing")
@@ -72,15 +72,48 @@ def check_trip_columns(df: DataFrame, columns=None) -> None:
             raise TripSchemaError(f"trip column {name!r} is {got.simpleString()}, expected {want.simpleString()}")
 
 
-def read_trip_parquet(spark: SparkSession, path: str) -> DataFrame:
+def check_every_file(spark: SparkSession, files: list[str]) -> None:
+    """Fail, naming the file, unless each one has the used columns with their types.
+
+    Spark takes a folder's schema from one file and reads a column that
+    another file lacks as NULL. The footers are read by the tasks.
+    """
+
+    def problems(batches):
+        import pandas as pd
+        import pyarrow.fs
+        import pyarrow.parquet
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        for batch in batches:
+            found = []
+            for name in batch["file"]:
+                system, place = pyarrow.fs.FileSystem.from_uri(name)
+                schema = from_arrow_schema(pyarrow.parquet.read_schema(place, filesystem=system))
+                try:
+                    check_trip_columns(schema)
+                except TripSchemaError as error:
+                    found.append((name, str(error)))
+            yield pd.DataFrame(found, columns=["file", "problem"], dtype=object)
+
+    listed = spark.createDataFrame([(name,) for name in files], "file string")
+    first = listed.repartition(min(len(files), 200)).mapInPandas(problems, "file string, problem string").first()
+    if first is not None:
+        raise TripSchemaError(f"{first['file']}: {first['problem']}")
+
+
+def read_trip_parquet(spark: SparkSession, path: str, every_file: bool = False) -> DataFrame:
     """All rows of every Parquet file under ``path``, with file column names.
 
-    The used columns are checked; a wall-clock ``timestamp`` pickup is
+    The used columns are checked, in the folder's schema or in ``every_file``; a wall-clock ``timestamp`` pickup is
     turned into ``timestamp_ntz`` so calendar fields never depend on the
     session time zone.
     """
     df = spark.read.parquet(path)
-    check_trip_columns(df)
+    check_trip_columns(df.schema)
+    files = df.inputFiles() if every_file else []
+    if len(files) > 1:
+        check_every_file(spark, files)
     for name in ("tpep_pickup_datetime", "tpep_dropoff_datetime"):
         if name in df.columns and df.schema[name].dataType == T.TimestampType():
             df = df.withColumn(name, df[name].cast(T.TimestampNTZType()))
@@ -92,6 +125,6 @@ def to_library_names(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in USED_TRIP_COLUMNS.items() if k in df.columns})
 
 
-def load_trip_parquet(spark: SparkSession, path: str) -> DataFrame:
+def load_trip_parquet(spark: SparkSession, path: str, every_file: bool = True) -> DataFrame:
     """Read a trip Parquet folder, check the used columns and rename them."""
-    return to_library_names(read_trip_parquet(spark, path))
+    return to_library_names(read_trip_parquet(spark, path, every_file))
