@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ SAMPLE = 1500
 REJECT_BELOW = 0.4
 #: Texts of at most about 20 letters say too little to be rejected; their size classes have no floor.
 UNJUDGED_CLASSES = 2
+#: Texts whose vectors are in memory at a time.
+PREDICTED = 256
 UNDETERMINED = "und"
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -77,19 +80,24 @@ class LanguageModel:
 
     def predict(self, texts: Iterable[str | None]) -> tuple[list[str], list[float], list[bool]]:
         """Language, cosine and acceptance of each text; ``und`` without letters or a learned language."""
-        counts = [ngram_counts(text) for text in texts]
+        found: list[tuple[str, float, bool]] = []
+        texts = iter(texts)
+        while part := list(islice(texts, PREDICTED)):
+            found += self._predict([ngram_counts(text) for text in part])
+        languages, scores, accepted = zip(*found, strict=True) if found else ((), (), ())
+        return list(languages), list(scores), list(accepted)
+
+    def _predict(self, counts: list[np.ndarray | None]) -> list[tuple[str, float, bool]]:
         found = [(UNDETERMINED, 0.0, False)] * len(counts)
         rows = [i for i, c in enumerate(counts) if c is not None and len(self.languages)]
-        for at in range(0, len(rows), 512):
-            part = rows[at : at + 512]
-            cosines = unit_vectors([counts[i] for i in part], self.idf) @ self.centroids.T
+        if rows:
+            cosines = unit_vectors([counts[i] for i in rows], self.idf) @ self.centroids.T
             best = np.argmax(cosines, axis=1)
-            floors = self.floors[size_class(np.array([counts[i].sum() for i in part]))]
-            for i, b, row, floor in zip(part, best, cosines, floors, strict=True):
+            floors = self.floors[size_class(np.array([counts[i].sum() for i in rows]))]
+            for i, b, row, floor in zip(rows, best, cosines, floors, strict=True):
                 score = float(np.clip(row[b], 0.0, 1.0))
                 found[i] = (str(self.languages[b]), score, bool(score >= floor))
-        languages, scores, accepted = zip(*found, strict=True) if found else ((), (), ())
-        return list(languages), list(scores), list(accepted)
+        return found
 
 
 def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
