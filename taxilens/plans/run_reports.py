@@ -289,3 +289,26 @@ def merge_run_scores(spark: SparkSession, table_path: str, trajectories: DataFra
     from taxilens.operators.keyed_table import KeyedTable
 
     return KeyedTable(spark, table_path, "run_id").merge(run_scores(trajectories))
+
+
+def score_drift_by_setpoint(trajectories: DataFrame) -> DataFrame:
+    """Runs and their mean score per tenth of the target level.
+
+    A run's target is its largest setpoint, so a controller that degrades at
+    high targets shows in the upper bands.
+    """
+    points = trajectories.where(F.col("state").isNotNull() & F.col("setpoint").isNotNull())
+    targets = points.groupBy("run_id").agg(F.floor(F.max("setpoint") * 10).cast("int").alias("band"))
+    return run_score_table(trajectories).join(targets, "run_id").groupBy("band").agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("score").alias("avg_score")
+    )
+
+
+SCORE_DRIFT_BY_SETPOINT_SQL = (
+    RUN_SCORES_SQL + "SELECT CAST(floor(10 * target) AS INTEGER) AS band, count(*) AS runs, avg(score) AS avg_score "
+    "FROM scores JOIN (SELECT run_id, max(setpoint) AS target FROM p GROUP BY run_id) USING (run_id) GROUP BY band"
+)
+
+
+def run_score_drift_by_setpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_drift_by_setpoint(TableFolder(spark, data_dir).trajectories())

@@ -752,3 +752,88 @@ FROM z
 
 def run_pickup_zone_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return pickup_zone_concentration(TableFolder(spark, data_dir).trips())
+
+
+def zone_pair_concentration(trips: DataFrame) -> DataFrame:
+    """Ordered zone pairs ranked by trips, with their share and the cumulative share.
+
+    Trips with an unknown end do not count. The ranking runs over the counts,
+    one row per pair, not over trips.
+    """
+    pairs = trips.where(F.col("pickup_id").isNotNull() & F.col("dropoff_id").isNotNull())
+    pairs = pairs.groupBy("pickup_id", "dropoff_id").agg(F.count(F.lit(1)).alias("trips"))
+    ranked = Window.orderBy(F.col("trips").desc(), "pickup_id", "dropoff_id")
+    running = ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = F.sum("trips").over(Window.partitionBy())
+    return pairs.select(
+        F.row_number().over(ranked).cast("long").alias("rn"),
+        "pickup_id",
+        "dropoff_id",
+        "trips",
+        (F.col("trips") / everything).alias("share"),
+        (F.sum("trips").over(running) / everything).alias("cumulative_share"),
+    )
+
+
+ZONE_PAIR_CONCENTRATION_SQL = """
+WITH p AS (
+  SELECT PULocationID AS pickup_id, DOLocationID AS dropoff_id, count(*) AS trips FROM taxi_trips
+  WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL GROUP BY 1, 2
+)
+SELECT row_number() OVER (ORDER BY trips DESC, pickup_id, dropoff_id) AS rn, pickup_id, dropoff_id, trips,
+       trips / CAST(sum(trips) OVER () AS DOUBLE) AS share,
+       CAST(sum(trips) OVER (ORDER BY trips DESC, pickup_id, dropoff_id ROWS UNBOUNDED PRECEDING) AS DOUBLE)
+         / CAST(sum(trips) OVER () AS DOUBLE) AS cumulative_share
+FROM p
+"""
+
+
+def run_zone_pair_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_pair_concentration(TableFolder(spark, data_dir).trips())
+
+
+def peak_trips_under_way(trips: DataFrame) -> DataFrame:
+    """For every date with a pickup, the most trips under way at one moment, and the first such moment.
+
+    A trip runs from its pickup up to, but not including, its dropoff.
+    Starts and ends are first summed per moment, so a date has at most one
+    row per second. Dates then run side by side; what they carry over from
+    earlier dates comes from one net number per date.
+    """
+    runs = trips.where(F.col("tpep_dropoff_datetime") > F.col("pickup_ts"))
+    midnight = F.date_trunc("day", "pickup_ts").cast("timestamp_ntz")
+    changes = F.array(
+        F.struct(F.col("pickup_ts").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("starts")),
+        F.struct(F.col("tpep_dropoff_datetime").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("starts")),
+        F.struct(midnight.alias("at"), F.lit(0).alias("change"), F.lit(0).alias("starts")),
+    )
+    moments = runs.select(F.inline(changes)).groupBy("at").agg(
+        F.sum("change").alias("change"), F.sum("starts").alias("starts")
+    ).withColumn("trip_date", F.to_date("at"))
+    dates = moments.groupBy("trip_date").agg(F.sum("change").alias("net"), F.sum("starts").alias("date_starts"))
+    earlier = Window.orderBy("trip_date").rowsBetween(Window.unboundedPreceding, -1)
+    dates = dates.withColumn("carried", F.coalesce(F.sum("net").over(earlier), F.lit(0))).where("date_starts > 0")
+    so_far = Window.partitionBy("trip_date").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = moments.withColumn("running", F.sum("change").over(so_far)).join(dates, "trip_date")
+    under_way = F.col("carried") + F.col("running")
+    return running.groupBy("trip_date").agg(
+        F.max(under_way).alias("peak"), F.max_by(F.struct("at"), F.struct(under_way, -F.unix_micros(F.col("at").cast("timestamp")))).alias("first")
+    ).select("trip_date", "peak", F.col("first.at").alias("peak_at"))
+
+
+PEAK_TRIPS_UNDER_WAY_SQL = """
+WITH t AS (
+  SELECT tpep_pickup_datetime AS s, tpep_dropoff_datetime AS e FROM taxi_trips
+  WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+), m AS (
+  SELECT moment, sum(d) AS d FROM (
+    SELECT s AS moment, 1 AS d FROM t UNION ALL SELECT e, -1 FROM t UNION ALL SELECT date_trunc('day', s), 0 FROM t
+  ) GROUP BY moment
+), r AS (SELECT moment, sum(d) OVER (ORDER BY moment) AS n FROM m)
+SELECT CAST(moment AS DATE) AS trip_date, CAST(max(n) AS BIGINT) AS peak, arg_max(moment, (n, -epoch_us(moment))) AS peak_at
+FROM r WHERE CAST(moment AS DATE) IN (SELECT CAST(s AS DATE) FROM t) GROUP BY 1
+"""
+
+
+def run_peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    return peak_trips_under_way(TableFolder(spark, data_dir).trips())

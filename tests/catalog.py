@@ -92,6 +92,8 @@ for _name in [
     "total_mismatch_by_month",
     "fare_per_mile_by_borough_month",
     "pickup_zone_concentration",
+    "zone_pair_concentration",
+    "peak_trips_under_way",
 ]:
     SQL_CHECKED.append(
         (_name, getattr(trip_aggregates, f"run_{_name}"), getattr(trip_aggregates, f"{_name.upper()}_SQL"), False)
@@ -108,6 +110,7 @@ for _name in [
     "violation_rate_by_step",
     "control_bound_violations",
     "trajectory_gaps",
+    "score_drift_by_setpoint",
 ]:
     SQL_CHECKED.append(
         (_name, getattr(run_reports, f"run_{_name}"), getattr(run_reports, f"{_name.upper()}_SQL"), _name == "worst_runs")

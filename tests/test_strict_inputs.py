@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from taxilens.jobs import run_report
 from taxilens.plans.feed_reports import feed_quality_by_partition
-from taxilens.plans.trip_aggregates import total_mismatch_by_month
+from taxilens.plans.trip_aggregates import peak_trips_under_way, total_mismatch_by_month
 from taxilens.plans.trip_reports import period_means_day_of_year, top_tip_ratio_by_month
 from taxilens.plans.trip_tables import dedupe_unordered_pairs, validate_trips, write_trips_by_month
 from taxilens.sources import TRIP_COLUMNS
@@ -154,3 +154,13 @@ def test_reports_take_parameters_files_and_a_target(spark, scratch):
     assert sorted(map(tuple, written.collect())) == [(2022, 1, 1), (2022, 5, 1)]
     with pytest.raises(ValueError, match="no parameter"):
         run_report(spark, "top_tip_to_zone", f"{scratch}/trips", f"{scratch}/zones.csv", {"moth": "5"})
+
+
+def test_trips_under_way_carry_over_midnight(spark):
+    at = lambda day, hour: dt.datetime(2022, 1, day, hour)
+    runs = [(at(1, 22), at(2, 3)), (at(1, 23), at(2, 1)), (at(2, 1), at(2, 2)), (at(4, 5), at(4, 6)), (at(4, 6), at(4, 7)), (at(5, 5), at(5, 5))]
+    rows = [trip(tpep_pickup_datetime=start, tpep_dropoff_datetime=end) for start, end in runs]
+    found = peak_trips_under_way(to_library_names(trips_of(spark, *rows))).orderBy("trip_date").collect()
+    assert [tuple(r) for r in found] == [
+        (dt.date(2022, 1, 1), 2, at(1, 23)), (dt.date(2022, 1, 2), 2, at(2, 0)), (dt.date(2022, 1, 4), 1, at(4, 5))
+    ]
