@@ -816,9 +816,10 @@ def peak_trips_under_way(trips: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("trip_date").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = moments.withColumn("running", F.sum("change").over(so_far)).join(dates, "trip_date")
     under_way = F.col("carried") + F.col("running")
+    into_date = F.timestamp_diff("MICROSECOND", F.to_date("at").cast("timestamp_ntz"), F.col("at"))
     return running.groupBy("trip_date").agg(
-        F.max(under_way).alias("peak"), F.max_by(F.struct("at"), F.struct(under_way, -F.unix_micros(F.col("at").cast("timestamp")))).alias("first")
-    ).select("trip_date", "peak", F.col("first.at").alias("peak_at"))
+        F.max(under_way).alias("peak"), F.max_by("at", F.struct(under_way, -into_date)).alias("peak_at")
+    )
 
 
 PEAK_TRIPS_UNDER_WAY_SQL = """
