@@ -98,8 +98,8 @@ class FeedStore:
         """Store one micro-batch of feed messages (see the module description)."""
         spark = batch.sparkSession
         parsed = parse_feed(batch).persist()
+        first = first_deliveries(parsed).persist()
         try:
-            first = first_deliveries(parsed)
             seen = self.counted_keys(spark)
             if seen is None:
                 counted = first
@@ -129,6 +129,7 @@ class FeedStore:
             trips.write.mode("append").parquet(self.trips_path)
             counted.unpersist()
         finally:
+            first.unpersist()
             parsed.unpersist()
 
 
