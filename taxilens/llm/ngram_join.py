@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.llm.components import components
-from taxilens.llm.tables import documents, settle
+from taxilens.llm.tables import documents, settle, small_batches
 
 SHINGLE_WORDS = 5
 #: Similarity in hundredths.
@@ -89,7 +89,7 @@ def describe(docs: DataFrame) -> DataFrame:
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, refs, views = [], [], []
             for text in batch["text"]:
                 grams = shingle_set(text)
@@ -261,7 +261,7 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``ref, grams`` (sorted hashes as bytes) of the ``wanted`` texts (``ref``, ``node``)."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pd.DataFrame({"ref": batch["ref"], "grams": [shingle_set(text).tobytes() for text in batch["text"]]})
 
     wanted = settle(wanted.select("ref", F.col("node").alias("doc_id")))

@@ -27,18 +27,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.llm.tables import documents, settle
+from taxilens.llm.tables import documents, settle, small_batches
 
 WINDOW = 2048
 END = 1
 #: Tokens that one shard of the index holds, about.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 #: Tokens of a seed that query the index.
 QUERY_TOKENS = 8
 #: What is left at the end of a shard is cut into windows of powers of two down to this.
 SMALLEST_WINDOW = 128
 #: Words whose ids each Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 #: Words that are tokenised in one call.
 ENCODED_WORDS = 10_000
 K1, B = 1.2, 0.75
@@ -108,7 +108,7 @@ def cut_windows(docs: DataFrame, path: str, keep_ids: bool) -> DataFrame:
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = encoder(path)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = []
             for doc_id, ids in zip(batch["doc_id"], words.encode(batch["text"]), strict=True):
                 ids = np.append(ids, np.uint32(END))

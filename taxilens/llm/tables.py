@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def small_batches(batches: Iterable[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The batches of a task cut small, so what a text turns into is never in memory for many texts at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """``frame`` computed once and kept in the shared checkpoint folder.
 

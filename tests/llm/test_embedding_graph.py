@@ -33,7 +33,8 @@ def test_links_match_brute_force(spark, monkeypatch, block):
 
 
 def test_odd_vectors_link_with_nothing(spark):
-    rows = [(1, None), (2, [0.0, 0.0]), (3, [None, 1.0]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (6, [1.0, 0.0]), (7, [1.0, 0.0]), (8, [2.0, 0.1])]
+    rows = [(1, None), (2, [0.0, 0.0]), (3, [None, 1.0]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0])]
+    rows += [(6, [1.0, 0.0]), (7, [1.0, 0.0]), (8, [2.0, 0.1])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "'x' AS node", "'x' AS vector")
     found = {r["vec_id"]: tuple(r)[1:] for r in link_embeddings(table).collect()}
     assert found == {i: (0, i, True) for i in range(1, 6)} | {6: (2, 6, True), 7: (2, 6, False), 8: (2, 6, False)}

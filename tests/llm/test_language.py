@@ -19,7 +19,8 @@ def test_unknown_language_is_rejected(spark):
     rows = [(i, f"the house and the garden number {i} are there with the others", "en") for i in range(40)]
     rows += [(100 + i, f"das haus und der garten {i} sind nicht hier bei den anderen", "de") for i in range(40)]
     model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    languages, scores, accepted = model.predict(["the garden and the house are with the others there", "дом и сад стоят рядом с рекой и старым лесом за полем", "12 !", None])
+    texts = ["the garden and the house are with the others there", "дом и сад стоят рядом с рекой и старым лесом за полем"]
+    languages, scores, accepted = model.predict([*texts, "12 !", None])
     assert languages[0] == "en" and accepted[0] and 0 < scores[0] <= 1
     assert not accepted[1]
     assert languages[2:] == ["und", "und"] and scores[2:] == [0.0, 0.0]
