@@ -1,18 +1,16 @@
-"""Near-duplicate embeddings by range search in robust-pruned graphs.
+"""Near-duplicate embeddings by exact comparison within overlapping shards.
 
 1. Equal vectors become one node that remembers its number of copies.
 2. Nodes are dealt to overlapping shards, those of their nearest centroids. A
    shard with too many nodes is cut into blocks, and each pair of blocks is a
    task of its own, so no task holds an unbounded group.
-3. Every block is indexed by a flat graph: each node keeps links to near nodes
-   that are not reached as well through another link (robust pruning).
-4. A greedy walk from the block's medoid brings every query near its
-   neighbours. From there the search spreads to all linked nodes for as long as
-   it finds any within range.
-5. The components that the pairs of all shards form are verified: inside each
+3. The two blocks of a task are compared in full, so no link between vectors
+   of one shard is missed, however large or dense a group of near copies is.
+4. The components that the pairs of all shards form are verified: inside each
    one, which holds all links of its members, links are counted exactly.
-6. The links of a random set of vectors are compared with brute force over all
-   vectors. If too few were found, the search runs again with more overlap.
+5. The links of a random set of vectors are compared with brute force over all
+   vectors. If a vector lacks too many of its own on average, the search runs
+   again with more overlap, in the end with every vector in every shard.
 """
 
 from __future__ import annotations
@@ -29,15 +27,9 @@ from taxilens.llm.components import components
 from taxilens.llm.tables import settle
 
 THRESHOLD = 0.9
-#: Nodes whose links are passed on although they lie this much below the threshold.
-MARGIN = 0.1
 #: Shards that each vector belongs to at first, and nodes per block.
 OVERLAP = 4
 BLOCK = 2000
-#: Links per node of the graph, candidates they are chosen from, and the pruning factor.
-DEGREE, POOL, ALPHA = 24, 64, 1.2
-#: Nodes that a greedy walk keeps in view, and steps it takes at most.
-BEAM, STEPS = 12, 40
 #: Vectors that the centroids are fitted on, and that audit the result.
 SAMPLE, AUDITED = 20_000, 1_000
 WANTED_RECALL = 0.97
@@ -48,81 +40,6 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def pruned_graph(rows: np.ndarray) -> np.ndarray:
-    """``DEGREE`` links per row; -1 where fewer are needed."""
-    near = (rows @ rows.T).astype(np.float32)
-    np.fill_diagonal(near, -2)
-    size = min(POOL, len(rows) - 1)
-    pool = np.argpartition(-near, size - 1, axis=1)[:, :size] if size else np.empty((len(rows), 0), dtype=np.int64)
-    every = np.arange(len(rows))[:, None]
-    pool = np.take_along_axis(pool, np.argsort(-near[every, pool], axis=1, kind="stable"), axis=1)
-    distance = np.sqrt(np.maximum(0, 2 - 2 * near[every, pool]))
-    links, left = np.full((len(rows), DEGREE), -1), np.ones(pool.shape, dtype=bool)
-    for place in range(DEGREE if size else 0):
-        first = np.argmax(left, axis=1)
-        some = left[every[:, 0], first]
-        chosen = pool[every[:, 0], first]
-        links[some, place] = chosen[some]
-        between = np.sqrt(np.maximum(0, 2 - 2 * near[chosen[:, None], pool]))
-        left &= (ALPHA * between > distance) & (pool != chosen[:, None])
-        if not left.any():
-            break
-    return links
-
-
-def greedy_walk(queries: np.ndarray, rows: np.ndarray, links: np.ndarray) -> np.ndarray:
-    """The ``BEAM`` nearest rows that a walk from the medoid finds for each query; -1 where fewer."""
-    medoid = int(np.argmax(rows @ rows.mean(axis=0)))
-    every = np.arange(len(queries))
-    seen = np.zeros((len(queries), len(rows)), dtype=bool)
-    beam = np.full((len(queries), BEAM), -1)
-    score = np.full(beam.shape, -2.0)
-    done = np.ones(beam.shape, dtype=bool)
-    beam[:, 0], score[:, 0], done[:, 0], seen[:, medoid] = medoid, queries @ rows[medoid], False, True
-    for _ in range(STEPS):
-        nearest = np.argmax(np.where(done, -3.0, score), axis=1)
-        moving = np.flatnonzero(~done[every, nearest])
-        if not len(moving):
-            break
-        at = nearest[moving]
-        done[moving, at] = True
-        around = links[beam[moving, at]]
-        fresh = (around >= 0) & ~seen[moving[:, None], around]
-        seen[moving[:, None], np.where(fresh, around, beam[moving, at][:, None])] = True
-        found = np.where(fresh, np.einsum("qd,qkd->qk", queries[moving], rows[around]), -2.0)
-        joint = np.concatenate([score[moving], found], axis=1)
-        best = np.argsort(-joint, axis=1, kind="stable")[:, :BEAM]
-        score[moving] = np.take_along_axis(joint, best, axis=1)
-        beam[moving] = np.take_along_axis(np.concatenate([beam[moving], around], axis=1), best, axis=1)
-        done[moving] = np.take_along_axis(np.concatenate([done[moving], ~fresh], axis=1), best, axis=1)
-    return np.where(score > -2, beam, -1)
-
-
-def range_search(queries: np.ndarray, rows: np.ndarray, links: np.ndarray, threshold: float) -> np.ndarray:
-    """Which rows lie within range of which queries, as a table of truth values."""
-    found = np.zeros((len(queries), len(rows)), dtype=bool)
-    seen = found.copy()
-    beam = greedy_walk(queries, rows, links)
-    query, row = np.nonzero(beam >= 0)
-    row = beam[query, row]
-    waiting = [(query, row)]
-    while waiting:
-        query, row = waiting.pop()
-        fresh = np.unique(query * len(rows) + row)
-        query, row = np.divmod(fresh[~seen.ravel()[fresh]], len(rows))
-        seen[query, row] = True
-        for at in range(0, len(query), 100_000):
-            q, r = query[at : at + 100_000], row[at : at + 100_000]
-            cosine = np.einsum("pd,pd->p", queries[q], rows[r])
-            inside = cosine >= threshold
-            found[q[inside], r[inside]] = True
-            spreading = cosine >= threshold - MARGIN
-            q, r = np.repeat(q[spreading], DEGREE), links[r[spreading]].ravel()
-            if len(q):
-                waiting.append((q[r >= 0], r[r >= 0]))
-    return found
-
-
 def roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Smallest member of each one's component under the links ``first``-``second``."""
     root = np.arange(size)
@@ -183,7 +100,7 @@ def search_shards(dealt: DataFrame, threshold: float) -> DataFrame:
         rows, root = unit_rows(np.stack(group["vector"])), np.arange(len(group))
         low, high = block_rows(group)
         if len(low) and len(high):
-            query, row = np.nonzero(range_search(rows[low], rows[high], pruned_graph(rows[high]), threshold))
+            query, row = np.nonzero(rows[low] @ rows[high].T >= threshold)
             root = roots(len(group), low[query], high[row])
         node = group["node"].to_numpy()
         return pd.DataFrame({"node": node, "root": node[root]})[root != np.arange(len(root))]
@@ -211,7 +128,10 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def audit_recall(nodes: DataFrame, found: DataFrame, threshold: float, audited: int = AUDITED) -> float:
-    """Part of the true links of some random nodes that ``found`` (``node``, ``links``) has."""
+    """Part of its true links that ``found`` (``node``, ``links``) has for a node, on average over random ones.
+
+    Every node with links counts the same, so a large group cannot hide what small ones lack.
+    """
     chosen = nodes.orderBy(F.xxhash64("node"), "node").limit(audited).select("node", "copies", "vector").collect()
     if not chosen:
         return 1.0
@@ -225,10 +145,9 @@ def audit_recall(nodes: DataFrame, found: DataFrame, threshold: float, audited:
         yield pd.DataFrame({"node": ids, "true_links": total})
 
     true = nodes.mapInPandas(count, "node long, true_links long").groupBy("node").agg(F.sum("true_links").alias("true"))
-    both = true.join(found, "node", "left").agg(
-        F.sum(F.least("true", F.coalesce("links", F.lit(0)))), F.sum("true")
-    ).first()
-    return both[0] / both[1] if both[1] else 1.0
+    part = F.least("true", F.coalesce("links", F.lit(0))) / F.col("true")
+    recall = true.where(F.col("true") > 0).join(found, "node", "left").agg(F.avg(part)).first()[0]
+    return 1.0 if recall is None else recall
 
 
 def link_embeddings(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

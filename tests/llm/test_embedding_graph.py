@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from taxilens.llm import embedding_graph
-from taxilens.llm.embedding_graph import link_embeddings, pruned_graph, range_search, roots, unit_rows
+from taxilens.llm.embedding_graph import audit_recall, link_embeddings, roots, unit_rows
 
 
 def clustered(seed, groups, size, spread=0.25):
@@ -11,10 +11,31 @@ def clustered(seed, groups, size, spread=0.25):
     return np.repeat(centres, size, axis=0) + spread * rng.normal(size=(groups * size, 16))
 
 
-def test_range_search_recall():
-    rows = unit_rows(np.concatenate([clustered(1, 60, 8), np.random.default_rng(2).normal(size=(600, 16))]))
-    found, true = range_search(rows, rows, pruned_graph(rows), 0.9), rows @ rows.T >= 0.9
-    assert not (found & ~true).any() and found.sum() / true.sum() > 0.98
+def as_table(spark, rows):
+    return spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+
+
+def test_one_shard_finds_every_link(spark):
+    rows = np.concatenate([clustered(1, 60, 8), np.random.default_rng(2).normal(size=(600, 16))])
+    near = unit_rows(rows) @ unit_rows(rows).T >= 0.9
+    found = link_embeddings(as_table(spark, rows)).toPandas().sort_values("vec_id")
+    assert (found["n_links"] == near.sum(axis=1) - 1).all()
+
+
+def test_a_large_group_hides_no_other(spark):
+    rows = np.concatenate([clustered(4, 1, 300, spread=0.02), clustered(5, 50, 4, spread=0.02)])
+    near = unit_rows(rows) @ unit_rows(rows).T >= 0.9
+    found = link_embeddings(as_table(spark, rows)).toPandas().sort_values("vec_id")
+    assert (found["n_links"] == near.sum(axis=1) - 1).all() and (found["n_links"] > 0).all()
+
+
+def test_the_audit_counts_vectors_not_links(spark):
+    nodes = spark.createDataFrame(
+        [(i, 1, [1.0, i / 1e6]) for i in range(30)] + [(i, 1, [-1.0, i / 1e6]) for i in range(30, 40)],
+        "node long, copies long, vector array<double>",
+    )
+    only_large = spark.createDataFrame([(i, 29) for i in range(30)], "node long, links long")
+    assert audit_recall(nodes, only_large, 0.9) == pytest.approx(0.75)
 
 
 @pytest.mark.parametrize("block", [2000, 60])
@@ -22,8 +43,7 @@ def test_links_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(embedding_graph, "BLOCK", block)
     rows = clustered(3, 40, 6)
     rows = np.concatenate([rows, np.tile(rows[:1], (50, 1)), 3 * rows[1:2]])
-    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
-    found = link_embeddings(table).toPandas().sort_values("vec_id")
+    found = link_embeddings(as_table(spark, rows)).toPandas().sort_values("vec_id")
     near = unit_rows(rows) @ unit_rows(rows).T >= 0.9
     np.fill_diagonal(near, False)
     recall = np.minimum(found["n_links"], near.sum(axis=1)).sum() / near.sum()
