@@ -2,7 +2,7 @@
 
 A keyed Feistel network permutes all values of a format: card and account
 numbers, telephone and social security numbers, network addresses, calendar
-dates and the names in mail addresses. Each value maps to one other value of
+dates in digits or words, and the names in mail addresses. Each value maps to one other value of
 its format, so equal values stay linked across documents, different ones never
 merge, and the text keeps its form. A check digit stays as right or wrong as
 it was. Values that only look like a format, such as 30 February, stay.
@@ -19,6 +19,26 @@ from pyspark.sql import functions as F
 
 from taxilens.llm.tables import documents
 
+#: Month names as texts write them, twelve for each language or short form.
+MONTHS = (
+    "January February March April May June July August September October November December "
+    "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec "
+    "Januar Februar März April Mai Juni Juli August September Oktober November Dezember "
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre "
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
+).split()
+#: Countries by the length of their account numbers (IBAN).
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?:{names})\d\d(?:\x20?[A-Z0-9]){{{size - 4}}}" for size, names in ACCOUNT_LENGTHS.items())
+_MONTH = f"(?:{'|'.join(sorted(set(MONTHS), key=lambda name: (-len(name), name)))})"
+_YEAR = r"(?:19|20)\d\d(?!\d)"
+#: Country codes of telephone numbers.
+_CODE = r"(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What each kind looks like. Where several fit, the first one counts.
 PATTERNS = {
@@ -26,11 +46,26 @@ PATTERNS = {
     "address": rf"(?<![\d.])(?:{_BYTE}\.){{3}}{_BYTE}(?!\d|\.\d)",
     "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
     "dotted_date": r"(?<![\d.])[0-3]\d\.[01]\d\.(?:19|20)\d\d(?!\d|\.\d)",
+    "short_dotted_date": r"(?<![\d.])[0-3]?\d\.[01]?\d\.(?:19|20)\d\d(?!\d|\.\d)",
+    "month_first_date": r"(?<![\d/])(?:0?[1-9]|1[0-2])/[0-3]?\d/(?:19|20)\d\d(?![\d/])",
+    "day_first_date": r"(?<![\d/])[0-3]?\d/(?:0?[1-9]|1[0-2])/(?:19|20)\d\d(?![\d/])",
+    "worded_date": (
+        rf"(?<!\d)[0-3]?\d(?:st|nd|rd|th|er|\.)?\x20(?:of\x20|de\x20)?{_MONTH}[.,]?\x20(?:del?\x20)?{_YEAR}"
+        rf"|(?<![A-Za-z])(?=[A-Z]){_MONTH}\.?\x20[0-3]?\d(?:st|nd|rd|th)?,?\x20{_YEAR}"
+    ),
+    "account": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d\d)(?:{_ACCOUNT})(?![A-Za-z0-9])",
     "phone": r"(?:\+\d{1,3}[\x20.-]?)?(?<!\d)(?:\(\d{3}\)\x20?|\d{3}[\x20.-])\d{3}[\x20.-]\d{4}(?!\d)",
+    "foreign_phone": (
+        r"(?<![\w+])(?:\+[1-9]|00[1-9]\d{0,2}[\x20./-](?=\(?\d))(?:[\x20./()-]{0,2}\d){7,14}(?!\d)"
+    ),
+    "area_phone": r"(?<![\d.,/+-])0[1-9](?:(?:[\x20.-]\d\d){4}|\d{0,3}[\x20/-]\d{5,8})(?![\d/-])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<!\d)(?:\d{4}[\x20-]\d{4}[\x20-]\d{4}[\x20-]\d{4}|\d{13,18})(?!\d)",
+    "card": r"(?<!\d)(?:\d{4}[\x20-]\d{4}[\x20-]\d{4}[\x20-]\d{4}(?:[\x20-]\d{3})?|\d{4}[\x20-]\d{6}[\x20-]\d{4,5}|\d{13,19})(?!\d)",
+}
+DATE_FORMATS = {
+    "date": "yyyy-MM-dd", "dotted_date": "dd.MM.yyyy", "short_dotted_date": "d.M.yyyy",
+    "month_first_date": "M/d/yyyy", "day_first_date": "d/M/yyyy",
 }
-DATE_FORMATS = {"date": "yyyy-MM-dd", "dotted_date": "dd.MM.yyyy"}
 #: Dates are permuted among the 250 * 292 days from here on, up to 2099.
 FIRST_DAY, DAY_PARTS = "1900-01-01", (250, 292)
 ROUNDS = 8
@@ -38,6 +73,11 @@ ROUNDS = 8
 KEY_SETTING = "taxilens.pseudonym.key"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def permuted(left: Column, right: Column, sizes: tuple[Column, Column], tweak: Column, key: str) -> tuple[Column, Column]:
     """A keyed permutation of the pairs ``(left, right)`` below ``sizes``, another one for each ``tweak``."""
     state = F.struct(left.cast("long").alias("left"), right.cast("long").alias("right"))
@@ -80,8 +120,53 @@ def check_sum(digits: Column) -> Column:
 def refilled(found: Column, digits: Column) -> Column:
     """``found`` with its digits replaced one by one from ``digits``; all else stays."""
     rank = lambda i: F.length(F.regexp_replace(F.substring(found, F.lit(1), i + 1), r"\D", ""))
-    fill = lambda c, i: F.when(c.rlike(r"\d"), F.substring(digits, rank(i), F.lit(1))).otherwise(c)
-    return F.array_join(F.transform(F.split(found, ""), fill), "")
+    fill = lambda new: lambda c, i: F.when(c.rlike(r"\d"), F.substring(new, rank(i), F.lit(1))).otherwise(c)
+    return once(digits, lambda new: F.array_join(F.transform(F.split(found, ""), fill(new)), ""))
+
+
+def moved_day(date: Column, key: str) -> Column:
+    """Another day for each one; NULL for days outside the permuted range."""
+    first, second = DAY_PARTS
+    day = F.datediff(date, F.lit(FIRST_DAY).cast("date"))
+    left, right = permuted(F.floor(day / second), day % second, (F.lit(first), F.lit(second)), F.lit("date"), key)
+    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (left * second + right).cast("int"))
+    return F.when((day >= 0) & (day < first * second), moved)
+
+
+def moved_worded_date(found: Column, key: str) -> Column:
+    """A date with a month's name, moved to another day; the name stays in its language."""
+    place = F.array_position(F.array(*map(F.lit, MONTHS)), F.regexp_extract(found, _MONTH, 0)).cast("int") - 1
+    day = F.regexp_extract(found, r"^\D*(\d+)", 1)
+    date = F.try_to_timestamp(F.concat_ws("-", F.right(found, F.lit(4)), place % 12 + 1, day), F.lit("yyyy-M-d"))
+
+    def write(moved: Column) -> Column:
+        name = F.get(F.array(*map(F.lit, MONTHS)), place - place % 12 + F.month(moved) - 1)
+        changed = F.regexp_replace(found, F.lit(r"\d{4}$"), F.year(moved).cast("string"))
+        changed = F.regexp_replace(changed, F.lit(r"^(\D*)\d+"), F.concat(F.lit("$1"), F.day(moved).cast("string")))
+        return F.coalesce(F.regexp_replace(changed, F.lit(_MONTH), name), found)
+
+    return once(moved_day(date.cast("date"), key), write)
+
+
+def account_check(country: Column, rest: Column) -> Column:
+    """The right check number (2 to 98) of an account number."""
+    value = lambda c: F.conv(c, 36, 10).cast("int")
+    add = lambda total, c: (total * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97
+    return 98 - F.aggregate(F.split(F.concat(rest, country, F.lit("00")), ""), F.lit(0), add)
+
+
+def moved_account(found: Column, key: str) -> Column:
+    """An account number of the same country with other digits; its check number stays as right or wrong as it was."""
+    plain = F.replace(found, F.lit(" "))
+    country, check, rest = F.left(plain, F.lit(2)), F.substring(plain, 3, 2).cast("int"), F.substring(plain, 5, 40)
+    digits = F.regexp_replace(rest, r"\D", "")
+
+    def write(moved: Column) -> Column:
+        shift = check - account_check(country, rest) + account_check(country, refilled(rest, moved))
+        new = F.when(check.between(2, 98), F.pmod(shift - 2, F.lit(97)) + 2).otherwise(check)
+        return refilled(found, F.concat(F.lpad(new.cast("string"), 2, "0"), moved))
+
+    return F.when(F.length(digits) > 1, once(permuted_digits(digits, "account", key), write)).otherwise(found)
 
 
 def pseudonym(kind: str, found: Column, key: str) -> Column:
@@ -97,20 +182,24 @@ def pseudonym(kind: str, found: Column, key: str) -> Column:
         halves = permuted(pair(0), pair(2), sizes, F.lit(kind), key)
         return F.concat_ws(".", *(part for half in halves for part in (F.floor(half / 256), half % 256)))
     if kind in DATE_FORMATS:
-        day = F.datediff(F.try_to_timestamp(found, F.lit(DATE_FORMATS[kind])).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        first, second = DAY_PARTS
-        left, right = permuted(F.floor(day / second), day % second, (F.lit(first), F.lit(second)), F.lit("date"), key)
-        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (left * second + right).cast("int"))
-        return F.when((day >= 0) & (day < first * second), F.date_format(moved, DATE_FORMATS[kind])).otherwise(found)
-    if kind == "phone":
-        code = F.regexp_extract(found, r"^\+\d{1,3}[\x20.-]?(?=\(?\d{3})", 0)
+        moved = moved_day(F.try_to_timestamp(found, F.lit(DATE_FORMATS[kind])).cast("date"), key)
+        return F.coalesce(F.date_format(moved, DATE_FORMATS[kind]), found)
+    if kind == "worded_date":
+        return moved_worded_date(found, key)
+    if kind == "account":
+        return moved_account(found, key)
+    if kind in ("phone", "foreign_phone", "area_phone"):
+        code = F.regexp_extract(found, r"^\+\d{1,3}[\x20.-]?(?=\(?\d{3})" if kind == "phone" else f"^{_CODE}", 0)
         local = F.substring(found, F.length(code) + 1, F.length(found))
-        return F.concat(code, refilled(local, permuted_digits(F.regexp_replace(local, r"\D", ""), kind, key)))
+        return F.concat(code, refilled(local, permuted_digits(F.regexp_replace(local, r"\D", ""), "phone", key)))
     if kind == "card":
         payload, check = F.substring(digits, F.lit(1), F.length(digits) - 1), F.substring(digits, -1, 1).cast("int")
-        moved = permuted_digits(payload, kind, key)
-        check = F.pmod(check + check_sum(payload) - check_sum(moved), F.lit(10))
-        return refilled(found, F.concat(moved, check.cast("string")))
+
+        def write(moved: Column) -> Column:
+            new = F.pmod(check + check_sum(payload) - check_sum(moved), F.lit(10))
+            return refilled(found, F.concat(moved, new.cast("string")))
+
+        return once(permuted_digits(payload, kind, key), write)
     return refilled(found, permuted_digits(digits, kind, key))
 
 

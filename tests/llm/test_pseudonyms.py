@@ -36,6 +36,25 @@ def test_values_keep_their_format_and_links(spark):
     assert replace(spark, [value.format("é")], key="other")[0][0] != first
 
 
+def test_values_of_many_countries_are_replaced(spark):
+    values = [
+        "+49 30 1234567", "+33 1 23 45 67 89", "+442079460958", "0049 30 1234567", "01 23 45 67 89", "030/1234567",
+        "12/31/1990", "31/12/1990", "3.5.1990", "31 December 1990", "May 3, 1990", "3. März 1990", "1 de enero de 1990",
+        "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32",
+        "3782 822463 10005", "6304000000000000000", "6304 0000 0000 0000 000",
+    ]
+    found = [text for text, _ in replace(spark, [f"at {value}, and" for value in values])]
+    assert [n for _, n in replace(spark, values)] == [1] * len(values)
+    for value, text in zip(values, found, strict=True):
+        digits = re.findall(r"\d+", text)
+        assert text != f"at {value}, and" and re.fullmatch(r"at .*\d, and", text) and len(digits) == len(re.findall(r"\d+", value))
+    assert found[13][3:-5] == found[14][3:-5].replace(" ", "") and found[15][7:13] == " WEST "
+    for text in found[13:16]:
+        account = text[3:-5].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert luhn_ok(found[16])
+
+
 def test_other_text_stays(spark, odd_docs, no_docs):
     texts = ["version 3. 2.0. item 12345, 1.2.3.4.5, 2024-02-30", "", None]
     assert [text for text, _ in replace(spark, texts)] == texts
