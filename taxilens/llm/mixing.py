@@ -56,7 +56,8 @@ def targets(sizes: Sequence[int], weights: Sequence[float], budget: float, repea
 
 
 def schedule(
-    docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, repeats: int = REPEATS
+    docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, repeats: int = REPEATS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document: ``doc_id, source, size, source_size, target, taken, turns``.
 
@@ -64,13 +65,13 @@ def schedule(
     ``turns`` lists the reads of the document that reach the mix as
     ``(turn, words, finish)``, ``taken`` adds up their words. Empty and NULL
     texts have size 0 and are never taken. Repeated rows queue one behind the
-    other. Only one row per source reaches the driver.
+    other. ``carried`` names columns of ``docs`` to keep. Only one row per source reaches the driver.
     """
     spark = docs.sparkSession
     queue = F.xxhash64(F.lit("mix"), F.col("doc_id"))
     rows = settle(
         docs.select(
-            "doc_id", "source", word_count(F.col("text")).alias("size"), queue.alias("queue"),
+            *carried, "doc_id", "source", word_count(F.col("text")).alias("size"), queue.alias("queue"),
             F.shiftright(queue, 64 - RANGE_BITS).cast("int").alias("hash_range"),
             F.concat(F.lit("="), "source").alias("named"),
         ).fillna("", ["named"])
@@ -107,7 +108,7 @@ def schedule(
     turns = F.filter(F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), turn), lambda t: t["words"] > 0)
     rows = rows.withColumn("turns", F.when(F.col("target") > 0, turns).otherwise(F.slice(turns, 1, 0)))
     taken = F.aggregate("turns", F.lit(0).cast("long"), lambda total, t: total + t["words"])
-    return rows.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "turns", "queue")
+    return rows.select(*carried, "doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "turns", "queue")
 
 
 @F.pandas_udf(StringType())
@@ -131,13 +132,15 @@ def mix_documents(
 
     A document that is read twice is there twice; the document under the cut
     is shortened, with ``n_chars`` set to its new length where there is such
-    a column. ``doc_id`` should be unique; of rows that share one, each is
-    kept as often as the first of them was taken.
+    a column. Rows are told apart by ``doc_id``, which may be NULL, source and
+    text together; equal rows are each kept as often as the one taken most.
     """
-    plan = schedule(docs, weights, share, repeats).groupBy("doc_id").agg(F.min_by("turns", "queue").alias("turns"))
-    plan = plan.select("doc_id", F.explode("turns").alias("mix_turn"))
+    key = F.xxhash64("doc_id", "source", "text")
+    plan = schedule(docs.withColumn("mix_key", key), weights, share, repeats, carried=["mix_key"])
+    plan = plan.groupBy("mix_key").agg(F.max_by("turns", "taken").alias("turns"))
+    plan = plan.select("mix_key", F.explode("turns").alias("mix_turn"))
     own = F.struct(*docs.columns).alias("mix_row")
-    mixed = docs.select("doc_id", own).join(plan, "doc_id")
+    mixed = docs.select(key.alias("mix_key"), own).join(plan, "mix_key")
     mixed = mixed.withColumn("mix_whole", F.col("mix_turn.words") >= word_count(F.col("mix_row.text")))
     short = first_words(F.col("mix_row.text"), F.col("mix_turn.words"))
     both = mixed.where("mix_whole").select("mix_row", "mix_turn", F.col("mix_row.text").alias("mix_text")).unionAll(

@@ -276,6 +276,15 @@ def run_link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without their near duplicates: of each component the one with the smallest ``doc_id`` stays."""
-    kept = link_near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Documents without their near duplicates: of each component the one with the smallest ``doc_id`` stays.
+
+    Rows are told apart by ``doc_id`` and text together, so ids may be NULL
+    (they count as largest) or shared. Rows equal in both stay or go together.
+    """
+    key = F.xxhash64("doc_id", "text")
+    linked = link_near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    linked = linked.select(F.col("doc_id").alias("near_key"), "component_id").distinct()
+    rows = linked.join(docs.select(key.alias("near_key"), "doc_id").distinct(), "near_key")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "near_key"))
+    kept = rows.groupBy("component_id").agg(smallest.alias("first")).select("first.near_key")
+    return docs.withColumn("near_key", key).join(kept, "near_key", "left_semi").select(*docs.columns)

@@ -1,6 +1,9 @@
 import numpy as np
 import pytest
 
+from taxilens.llm.mixing import mix_documents
+from taxilens.llm.ngram_join import keep_one_of_each
+
 
 def test_stages_pass_documents_on(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
@@ -19,3 +22,15 @@ def test_stages_pass_documents_on(spark):
     assert not any("abcdefgh" in r["text"] for r in kept["secrets"])
     assert ids["packing"] == ids["source mix"] <= ids["secrets"]
     assert sum(len(np.frombuffer(r["ids"], "<u4")) for r in kept["packing"]) == sum(r["length"] for r in kept["packing"])
+
+
+def test_rows_with_null_or_shared_ids_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(20)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[2]), (2, texts[3]), (2, texts[1]), (3, texts[3])]
+    docs = spark.createDataFrame([(*row, "s") for row in rows], "doc_id long, text string, source string")
+    kept = keep_one_of_each(spark, docs, "")
+    wanted = [(None, texts[0]), (1, texts[2]), (1, texts[2]), (2, texts[1]), (2, texts[3])]
+    order = lambda found: sorted(((r[0], r[1]) for r in found), key=lambda r: (r[0] or 0, r[1]))
+    assert order(kept.collect()) == order(wanted)
+    mixed = mix_documents(spark.createDataFrame([(*row, "s") for row in wanted], docs.schema), [1.0], 1.0, 1)
+    assert order(mixed.collect()) == order(wanted)
