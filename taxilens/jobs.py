@@ -12,19 +12,34 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilens.plans import feed_reports, run_reports, trip_aggregates, trip_reports, trip_tables
+from taxilens.plans import (
+    control_policy,
+    deliveries,
+    demand,
+    feed_reports,
+    run_reports,
+    trip_aggregates,
+    trip_patterns,
+    trip_reports,
+    trip_tables,
+)
+from taxilens.plans.publishing import publish_trip_reports
 from taxilens.sources import load_trip_parquet, load_zone_csv
 from taxilens.sources.trips import read_trip_parquet
 from taxilens.sources.zones import load_zone_table
 
 
+#: Where a trip report is looked up by name.
+TRIP_PLANS = (trip_reports, trip_aggregates, trip_tables, trip_patterns, demand, deliveries)
+
+
 def _jobs_of(module) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {name[len("run_") :]: getattr(module, name) for name in dir(module) if name.startswith("run_")}
 
 
 def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     jobs: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (trip_reports, trip_aggregates, trip_tables, run_reports, feed_reports):
+    for module in (*TRIP_PLANS, run_reports, control_policy, feed_reports):
         jobs.update(_jobs_of(module))
     return jobs
 
@@ -37,10 +52,11 @@ def run_report(
     ``zones`` is a CSV or Parquet file. ``settings`` holds parameters of the
     report function by name, such as ``month``, ``zone``, ``since``, ``year``
     or the target ``path`` of a writer; numbers are written as in JSON.
+    ``publish_trip_reports`` writes all trip reports to its ``target`` folder.
     """
-    function = next(
-        (getattr(module, name) for module in (trip_reports, trip_aggregates, trip_tables) if hasattr(module, name)), None
-    )
+    if name == "publish_trip_reports":
+        return publish_trip_reports(spark, trips, str(zones), **{k: _parsed(text) for k, text in (settings or {}).items()})
+    function = next((getattr(module, name) for module in TRIP_PLANS if hasattr(module, name)), None)
     known = inspect.signature(function).parameters if function else {}
     if not {"trips", "raw_trips"} & set(known):
         raise ValueError(f"no trip report named {name!r}")
@@ -53,8 +69,13 @@ def run_report(
     for parameter, text in (settings or {}).items():
         if parameter not in known or parameter in tables:
             raise ValueError(f"{name} has no parameter {parameter!r}; it has {sorted(set(known) - set(tables))}")
-        try:
-            values[parameter] = json.loads(text)
-        except ValueError:
-            values[parameter] = text
+        values[parameter] = _parsed(text)
     return function(**values)
+
+
+def _parsed(text: str):
+    """A number, or the text as it is."""
+    try:
+        return json.loads(text)
+    except ValueError:
+        return text

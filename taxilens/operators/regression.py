@@ -1,14 +1,16 @@
-"""Least squares for the two-tank level model, as aggregations.
+"""Least squares as aggregations.
 
-The model has two unknown coefficients. The normal equations need only a
-handful of sums over the samples, so the fit is one aggregation with
-map-side partial sums; the 2 x 2 solve and the error on held-out runs are
-column expressions on the one-row result. Nothing is collected.
+The normal equations need only a handful of sums over the samples, so a fit is
+one aggregation with map-side partial sums. ``linear_fit`` solves them for any
+terms; only the sums reach the driver. For the two-tank level model, with two
+unknown coefficients, the solve and the error on held-out runs are column
+expressions on the one-row result, and nothing is collected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.operators.runs import distinct_points
@@ -101,3 +103,24 @@ def fit_two_tank(samples: DataFrame, train: str = "train", held_out: str = "dev"
         F.col("n_d").cast("long").alias("dev_samples"),
         rmse.alias("dev_rmse"),
     )
+
+
+def linear_fit(
+    samples: DataFrame, terms: list[Column], targets: list[Column], ridge: float = 1e-6
+) -> list[list[float]] | None:
+    """For each target the weights of ``terms`` with the least squared error; None without samples.
+
+    ``ridge`` keeps the weights small where terms depend on each other, as two
+    equal inputs do.
+    """
+    size = len(terms)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    sums = [F.sum(terms[i] * terms[j]) for i, j in pairs] + [F.sum(term * y) for y in targets for term in terms]
+    count, *found = samples.agg(F.count(F.lit(1)), *(s.alias(f"s{i}") for i, s in enumerate(sums))).first()
+    if not count:
+        return None
+    matrix = np.zeros((size, size))
+    for (i, j), value in zip(pairs, found, strict=False):
+        matrix[i, j] = matrix[j, i] = value / count
+    rights = np.array(found[len(pairs) :]).reshape(len(targets), size) / count
+    return np.linalg.solve(matrix + ridge * np.eye(size), rights.T).T.tolist()

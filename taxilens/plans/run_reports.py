@@ -312,3 +312,85 @@ SCORE_DRIFT_BY_SETPOINT_SQL = (
 
 def run_score_drift_by_setpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_drift_by_setpoint(TableFolder(spark, data_dir).trajectories())
+
+
+# ---------------------------------------------------------------------------
+# Commands in force, and lasting violations
+
+
+def levels_with_inputs(trajectories: DataFrame, control_inputs: DataFrame) -> DataFrame:
+    """Every recorded level with the last pump and valve command of its run, up to and including its step.
+
+    The two commands are found independently; a NULL is no new command. Levels
+    and commands of a run are put in one order by step, commands first, and
+    the last command is carried along; a run has few steps, so this needs no
+    range join. Copies count once. Runs without commands keep their levels.
+    """
+    points = distinct_points(trajectories, require=())
+    commands = control_inputs.groupBy("run_id", "step").agg(F.first("pump").alias("pump"), F.first("valve").alias("valve"))
+    given = lambda name: F.when(F.col(name).isNotNull(), F.struct(name, "step")).alias(f"{name}_command")
+    both = points.withColumn("is_level", F.lit(True)).unionByName(
+        commands.select("run_id", "step", given("pump"), given("valve"), F.lit(False).alias("is_level")), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy("run_id").orderBy("step", "is_level").rowsBetween(Window.unboundedPreceding, 0)
+    for name in ("pump", "valve"):
+        both = both.withColumn(f"{name}_command", F.last(f"{name}_command", ignorenulls=True).over(so_far))
+    return both.where("is_level").select(
+        "run_id", "channel", "step", "split", "state", "setpoint",
+        "pump_command.pump", F.col("pump_command.step").alias("pump_step"),
+        "valve_command.valve", F.col("valve_command.step").alias("valve_step"),
+    )
+
+
+LEVELS_WITH_INPUTS_SQL = """
+WITH t AS (SELECT DISTINCT run_id, channel, step, split, state, setpoint FROM trajectories),
+p AS (SELECT DISTINCT run_id, step, pump FROM control_inputs WHERE pump IS NOT NULL),
+v AS (SELECT DISTINCT run_id, step, valve FROM control_inputs WHERE valve IS NOT NULL)
+SELECT t.*, p.pump, p.step AS pump_step, v.valve, v.step AS valve_step
+FROM t ASOF LEFT JOIN p ON t.run_id = p.run_id AND t.step >= p.step
+ASOF LEFT JOIN v ON t.run_id = v.run_id AND t.step >= v.step
+"""
+
+
+def run_levels_with_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = TableFolder(spark, data_dir)
+    return levels_with_inputs(t.trajectories(), t.control_inputs())
+
+
+def longest_bound_violation(trajectories: DataFrame, lower: float = 0.0, upper: float = 1.0) -> DataFrame:
+    """Per run and tank, the longest stretch of consecutive steps with the level outside its bounds.
+
+    ``longest`` steps from ``first_step`` on (the earliest such stretch), with
+    the largest distance from the bounds in it. A level within the bounds, a
+    NULL or a missing step ends a stretch. Tanks without any level are left out.
+    """
+    excess = F.greatest(F.lit(lower) - F.col("state"), F.col("state") - F.lit(upper), F.lit(0.0))
+    points = distinct_points(trajectories, require=("state",)).withColumn("excess", excess)
+    # Steps that follow each other keep their distance to their place among the violations.
+    place = F.row_number().over(Window.partitionBy("run_id", "channel", F.col("excess") > 0).orderBy("step"))
+    stretches = points.withColumn("stretch", F.when(F.col("excess") > 0, F.col("step") - place)).groupBy(
+        "run_id", "channel", "stretch"
+    ).agg(F.count(F.lit(1)).alias("steps"), F.min("step").alias("first_step"), F.max("excess").alias("max_excess"))
+    outside = F.col("stretch").isNotNull()
+    longest = F.max_by(
+        F.struct("steps", "first_step", "max_excess"), F.when(outside, F.struct("steps", -F.col("first_step")))
+    )
+    return stretches.groupBy("run_id", "channel").agg(longest.alias("worst")).select(
+        "run_id", "channel", F.coalesce("worst.steps", F.lit(0)).alias("longest"), "worst.first_step",
+        F.coalesce("worst.max_excess", F.lit(0.0)).alias("max_excess"),
+    )
+
+
+LONGEST_BOUND_VIOLATION_SQL = """
+WITH t AS (SELECT DISTINCT run_id, channel, step, state FROM trajectories WHERE state IS NOT NULL),
+bad AS (SELECT *, greatest(-state, state - 1) AS excess,
+          step - row_number() OVER (PARTITION BY run_id, channel ORDER BY step) AS stretch FROM t WHERE state < 0 OR state > 1),
+s AS (SELECT run_id, channel, stretch, count(*) AS longest, min(step) AS first_step, max(excess) AS max_excess FROM bad GROUP BY ALL),
+w AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY run_id, channel ORDER BY longest DESC, first_step) = 1)
+SELECT run_id, channel, coalesce(longest, 0) AS longest, first_step, coalesce(max_excess, 0) AS max_excess
+FROM (SELECT DISTINCT run_id, channel FROM t) LEFT JOIN w USING (run_id, channel)
+"""
+
+
+def run_longest_bound_violation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return longest_bound_violation(TableFolder(spark, data_dir).trajectories())

@@ -174,13 +174,16 @@ def run_max_toll_trips_by_year_month(spark: SparkSession, data_dir: str) -> Data
 # Mean distance and cost per 15-day period
 
 
-def period_stats_day_of_year(trips: DataFrame, since="2022-01-01", days: int = 15) -> DataFrame:
+def period_stats_day_of_year(
+    trips: DataFrame, since="2022-01-01", days: int = 15, with_trips: bool = False
+) -> DataFrame:
     """Per ``floor(day_of_year / days)`` bucket of trips from ``since`` on.
 
     Only trips between two different known zone ids count. There is no upper
     date bound, so later years fold into the same buckets: 1-14 January is
     bucket 0 and 15 January starts bucket 1. Returns first and last pickup,
-    mean distance and mean total, ordered by first pickup.
+    mean distance and mean total, ordered by first pickup, and on request the
+    number of ``trips``.
     """
     rows = _between_different_zones(where_pickup_between(trips, start=since))
     return (
@@ -190,8 +193,9 @@ def period_stats_day_of_year(trips: DataFrame, since="2022-01-01", days: int = 1
             F.max("pickup_ts").alias("last_pickup"),
             F.avg("distance").alias("avg_distance"),
             F.avg("total").alias("avg_cost"),
+            F.count(F.lit(1)).alias("trips"),
         )
-        .select("first_pickup", "last_pickup", "avg_distance", "avg_cost")
+        .select("first_pickup", "last_pickup", "avg_distance", "avg_cost", *["trips"] * with_trips)
         .orderBy("first_pickup")
     )
 
@@ -216,18 +220,21 @@ def run_period_stats_day_of_year(spark: SparkSession, data_dir: str) -> DataFram
     return period_stats_day_of_year(trips, since="2022-01-01", days=15)
 
 
-def period_stats_elapsed_days(trips: DataFrame, year: int = 2022, days: int = 15) -> DataFrame:
+def period_stats_elapsed_days(
+    trips: DataFrame, year: int = 2022, days: int = 15, with_trips: bool = False
+) -> DataFrame:
     """Per ``days`` whole days since 1 January of ``year``, for trips of that year.
 
     1-15 January is bucket 0. Only trips between two different known zone
     ids count. The year is a range on the pickup time; on a month-partitioned
-    trip table it also prunes month folders.
+    trip table it also prunes month folders. ``with_trips`` adds the number of ``trips``.
     """
     start = dt.date(year, 1, 1)
     rows = _between_different_zones(where_pickup_between(trips, start, dt.date(year + 1, 1, 1)))
     return (
         rows.groupBy(fixed_bucket(days_since("pickup_ts", start), days).alias("bucket"))
-        .agg(F.avg("distance").alias("avg_distance"), F.avg("total").alias("avg_cost"))
+        .agg(F.avg("distance").alias("avg_distance"), F.avg("total").alias("avg_cost"), F.count(F.lit(1)).alias("trips"))
+        .select("bucket", "avg_distance", "avg_cost", *["trips"] * with_trips)
         .orderBy("bucket")
     )
 

@@ -1,6 +1,6 @@
 """The library queries that have a DuckDB statement, for the tests."""
 
-from taxilens.plans import feed_reports, run_reports, trip_aggregates, trip_reports, trip_tables
+from taxilens.plans import feed_reports, run_reports, trip_aggregates, trip_patterns, trip_reports, trip_tables
 
 # (name, job of (spark, folder), DuckDB statement, whether row order is part of the result)
 SQL_CHECKED = [
@@ -111,7 +111,12 @@ for _name in [
     "control_bound_violations",
     "trajectory_gaps",
     "score_drift_by_setpoint",
+    "levels_with_inputs",
+    "longest_bound_violation",
 ]:
     SQL_CHECKED.append(
         (_name, getattr(run_reports, f"run_{_name}"), getattr(run_reports, f"{_name.upper()}_SQL"), _name == "worst_runs")
     )
+
+for _name in ["find_unusual_fares", "stage_taxis_by_zone", "pool_shared_trips"]:
+    SQL_CHECKED.append((_name, getattr(trip_patterns, f"run_{_name}"), getattr(trip_patterns, f"{_name.upper()}_SQL"), False))

@@ -1,5 +1,6 @@
 """The named-job registry and the command line."""
 
+from taxilens.jobs import run_report
 from taxilens.__main__ import main
 from taxilens.jobs import all_jobs
 from tests.catalog import SQL_CHECKED
@@ -25,3 +26,15 @@ def test_sizing_scales_with_input():
     big = sizing(100 * 1024**4, 8000)
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+
+
+def test_all_reports_from_trip_files_and_a_zone_csv(spark, scratch, sf_small):
+    zones = spark.read.parquet(f"{sf_small}/taxi_zones.parquet")
+    zones.coalesce(1).write.option("header", "true").option("quoteAll", "true").csv(f"{scratch}/zones.csv")
+    settings = {"target": f"{scratch}/out", "month": "5", "year": "2023"}
+    found = run_report(spark, "publish_trip_reports", f"{sf_small}/taxi_trips.parquet", f"{scratch}/zones.csv", settings)
+    assert found.count() == 6 and found.where("rows > 0").count() >= 5
+    loaded = run_report(
+        spark, "load_delivery", f"{sf_small}/taxi_trips.parquet", f"{scratch}/zones.csv", {"path": f"{scratch}/trips", "delivery": "3"}
+    )
+    assert loaded.where("delivery = 3").count() == loaded.count() > 20
