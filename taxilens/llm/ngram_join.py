@@ -13,15 +13,20 @@ their sets reach a Jaccard similarity of 0.8. The join works in four steps:
 3. *Prefix trees.* The sets of a cluster are stored in a trie. A search
    counts the overlap of a common path once and leaves a path as soon as its
    remaining length cannot reach the threshold.
-4. *Pivots, then strays.* The member with the fewest shingles of its own is
-   searched first; near copies of one text nearly all link to it. Only members
-   that do not are searched against the whole cluster, so a large group is not
-   compared pair by pair, and no link between two components is missed.
+4. *Pivots.* Some members of each cluster are searched against all of it, and
+   a search passes over texts that are connected already. So each text gets
+   one link rather than one to every copy of it, and most clusters are done.
+   Members that no pivot is similar to give the next pivots.
+5. *Between groups.* What is left are links between texts of two groups
+   around different pivots. The distance of the pivots and the extent of the
+   groups rule out most pairs of groups (Jaccard distances obey the triangle
+   inequality); only texts near enough to the other pivot are compared.
 
 Long documents are ordered by a hash sample of their shingles, so each one
-sends a bounded number of rows. The prefixes of samples are longer by five
+sends a bounded number of rows. The prefixes of samples are longer by seven
 standard deviations of what the sample may miss; the chance to lose a pair
-that just reaches the threshold is below one in a million. Shingles and
+that just reaches the threshold, one text holding the other, is below one in a
+hundred million. Shingles and
 texts are compared by 64-bit hashes.
 """
 
@@ -32,7 +37,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxilens.llm.components import components
@@ -43,9 +48,11 @@ SHINGLE_WORDS = 5
 THRESHOLD = 80
 #: A sample holds this many to twice as many shingles; smaller sets are used whole.
 SAMPLE = 64
-DEVIATIONS = 5.0
+DEVIATIONS = 7.0
 #: Sets that one trie stores and queries that search it, about.
 TRIE_SETS, QUERY_SETS = 1000, 250
+#: Pivots of a cluster in the first round, and how many times as many each further round takes.
+PIVOTS, MORE_PIVOTS = 200, 4
 #: Candidate ids up to which they are broadcast to the document scan.
 BROADCAST_IDS = 1_000_000
 
@@ -113,7 +120,7 @@ def describe(docs: DataFrame) -> DataFrame:
 
 
 def shared_prefixes(described: DataFrame) -> DataFrame:
-    """``ref, key, own``: the rare shingles under which a text can meet a similar one, and its share of own ones."""
+    """``ref, key``: the rare shingles under which a text can meet a similar one."""
     views = described.where("ref is not null").select("ref", F.explode("views").alias("view"))
     keys = views.select("ref", F.explode("view.keys").alias("key"))
     common = settle(
@@ -128,13 +135,13 @@ def shared_prefixes(described: DataFrame) -> DataFrame:
     own = F.col("sampled") - F.size("held")
     first = F.slice("held", 1, F.greatest(F.lit(0), F.least(F.col("prefix") - own, F.size("held"))))
     return held.join(lengths, ["ref", "tier"]).select(
-        "ref", F.explode(first).alias("first"), (own / F.col("sampled")).alias("own")
-    ).select("ref", "first.key", "own")
+        "ref", F.explode(first).alias("first")
+    ).select("ref", "first.key")
 
 
-def needed_overlap(first: int, second: int) -> int:
-    """Smallest intersection of two sets of these sizes that reaches the threshold."""
-    return -(-THRESHOLD * (first + second) // (100 + THRESHOLD))
+def needed_overlap(first: int, second: int, threshold: int = THRESHOLD) -> int:
+    """Smallest intersection of two sets of these sizes that reaches the threshold (in hundredths)."""
+    return -(-threshold * (first + second) // (100 + threshold))
 
 
 class PrefixTree:
@@ -152,8 +159,10 @@ class PrefixTree:
             differs = np.flatnonzero(before[:size] != own[:size])
             self.shared.append(int(differs[0]) if len(differs) else size)
 
-    def similar(self, query: np.ndarray, skip: Callable[[int], bool], block: int = 128) -> Iterator[int]:
-        """Positions of the sets similar to ``query``; ``skip`` leaves out some as the walk comes to them.
+    def similar(
+        self, query: np.ndarray, skip: Callable[[int], bool], threshold: int = THRESHOLD, block: int = 128
+    ) -> Iterator[tuple[int, int]]:
+        """Positions of the sets similar to ``query`` and their overlap; ``skip`` leaves out some as the walk comes to them.
 
         ``hits[d]`` is the overlap of the current path down to depth ``d``. It
         is kept for the part that the next set shares, and a path is left as
@@ -165,13 +174,13 @@ class PrefixTree:
             if skip(place):
                 continue
             hits = hits[: depth + 1]
-            needed = needed_overlap(len(query), len(own))
+            needed = needed_overlap(len(query), len(own), threshold)
             while True:
                 ahead = len(query) - (np.searchsorted(query, own[depth - 1], side="right") if depth else 0)
                 if hits[-1] + min(len(own) - depth, ahead) < needed:
                     break
                 if depth == len(own):
-                    yield place
+                    yield place, int(hits[-1])
                     break
                 step = own[depth : depth + block]
                 at = np.minimum(np.searchsorted(query, step), len(query) - 1)
@@ -179,42 +188,111 @@ class PrefixTree:
                 depth += len(step)
 
 
-def search_clusters(queries: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links ``ref, other`` that join each query to every part of its cluster with a similar member.
+def search_clusters(queries: DataFrame, members: DataFrame, join_parts: bool = True) -> DataFrame:
+    """Pairs ``ref, other, distance`` of each query and similar members of its cluster.
 
-    ``queries`` and ``members`` hold ``cluster, ref, part``; texts of one part
-    are connected already. A task gets a block of a cluster's queries and a
-    block of its members, so its size has a bound and the number of rows grows
-    with the members, not with their pairs.
+    Both sides hold ``cluster, ref, part, grams``, queries also the
+    ``threshold`` from which a member is similar. Texts of one part are
+    connected already and never paired. With ``join_parts``, a pair connects
+    the parts of its texts, so a task returns fewer pairs than it has texts;
+    without, all pairs are returned.
+
+    A task gets a block of a cluster's queries and a block of its members, so
+    its size has a bound.
     """
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / TRIE_SETS).cast("int").alias("tries")).join(
         queries.groupBy("cluster").agg(F.ceil(F.count("*") / QUERY_SETS).cast("int").alias("turns")), "cluster"
     )
 
-    def dealt(side: DataFrame, is_query: bool, own: str, others: str) -> DataFrame:
-        own_block, other_block = ("turn", "trie") if is_query else ("trie", "turn")
+    def dealt(side: DataFrame, threshold, own: str, others: str) -> DataFrame:
+        own_block, other_block = ("turn", "trie") if own == "turns" else ("trie", "turn")
         return side.join(blocks, "cluster").select(
-            "cluster", "ref", "part", F.lit(is_query).alias("is_query"),
+            "cluster", "ref", "part", "grams", threshold.alias("threshold"),
             F.pmod(F.xxhash64("ref"), own).cast("int").alias(own_block),
             F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other_block),
         )
 
-    rows = dealt(members, False, "tries", "turns").unionByName(dealt(queries, True, "turns", "tries"))
+    # Members have no threshold of their own.
+    rows = dealt(members, F.lit(0), "tries", "turns").unionByName(dealt(queries, F.col("threshold"), "turns", "tries"))
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
-        asked = group["is_query"].to_numpy()
-        refs, parts = group["ref"].to_numpy(), group["part"].to_numpy()
+        thresholds, refs = group["threshold"].to_numpy(), group["ref"].to_numpy()
         sets = [np.frombuffer(grams, dtype=np.uint64) for grams in group["grams"]]
-        stored = np.flatnonzero(~asked)
+        parts, joined = group["part"].tolist(), {part: part for part in group["part"]}
+
+        def root(i: int) -> int:
+            part = parts[i]
+            while joined[part] != part:
+                joined[part] = part = joined[joined[part]]
+            return part
+
+        stored = np.flatnonzero(thresholds == 0)
         tree, found = PrefixTree([sets[i] for i in stored]), []
-        for query in np.flatnonzero(asked):
-            known = {parts[query]}
-            for place in tree.similar(sets[query], lambda i: parts[stored[i]] in known):
-                found.append((refs[query], refs[stored[place]]))
-                known.add(parts[stored[place]])
-        return pd.DataFrame(found, columns=["ref", "other"], dtype="int64")
+        for query in np.flatnonzero(thresholds).tolist():
+            known = lambda place, query=query: root(stored[place]) == root(query)
+            for place, shared in tree.similar(sets[query], known, int(thresholds[query])):
+                other = stored[place]
+                found.append((refs[query], refs[other], 1 - shared / (len(sets[query]) + len(sets[other]) - shared)))
+                if join_parts:
+                    joined[root(other)] = root(query)
+        return pd.DataFrame(found, columns=["ref", "other", "distance"]).astype({"ref": "int64", "other": "int64"})
+
+    return rows.groupBy("cluster", "turn", "trie").applyInPandas(match, "ref long, other long, distance double")
+
+
+def link_pivots(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links between pivots and members of their clusters, and all pivots (``cluster, ref``).
 
-    return rows.join(sets, "ref").groupBy("cluster", "turn", "trie").applyInPandas(match, "ref long, other long")
+    ``members`` holds ``cluster, ref, grams``. Every pair of texts of which one
+    is a pivot is connected by the links if it is similar, and every other
+    text has a link to a pivot.
+    """
+    spark, count = members.sparkSession, PIVOTS
+    found = spark.createDataFrame([], "ref long, other long, distance double")
+    pivots = spark.createDataFrame([], "cluster long, ref long")
+    waiting = members.select("cluster", "ref")
+    while True:
+        turn = F.row_number().over(Window.partitionBy("cluster").orderBy(F.xxhash64("ref"), "ref"))
+        chosen = settle(waiting.withColumn("turn", turn).where(F.col("turn") <= count).select("cluster", "ref"))
+        if chosen.isEmpty():
+            return found, pivots
+        near = found.groupBy("other").agg(F.min("ref").alias("pivot"))
+        placed = members.join(near, members["ref"] == near["other"], "left").select(
+            "cluster", "ref", "grams", F.coalesce("pivot", "ref").alias("part")
+        )
+        queries = placed.join(chosen, ["cluster", "ref"], "left_semi").withColumn("threshold", F.lit(THRESHOLD))
+        found = settle(found.unionAll(search_clusters(queries, placed)))
+        pivots = settle(pivots.unionAll(chosen))
+        linked = found.select(F.col("other").alias("ref")).unionAll(pivots.select("ref"))
+        waiting, count = settle(waiting.join(linked, "ref", "left_anti")), count * MORE_PIVOTS
+
+
+def link_groups(members: DataFrame, links: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Further links ``ref, other`` between texts that are no pivots and not connected by ``links``."""
+    parts = components(links.select("ref", "other"), with_smallest=True).select(F.col("node").alias("ref"), F.col("component").alias("part"))
+    own = links.join(pivots.select(F.col("ref").alias("other")), "other", "left_anti")
+    own = own.groupBy(F.col("other").alias("ref")).agg(F.min(F.struct("distance", F.col("ref").alias("pivot"))).alias("own"))
+    placed = settle(members.join(parts, "ref").join(own, "ref", "left").select("cluster", "ref", "part", "grams", "own.*"))
+    # Only clusters in which texts other than pivots lie in several components have anything left.
+    several = placed.where("pivot is not null").groupBy("cluster").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    placed = settle(placed.join(several.where("low < high").select("cluster"), "cluster", "left_semi"))
+    if placed.isEmpty():
+        return links.select("ref", "other").limit(0)
+    others = placed.where("pivot is not null")
+    extent = others.groupBy(F.col("pivot").alias("ref")).agg(F.max("distance").alias("extent"))
+    around = placed.drop("pivot", "distance").join(extent, "ref").withColumn(
+        "threshold", F.greatest(F.lit(1), F.floor(THRESHOLD - 100 * F.col("extent") - 1e-9).cast("int"))
+    )
+    near = search_clusters(around.drop("extent"), others.drop("pivot", "distance"), join_parts=False)
+    # Each text near a foreign pivot meets the texts of that pivot that are near its own.
+    texts = others.select(F.col("ref").alias("other"), "pivot", "part", "grams")
+    sides = near.select("ref", "other").join(texts, "other").select(
+        F.xxhash64(F.least("ref", "pivot"), F.greatest("ref", "pivot")).alias("cluster"),
+        F.col("other").alias("ref"), "part", "grams", (F.col("pivot") < F.col("ref")).alias("first"),
+    )
+    sides = settle(sides)
+    queries = sides.where("first").drop("first").withColumn("threshold", F.lit(THRESHOLD))
+    return search_clusters(queries, sides.where("not first").drop("first")).select("ref", "other")
 
 
 def link_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -229,25 +307,14 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = described.where("ref is not null").groupBy("ref").agg(F.min("doc_id").alias("node"))
     prefixes = settle(shared_prefixes(described))
     met = prefixes.join(prefixes.groupBy("key").agg(F.min("ref").alias("low")), "key").select("ref", "low")
-    clusters = components(met, with_smallest=True).select(
+    clusters = settle(components(met, with_smallest=True).select(
         F.col("node").alias("ref"), F.col("component").alias("cluster")
-    )
-    own = prefixes.groupBy("ref").agg(F.min("own").alias("own"))
-    members = settle(clusters.join(own, "ref"))
-    sets = settle(full_sets(docs, members.select("ref").join(nodes, "ref")))
-
-    pivots = members.groupBy("cluster").agg(F.min(F.struct("own", "ref"))["ref"].alias("ref"))
-    alone = members.select("cluster", "ref", F.col("ref").alias("part"))
-    first = settle(search_clusters(pivots.select("cluster", "ref", F.col("ref").alias("part")), alone, sets))
-    near = first.select(F.col("other").alias("ref"), F.col("ref").alias("pivot")).unionAll(
-        pivots.select("ref", F.col("ref").alias("pivot"))
-    )
-    placed = settle(members.join(near, "ref", "left").select(
-        "cluster", "ref", F.coalesce("pivot", "ref").alias("part"), F.col("pivot").isNull().alias("stray")
     ))
-    rest = search_clusters(placed.where("stray").drop("stray"), placed.drop("stray"), sets)
+    members = settle(clusters.join(full_sets(docs, clusters.select("ref").join(nodes, "ref")), "ref"))
+    links, pivots = link_pivots(members)
+    links = links.select("ref", "other").unionAll(link_groups(members, links, pivots))
 
-    links = first.unionAll(rest).join(nodes.select("ref", F.col("node").alias("a")), "ref")
+    links = links.join(nodes.select("ref", F.col("node").alias("a")), "ref")
     links = links.join(nodes.select(F.col("ref").alias("other"), F.col("node").alias("b")), "other").select("a", "b")
     nodes = nodes.join(components(links), "node", "left").select(
         "ref", F.coalesce("component", "node").alias("component_id")

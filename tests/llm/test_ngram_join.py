@@ -42,16 +42,43 @@ def edited_texts(seed, families=6, copies=25, words=(4, 150)):
     return list(enumerate([*texts, None, "", " \n", "A b", "a B", "a b c d e", texts[0]]))
 
 
-@pytest.mark.parametrize("tries,queries,sample", [(1000, 250, 64), (7, 3, 64), (1000, 250, 16)])
-def test_matches_brute_force(spark, monkeypatch, tries, queries, sample):
+@pytest.mark.parametrize(
+    "tries,queries,sample,pivots", [(1000, 250, 64, 200), (7, 3, 64, 4), (1000, 250, 16, 200), (1000, 250, 64, 1), (50, 9, 64, 2)]
+)
+def test_matches_brute_force(spark, monkeypatch, tries, queries, sample, pivots):
+    monkeypatch.setattr(ngram_join, "PIVOTS", pivots)
     monkeypatch.setattr(ngram_join, "TRIE_SETS", tries)
     monkeypatch.setattr(ngram_join, "QUERY_SETS", queries)
     monkeypatch.setattr(ngram_join, "SAMPLE", sample)
-    docs = edited_texts(tries + sample)
+    docs = edited_texts(tries + sample + pivots)
     found = link_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_force(docs)
 
 
+def test_links_grow_with_the_texts_and_join_close_groups(spark, monkeypatch):
+    """Two large groups of near copies that share a phrase, and two that only their outermost texts connect."""
+    monkeypatch.setattr(ngram_join, "PIVOTS", 5)
+    counted, search = [], ngram_join.search_clusters
+
+    def counting(*args, **options):
+        found = ngram_join.settle(search(*args, **options))
+        counted.append(found.count())
+        return found
+
+    monkeypatch.setattr(ngram_join, "search_clusters", counting)
+    phrase = [f"p{i}" for i in range(12)]
+    for size in (40, 160):
+        counted.clear()
+        group = lambda name, i: " ".join([*phrase, *(f"{name}{j}" if j != i % 110 else f"x{i}" for j in range(110))])
+        texts = [group(name, i) for name in "ab" for i in range(size)]
+        # The words change one by one, so each text is like the next one only.
+        chain = [" ".join(f"c{j}" for j in range(i, i + 60)) for i in range(0, 60, 5)]
+        docs = list(enumerate(texts + chain))
+        found = link_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+        assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: c for i, (_, c) in brute_force(docs).items()}
+        assert sum(counted) < 4 * len(docs)
+
+
 def test_one_of_each_group_stays(spark, odd_docs, no_docs):
     kept = keep_one_of_each(spark, odd_docs, "")
     assert kept.columns == odd_docs.columns
