@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 
 from taxilens.llm.components import components
 from taxilens.llm.tables import documents, settle, small_batches
+from taxilens.operators.lookup import bounded_broadcast
 
 SHINGLE_WORDS = 5
 #: Similarity in hundredths.
@@ -203,6 +204,8 @@ def search_clusters(queries: DataFrame, members: DataFrame, join_parts: bool = T
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / TRIE_SETS).cast("int").alias("tries")).join(
         queries.groupBy("cluster").agg(F.ceil(F.count("*") / QUERY_SETS).cast("int").alias("turns")), "cluster"
     )
+    # Few and narrow rows, so that the sets move once only, to their tasks.
+    blocks = bounded_broadcast(settle(blocks))
 
     def dealt(side: DataFrame, threshold, own: str, others: str) -> DataFrame:
         own_block, other_block = ("turn", "trie") if own == "turns" else ("trie", "turn")
@@ -256,11 +259,13 @@ def link_pivots(members: DataFrame) -> tuple[DataFrame, DataFrame]:
         chosen = settle(waiting.withColumn("turn", turn).where(F.col("turn") <= count).select("cluster", "ref"))
         if chosen.isEmpty():
             return found, pivots
-        near = found.groupBy("other").agg(F.min("ref").alias("pivot"))
-        placed = members.join(near, members["ref"] == near["other"], "left").select(
+        near = bounded_broadcast(settle(found.groupBy("other").agg(F.min("ref").alias("pivot"))))
+        asked = members.join(bounded_broadcast(settle(chosen.select("cluster").distinct())), "cluster", "left_semi")
+        placed = asked.join(near, asked["ref"] == near["other"], "left").select(
             "cluster", "ref", "grams", F.coalesce("pivot", "ref").alias("part")
         )
-        queries = placed.join(chosen, ["cluster", "ref"], "left_semi").withColumn("threshold", F.lit(THRESHOLD))
+        queries = placed.join(bounded_broadcast(chosen), ["cluster", "ref"], "left_semi")
+        queries = queries.withColumn("threshold", F.lit(THRESHOLD))
         found = settle(found.unionAll(search_clusters(queries, placed)))
         pivots = settle(pivots.unionAll(chosen))
         linked = found.select(F.col("other").alias("ref")).unionAll(pivots.select("ref"))
