@@ -51,7 +51,8 @@ def check(found, *wanted):
     assert len(rows) == len(wanted)
     key = lambda row: str(row[:3])
     for row, expected in zip(sorted(rows, key=key), sorted(wanted, key=key), strict=True):
-        assert row == pytest.approx(expected)
+        for value, hand_made in zip(row, expected, strict=True):
+            assert value == (pytest.approx(hand_made) if isinstance(hand_made, float) else hand_made)
 
 
 def test_scores_of_runs(runs):
