@@ -105,7 +105,8 @@ def search_shards(dealt: DataFrame, threshold: float) -> DataFrame:
         node = group["node"].to_numpy()
         return pd.DataFrame({"node": node, "root": node[root]})[root != np.arange(len(root))]
 
-    return in_blocks(members, "shard").groupBy("shard", "low", "high").applyInPandas(search, "node long, root long")
+    tasks = in_blocks(members, "shard").repartition("shard", "low", "high").groupBy("shard", "low", "high")
+    return tasks.applyInPandas(search, "node long, root long")
 
 
 def count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -123,7 +124,8 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
         links[low] += near @ copies[high]
         return pd.DataFrame({"node": group["node"], "links": links})
 
-    tasks = in_blocks(members, "component").groupBy("component", "low", "high")
+    # Without the explicit deal, the blocks of a large component would stay together in one task.
+    tasks = in_blocks(members, "component").repartition("component", "low", "high").groupBy("component", "low", "high")
     return tasks.applyInPandas(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 
 
