@@ -1,15 +1,16 @@
 """Secrets in texts: known patterns, and strings that pass a battery of randomness tests.
 
 Three patterns find assigned passwords, access keys and long hexadecimal
-strings. Any other run of 20 or more key characters that mixes letters and
-digits is tested. Its encoding is inferred from its characters, which gives
-each one a rank among equally likely symbols. A generated key then shows
+strings. Any other run of 20 or more key characters is tested. Its encoding is
+inferred from its characters, which gives each one a rank among equally likely
+symbols. A generated key then shows
 
 * equal counts in equal parts of the alphabet (chi-squared test),
 * as many runs above and below the middle as chance gives (runs test),
-* no correlation of neighbours (serial correlation test).
+* no correlation of neighbours (serial correlation test),
+* if it has no digit, rare letters as often as common ones (weighted uniformity test).
 
-The smallest of the three p-values, corrected for their number, says how
+The smallest of the p-values, corrected for their number, says how
 surely a string is *not* random. Identifiers, paths and words fail clearly.
 Short strings can fail less clearly than long ones, so false discoveries are
 controlled within classes of equal length: the Benjamini-Hochberg bound of a
@@ -22,6 +23,9 @@ are the only data that reach the driver.
 
 from __future__ import annotations
 
+from math import log
+from statistics import mean, pstdev
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,13 +46,22 @@ P_STEP = 0.001
 
 #: Encodings from the narrowest: the characters that tell it, and its symbols in order.
 ENCODINGS = (
+    ("[0-9]+", "0123456789"),
     ("[0-9a-f]+", "0123456789abcdef"),
     ("[0-9A-F]+", "0123456789ABCDEF"),
+    ("[a-z]+", "abcdefghijklmnopqrstuvwxyz"),
+    ("[A-Z]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("[A-Z2-7]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("[a-z0-9]+", "0123456789abcdefghijklmnopqrstuvwxyz"),
     ("[A-Z0-9]+", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    ("[A-Za-z]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
 )
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+#: Percent of the letters a to z in running text, the mean of English, French, German and Spanish.
+LETTER_SHARES = (
+    8.7, 1.4, 3.2, 4.7, 14.0, 1.4, 1.9, 3.0, 6.8, 0.4, 0.6, 4.5, 2.8,
+    7.6, 6.1, 1.9, 0.6, 6.6, 7.4, 6.8, 4.1, 1.2, 1.1, 0.2, 0.8, 0.5,
+)
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,found:string>>"
 
 
@@ -124,18 +137,30 @@ def not_random(ranks: Column) -> Column:
     return F.aggregate(ranks, begin, add, combine)
 
 
+def like_words(found: Column) -> Column:
+    """p-value of the letters' weights: small if common letters are too frequent for equally likely ones."""
+    weights = [log(share) for share in LETTER_SHARES]
+    letters = F.regexp_replace(F.lower(found), "[^a-z]", "")
+    weight = lambda letter: F.coalesce(F.get(F.array(*map(F.lit, weights)), F.ascii(letter) - ord("a")), F.lit(0.0))
+    total = F.aggregate(F.split(letters, ""), F.lit(0.0), lambda total, letter: total + weight(letter))
+    size = F.length(letters)
+    return F.when(size > 0, upper_tail((total - size * mean(weights)) / (pstdev(weights) * F.sqrt(size)))).otherwise(0.0)
+
+
+def surely_not_random(found: Column) -> Column:
+    """p-value of all tests that apply to a string."""
+    p = not_random(symbol_ranks(found))
+    return F.when(found.rlike("[0-9]"), p).otherwise(F.least(F.lit(1.0), p * 4 / 3, 4 * like_words(found)))
+
+
 def tested(text: Column) -> Column:
     """Candidate strings with the length class and the p-value (in whole steps) that decide on them."""
-    mixed = F.filter(
-        located(text, "random", CANDIDATE, rank=len(PATTERNS)),
-        lambda span: span["found"].rlike("[0-9]") & span["found"].rlike("[A-Za-z]"),
-    )
     return F.transform(
-        mixed,
+        located(text, "random", CANDIDATE, rank=len(PATTERNS)),
         lambda span: F.struct(
             span.alias("span"),
             F.floor(F.log2(F.length(span["found"]))).cast("int").alias("length_class"),
-            F.ceil(not_random(symbol_ranks(span["found"])) / P_STEP).cast("int").alias("steps"),
+            F.ceil(surely_not_random(span["found"]) / P_STEP).cast("int").alias("steps"),
         ),
     )
 

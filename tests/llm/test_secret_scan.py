@@ -43,6 +43,16 @@ def test_random_keys_are_told_from_identifiers(spark):
     assert sum(found[:60]) >= 54 and sum(found[60:]) == 0
 
 
+def test_keys_of_letters_or_digits_are_told_from_words(spark):
+    rng = random.Random(6)
+    alphabets = ["ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxyz", "0123456789"]
+    keys = ["".join(rng.choices(symbols, k=size)) for symbols, size in zip(alphabets, (40, 40, 22), strict=True) for _ in range(20)]
+    words = "under standing inter national ization contra distinction Verantwortung Geschwindigkeit gouvernement responsabilidad".split()
+    names = [rng.choice(["", "-", "_", "/"]).join(rng.choices(words, k=4)) for _ in range(100)] + ["-" * 40, "_" * 20]
+    found = ["random" in other for _, other in scan(spark, keys + names)]
+    assert sum(found[:40]) >= 34 and sum(found[40:60]) >= 15 and sum(found[60:]) <= 2
+
+
 def test_redaction_keeps_the_rest(spark):
     text = "é a password=abcdef12 b token: " + "0a" * 14 + " c"
     docs = spark.createDataFrame([(1, text, 5), (2, None, None), (3, "clean", 5)], "doc_id long, text string, n_chars long")
