@@ -4,8 +4,9 @@ A keyed Feistel network permutes all values of a format: card and account
 numbers, telephone and social security numbers, network addresses, calendar
 dates in digits or words, and the names in mail addresses. Each value maps to one other value of
 its format, so equal values stay linked across documents, different ones never
-merge, and the text keeps its form. A check digit stays as right or wrong as
-it was. Values that only look like a format, such as 30 February, stay.
+merge, and the text keeps its form. Numbers are validated first: card and
+account numbers need a right check digit and keep one. What only looks like a
+format stays, such as 30 February, a time stamp or a version number.
 
 Everything is a column expression; the network runs on found values only.
 """
@@ -13,6 +14,7 @@ Everything is a column expression; the network runs on found values only.
 from __future__ import annotations
 
 from collections.abc import Callable
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +45,7 @@ _BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What each kind looks like. Where several fit, the first one counts.
 PATTERNS = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "address": rf"(?<![\d.])(?:{_BYTE}\.){{3}}{_BYTE}(?!\d|\.\d)",
+    "address": rf"(?<![\d.])(?<![vV])(?<![vV]\.)(?<![vV]ersion\x20)(?<![rR]elease\x20)(?:{_BYTE}\.){{3}}{_BYTE}(?!\d|\.\d)",
     "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
     "dotted_date": r"(?<![\d.])[0-3]\d\.[01]\d\.(?:19|20)\d\d(?!\d|\.\d)",
     "short_dotted_date": r"(?<![\d.])[0-3]?\d\.[01]?\d\.(?:19|20)\d\d(?!\d|\.\d)",
@@ -59,8 +61,11 @@ PATTERNS = {
         r"(?<![\w+])(?:\+[1-9]|00[1-9]\d{0,2}[\x20./-](?=\(?\d))(?:[\x20./()-]{0,2}\d){7,14}(?!\d)"
     ),
     "area_phone": r"(?<![\d.,/+-])0[1-9](?:(?:[\x20.-]\d\d){4}|\d{0,3}[\x20/-]\d{5,8})(?![\d/-])",
-    "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<!\d)(?:\d{4}[\x20-]\d{4}[\x20-]\d{4}[\x20-]\d{4}(?:[\x20-]\d{3})?|\d{4}[\x20-]\d{6}[\x20-]\d{4,5}|\d{13,19})(?!\d)",
+    "social": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])",
+    "card": (
+        r"(?<!\d)(?=[2-6])(?:\d{4}[\x20-]\d{4}[\x20-]\d{4}[\x20-]\d{4}(?:[\x20-]\d{3})?"
+        r"|\d{4}[\x20-]\d{6}[\x20-]\d{4,5}|\d{13,19})(?!\d)"
+    ),
 }
 DATE_FORMATS = {
     "date": "yyyy-MM-dd", "dotted_date": "dd.MM.yyyy", "short_dotted_date": "d.M.yyyy",
@@ -156,17 +161,37 @@ def account_check(country: Column, rest: Column) -> Column:
 
 
 def moved_account(found: Column, key: str) -> Column:
-    """An account number of the same country with other digits; its check number stays as right or wrong as it was."""
+    """An account number of the same country with other digits; one with a wrong check number stays."""
     plain = F.replace(found, F.lit(" "))
     country, check, rest = F.left(plain, F.lit(2)), F.substring(plain, 3, 2).cast("int"), F.substring(plain, 5, 40)
     digits = F.regexp_replace(rest, r"\D", "")
 
     def write(moved: Column) -> Column:
-        shift = check - account_check(country, rest) + account_check(country, refilled(rest, moved))
-        new = F.when(check.between(2, 98), F.pmod(shift - 2, F.lit(97)) + 2).otherwise(check)
+        new = account_check(country, refilled(rest, moved))
         return refilled(found, F.concat(F.lpad(new.cast("string"), 2, "0"), moved))
 
-    return F.when(F.length(digits) > 1, once(permuted_digits(digits, "account", key), write)).otherwise(found)
+    valid = (F.length(digits) > 1) & (check == account_check(country, rest))
+    return F.when(valid, once(permuted_digits(digits, "account", key), write)).otherwise(found)
+
+
+def moved_card(found: Column, digits: Column, key: str) -> Column:
+    """A card number of the same issuer group (first digit) with a right check digit; one with a wrong digit stays."""
+    check_digit = lambda payload: F.pmod(-check_sum(payload), F.lit(10)).cast("string")
+    payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
+    moved = F.concat(F.left(digits, F.lit(1)), permuted_digits(F.substring(payload, 2, 20), "card", key))
+    write = lambda new: refilled(found, F.concat(new, check_digit(new)))
+    return F.when(F.right(digits, F.lit(1)) == check_digit(payload), once(moved, write)).otherwise(found)
+
+
+def moved_social(digits: Column, key: str) -> Column:
+    """Another social security number among those that can be issued: areas 001 to 899 without 666, no part all zeros."""
+    area, rest = F.left(digits, F.lit(3)).cast("int"), F.substring(digits, 6, 4).cast("int") - 1
+    group = F.substring(digits, 4, 2).cast("int") - 1
+    left, right = permuted(
+        area - F.when(area > 666, 2).otherwise(1), group * 9999 + rest, (F.lit(898), F.lit(99 * 9999)), F.lit("social"), key
+    )
+    parts = ((left + F.when(left > 664, 2).otherwise(1), 3), (F.floor(right / 9999) + 1, 2), (right % 9999 + 1, 4))
+    return F.concat(*(F.lpad(part.cast("string"), size, "0") for part, size in parts))
 
 
 def pseudonym(kind: str, found: Column, key: str) -> Column:
@@ -193,29 +218,26 @@ def pseudonym(kind: str, found: Column, key: str) -> Column:
         local = F.substring(found, F.length(code) + 1, F.length(found))
         return F.concat(code, refilled(local, permuted_digits(F.regexp_replace(local, r"\D", ""), "phone", key)))
     if kind == "card":
-        payload, check = F.substring(digits, F.lit(1), F.length(digits) - 1), F.substring(digits, -1, 1).cast("int")
+        return moved_card(found, digits, key)
+    return refilled(found, moved_social(digits, key))
 
-        def write(moved: Column) -> Column:
-            new = F.pmod(check + check_sum(payload) - check_sum(moved), F.lit(10))
-            return refilled(found, F.concat(moved, new.cast("string")))
 
-        return once(permuted_digits(payload, kind, key), write)
-    return refilled(found, permuted_digits(digits, kind, key))
-
-
-def replace_matches(text: Column, pattern: str, found: Column, change: Callable[[Column], Column]) -> Column:
-    """``text`` with each match, listed in ``found``, changed."""
-    gaps = F.split(text, pattern, -1)
-    parts = F.zip_with(gaps, found, lambda gap, match: F.concat(gap, F.coalesce(change(match), F.lit(""))))
-    return F.when(F.size(found) > 0, F.array_join(parts, "")).otherwise(text)
+def replace_matches(text: Column, pattern: str, changed: Column) -> Column:
+    """``text`` with its matches replaced by the values in ``changed``."""
+    parts = F.zip_with(F.split(text, pattern, -1), changed, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    return F.when(F.size(changed) > 0, F.array_join(parts, "")).otherwise(text)
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with the personal values of ``text`` replaced, and ``n_replaced``, the number of values found.
+    """``docs`` with the personal values of ``text`` replaced, and ``n_replaced``, their number.
 
-    A NULL text stays NULL with 0 values. An empty table gives no rows. A
-    column named ``n_replaced`` is replaced, all others are kept.
+    Without the ``key`` nobody can tell the values from their pseudonyms, so an
+    empty one is refused. A NULL text stays NULL with 0 values. An empty table
+    gives no rows. A column named ``n_replaced`` is replaced, all others are
+    kept, whatever their names.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     pattern = "|".join(PATTERNS.values())
 
     def change(found: Column) -> Column:
@@ -225,14 +247,23 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
             changed = F.when(found.rlike(whole), pseudonym(kind, found, key)).otherwise(changed)
         return changed
 
-    found = docs.withColumn("private_values", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
-    return found.withColumns({
-        "text": replace_matches(F.col("text"), pattern, F.col("private_values"), change),
-        "n_replaced": F.coalesce(F.size("private_values"), F.lit(0)).cast("long"),
-    }).withColumn("n_replaced", F.greatest("n_replaced", F.lit(0))).drop("private_values")
+    values = F.transform(
+        F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), lambda found: F.struct(found.alias("old"), change(found).alias("new"))
+    )
+    found = docs.select(F.struct(*docs.columns).alias("row"), values.alias("values"))
+    replaced = F.size(F.filter("values", lambda value: value["old"] != value["new"]))
+    columns = {name: F.col("row")[name] for name in docs.columns} | {
+        "text": replace_matches(F.col("row.text"), pattern, F.col("values.new")),
+        "n_replaced": F.greatest(F.coalesce(replaced, F.lit(0)), F.lit(0)).cast("long"),
+    }
+    return found.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def run_pseudonymise(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal values replaced by pseudonyms."""
-    key = spark.conf.get(KEY_SETTING, "not secret")
+    """Every document with its personal values replaced by pseudonyms.
+
+    Without a key in the session, a random one is drawn and forgotten: values
+    stay linked within this result only.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or token_hex(32)
     return pseudonymise(documents(spark, folder), key).select("doc_id", "n_replaced", "text")

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from taxilens.llm.pseudonyms import permuted_digits, pseudonym, pseudonymise
@@ -28,7 +29,7 @@ def test_each_format_is_permuted(spark):
 def test_values_keep_their_format_and_links(spark):
     value = "{0} +1 (743) 555-3824, 4111111111111111, 4111-1111-1111-1112, 227.5.221.1, 2024-02-29, 29.02.2024, jo.do@mail.example.com."
     (first, n), (second, _) = replace(spark, [value.format("é"), value.format("b")])
-    assert n == 7 and first[1:] == second[1:] and first != value.format("é")
+    assert n == 6 and "4111-1111-1111-1112" in first and first[1:] == second[1:] and first != value.format("é")
     shape = lambda text: re.sub(r"\d", "9", re.sub(r"\S+@", "@", re.sub(r"\d+\.\d+\.\d+\.\d+", "IP", text)))
     assert shape(first) == shape(value.format("é"))
     cards = re.findall(r"\d{16}|\d{4}-\d{4}-\d{4}-\d{4}", first)
@@ -56,7 +57,25 @@ def test_values_of_many_countries_are_replaced(spark):
 
 
 def test_other_text_stays(spark, odd_docs, no_docs):
-    texts = ["version 3. 2.0. item 12345, 1.2.3.4.5, 2024-02-30", "", None]
-    assert [text for text, _ in replace(spark, texts)] == texts
+    texts = [
+        "version 3. 2.0. item 12345, 1.2.3.4.5, 2024-02-30", "at 1712345678901 in version 1.2.3.4 or v1.2.3.4",
+        "000-00-0000, 666-12-3456, 4111 1111 1111 1112, DE88370400440532013000", "", None,
+    ]
+    assert replace(spark, texts) == [(text, 0) for text in texts]
     assert pseudonymise(odd_docs, "k").drop("n_replaced").exceptAll(odd_docs).count() == 0
     assert pseudonymise(no_docs, "k").collect() == []
+    clashing = spark.createDataFrame([(1, "on 2024-02-29", "a", "b", 9)], "doc_id long, text string, row string, values string, n_replaced long")
+    (row,) = pseudonymise(clashing, "k").collect()
+    assert row[0] == 1 and row[1] != "on 2024-02-29" and row[2:] == ("a", "b", 1)
+
+
+def test_social_numbers_stay_valid_and_apart(spark):
+    numbers = [f"{area:03}-{group:02}-{serial:04}" for area in (1, 665, 667, 899) for group in (1, 50, 99) for serial in (1, 77, 9999)]
+    found = [text for text, _ in replace(spark, numbers)]
+    assert len(set(found)) == len(numbers)
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", text) for text in found)
+
+
+def test_a_key_is_needed(odd_docs):
+    with pytest.raises(ValueError):
+        pseudonymise(odd_docs, "")
