@@ -15,6 +15,7 @@ tasks.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +28,22 @@ CONTAINMENT = 0.8
 #: Constants of the four MinHash permutations.
 BANDS = (0x1B873593CC9E2D51, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
 
-#: Notices by SPDX identifier: the usual short statements and the opening of the usual headers.
-NOTICES = {
+_GNU_HEADER = "it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+_BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. "
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. "
+)
+_BSD_END = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS"
+
+#: Notices by SPDX identifier: usual short statements, the standard file headers, and the openings or terms of full texts.
+STATEMENTS = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -37,30 +52,90 @@ NOTICES = {
     ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
+        "Licensed under the Apache License 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "Apache License Version 2.0, January 2004",
     ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation, "
-        "either version 3 of the License",
+        _GNU_HEADER.format("General Public License", "3"),
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     ),
     "GPL-2.0": (
         "This work is licensed under the GNU General Public License, version 2.",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation, "
-        "either version 2 of the License",
+        _GNU_HEADER.format("General Public License", "2"),
+        "it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    ),
+    "LGPL-3.0": (
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        _GNU_HEADER.format("Lesser General Public License", "3"),
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    ),
+    "LGPL-2.1": (
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        _GNU_HEADER.format("Lesser General Public License", "2.1"),
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    ),
+    "LGPL-2.0": (
+        _GNU_HEADER.format("Library General Public License", "2"),
+        "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    ),
+    "AGPL-3.0": (
+        "Licensed under the GNU Affero General Public License, version 3.",
+        _GNU_HEADER.format("Affero General Public License", "3"),
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License 2.0.",
+        "Mozilla Public License Version 2.0 1. Definitions",
+    ),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE",
+    ),
+    "BSD-2-Clause": (
+        _BSD_TERMS + _BSD_END,
+        "Licensed under the BSD 2-Clause License.",
     ),
-    "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3.",),
-    "AGPL-3.0": ("Licensed under the GNU Affero General Public License, version 3.",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
+        _BSD_TERMS + _BSD_NAMES + _BSD_END,
+        "Licensed under the BSD 3-Clause License.",
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Licensed under the ISC License.",
     ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC0-1.0": ("Released under CC0 1.0 Universal.",),
+    "0BSD": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted.",
+    ),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions",
+    ),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+    ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "CC-BY-4.0": (
+        "Licensed under CC BY 4.0.",
+        "licensed under a Creative Commons Attribution 4.0 International License",
+    ),
+    "CC-BY-SA-4.0": (
+        "Licensed under CC BY-SA 4.0.",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    ),
+    "CC-BY-NC-4.0": (
+        "Licensed under CC BY-NC 4.0.",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    ),
+    "CC0-1.0": ("Released under CC0 1.0 Universal.", "CC0 1.0 Universal Creative Commons Legal Code"),
 }
+NOTICES = {name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in STATEMENTS.items()}
 
 
 def with_shingles(texts: DataFrame) -> DataFrame:
@@ -98,8 +173,10 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTI
     """``doc_id, license, containment, word`` for each license that a document of ``docs`` names.
 
     ``word`` is where the best match begins, counted in words from 0. A
-    document without a notice, and so a NULL or empty text, has no row. Other
-    columns are ignored.
+    document without a notice, and so a NULL or empty text, has no row. A
+    place that fits several notices equally well counts for the longest one.
+    Rows that share a ``doc_id`` count as one document. Other columns are
+    ignored.
     """
     table = notice_table(docs.sparkSession, notices)
     values = [sorted({value for _, _, bands in table for value in bands[band]}) for band in range(len(BANDS))]
@@ -119,17 +196,26 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTI
     found = scanned.select("doc_id", "shingles", F.explode_outer("places").alias("place")).where("place is not null")
     found = found.select("doc_id", "shingles", "place.at")
 
-    def match(license_name: str, shingles: list[int]) -> Column:
-        size = len(set(shingles))
-        begin = F.greatest(F.col("at") - 1, F.lit(0))
-        near = F.slice("shingles", begin + 1, F.lit(len(shingles) + 2))
-        held = F.size(F.array_intersect(near, F.array(*map(F.lit, shingles)))) / size
-        opening = F.array_position(near, F.lit(shingles[0])).cast("int")
+    known = [
+        {"license": name, "size": len(set(shingles)), "length": len(shingles), "shingles": shingles} for name, shingles, _ in table
+    ]
+    shapes = "array<struct<license:string,size:int,length:int,shingles:array<long>>>"
+
+    def match(notice: Column) -> Column:
+        # Wherever in a notice the place lies, the whole notice is in reach.
+        begin = F.greatest(F.col("at") - notice["length"], F.lit(0))
+        near = F.slice("shingles", begin + 1, 2 * notice["length"] + 1)
+        held = F.size(F.array_intersect(near, notice["shingles"])) / notice["size"]
+        opening = F.array_position(near, F.get(notice["shingles"], F.lit(0))).cast("int")
         word = F.when(opening > 0, begin + opening - 1).otherwise(F.col("at"))
-        return F.struct(held.alias("containment"), F.lit(license_name).alias("license"), word.alias("word"))
-
-    # Notices of one license's versions differ in a word or two: each place counts for the closest only.
-    matches = found.select("doc_id", F.array_max(F.array(*(match(name, own) for name, own, _ in table))).alias("match"))
+        return F.struct(
+            held.alias("containment"), notice["size"].alias("size"), notice["license"].alias("license"), word.alias("word")
+        )
+
+    # Notices of one license's versions differ in a word or two: each place counts for the closest only,
+    # and for the longest of those that are equally close.
+    candidates = F.transform(F.from_json(F.lit(json.dumps(known)), shapes), match)
+    matches = found.select("doc_id", F.array_max(candidates).alias("match"))
     best = F.max(F.struct("match.containment", (-F.col("match.word")).alias("before")))
     return matches.where(F.col("match.containment") >= CONTAINMENT).groupBy(
         "doc_id", F.col("match.license").alias("license")
