@@ -6,10 +6,12 @@ window with the unused documents that a BM25 inverted index ranks closest to
 it; the last one is cut to fit and its rest opens the next window, so windows
 are full.
 
-The index is sharded. Documents are range-partitioned by their most telling
-token, so that related ones share a shard, and every shard holds about the same
-number of tokens, whatever token a large part of all documents may have in
-common. Document frequencies are counted over all remainders.
+The index is sharded. Before that, the remainders meet their neighbours across
+all shards: each one stands in the postings of its most telling tokens, next to
+the texts that share most of the others, and names the closest of them. Texts
+linked in this way are range-partitioned together, so they share a shard, and
+every shard holds about the same number of tokens, however many documents may
+be alike. Document frequencies are counted over all remainders.
 """
 
 from __future__ import annotations
@@ -24,9 +26,11 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilens.llm.components import components
 from taxilens.llm.tables import documents, settle, small_batches
 
 WINDOW = 2048
@@ -35,6 +39,8 @@ END = 1
 SHARD_TOKENS = 2_000_000
 #: Tokens of a seed that query the index.
 QUERY_TOKENS = 8
+#: Following texts of a posting list that each text is compared with.
+FOLLOWING = 4
 #: What is left at the end of a shard is cut into windows of powers of two down to this.
 SMALLEST_WINDOW = 128
 #: Words whose ids each Python worker remembers.
@@ -56,12 +62,20 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        marks = sorted((token.content for token in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.marks = re.compile(f"({'|'.join(map(re.escape, marks))})") if marks else None
         self.known: dict[str, bytes] = {}
 
+    def chunks(self, text: str) -> list[str]:
+        """Parts of a text that can be encoded on their own; the tokenizer's marks are parts of their own."""
+        if self.marks is None or not self.marks.search(text):
+            return _CHUNK.findall(text)
+        parts = enumerate(self.marks.split(text))
+        return [chunk for i, part in parts for chunk in ([part] if i % 2 else _CHUNK.findall(part))]
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         for text in texts:
-            chunks = _CHUNK.findall(text or "")
+            chunks = self.chunks(text or "")
             fresh = list(set(chunks).difference(self.known))
             new = self.known
             if fresh:
@@ -136,7 +150,10 @@ def ids_of(data: bytes, length: int) -> np.ndarray:
 
 
 def token_weights(rests: DataFrame) -> tuple[np.ndarray, float]:
-    """Inverse document frequency by token id over all remainders, and their mean length."""
+    """Inverse document frequency by token id over all remainders, and their mean length.
+
+    A token of one text only leads to no other and weighs nothing.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1, dtype=np.int64)
@@ -152,10 +169,58 @@ def token_weights(rests: DataFrame) -> tuple[np.ndarray, float]:
     texts, length = rests.agg(F.count("*"), F.avg("length")).first()
     weights = np.zeros(max((token for token, _ in counts), default=0) + 1)
     for token, n in counts:
-        weights[token] = np.log1p((texts - n + 0.5) / (n + 0.5))
+        weights[token] = np.log1p((texts - n + 0.5) / (n + 0.5)) if n > 1 else 0.0
     return weights, length or 1.0
 
 
+def term_scores(times: np.ndarray, weights: np.ndarray, relative_length: np.ndarray | float) -> np.ndarray:
+    """BM25 score of tokens that a text holds so many times."""
+    return weights * times * (K1 + 1) / (times + K1 * (1 - B + B * relative_length))
+
+
+def closest_texts(rests: DataFrame, weights: Broadcast, mean_length: float) -> DataFrame:
+    """``piece, other``: the closest text that each remainder meets in the postings of its telling tokens."""
+
+    @F.pandas_udf("array<int>")
+    def telling(rest: pd.Series, length: pd.Series) -> pd.Series:
+        found = []
+        for data, size in zip(rest, length, strict=True):
+            tokens, times = np.unique(ids_of(data, size), return_counts=True)
+            score = term_scores(times, weights.value[tokens], size / mean_length)
+            best = np.lexsort((tokens, -score))[:QUERY_TOKENS]
+            found.append(tokens[best][score[best] > 0].astype(np.int32))
+        return pd.Series(found)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = None
+        for batch in batches:
+            rows = pd.concat([before, batch], ignore_index=True)
+            before = rows.iloc[-FOLLOWING:]
+            own = np.full((len(rows), QUERY_TOKENS), -1)
+            for row, tokens in enumerate(rows["telling"]):
+                own[row, : len(tokens)] = tokens
+            weight = np.where(own >= 0, weights.value[own], 0.0)
+            token, piece = rows["token"].to_numpy(), rows["piece"].to_numpy()
+            best, other = np.zeros(len(rows)), np.full(len(rows), -1)
+            for step in range(1, min(FOLLOWING, len(rows) - 1) + 1):
+                shared = (own[:-step, :, None] == own[step:, None, :]).any(axis=2)
+                score = (shared * weight[:-step]).sum(axis=1) * (token[:-step] == token[step:])
+                for here, there in ((slice(None, -step), slice(step, None)), (slice(step, None), slice(None, -step))):
+                    closer = score > best[here]
+                    best[here] = np.where(closer, score, best[here])
+                    other[here] = np.where(closer, piece[there], other[here])
+            yield pd.DataFrame({"piece": piece, "other": other, "score": best})[best > 0]
+
+    postings = rests.select("piece", telling("rest", "length").alias("telling")).select(
+        "piece", "telling", F.explode("telling").alias("token")
+    )
+    order = ["token", "telling", "piece"]
+    met = postings.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+        compare, "piece long, other long, score double"
+    )
+    return met.groupBy("piece").agg(F.max(F.struct("score", "other"))["other"].alias("other"))
+
+
 class Index:
     """BM25 over the remainders of one shard."""
 
@@ -165,7 +230,7 @@ class Index:
         tokens = np.concatenate([tokens for tokens, _ in found])
         times = np.concatenate([times for _, times in found])
         lengths = np.array([len(ids) for ids in texts])[owner]
-        score = weights[tokens] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths / mean_length))
+        score = term_scores(times, weights[tokens], lengths / mean_length)
         self.queries = self._telling(owner, tokens, score, len(texts))
         order = np.argsort(tokens, kind="stable")
         self.owner, self.score = owner[order], score[order]
@@ -264,16 +329,11 @@ def pack_documents(docs: DataFrame, path: str, keep_ids: bool = True) -> DataFra
     just its end mark. Repeated rows are packed like any other; other columns
     are ignored; an empty table gives no rows.
     """
-    cut = settle(cut_windows(docs, path, keep_ids))
+    cut = settle(cut_windows(docs, path, keep_ids).withColumn("piece", F.monotonically_increasing_id()))
     rests = cut.where("rest is not null")
     weights, mean_length = token_weights(rests)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
-    @F.pandas_udf("long")
-    def telling_token(rest: pd.Series, length: pd.Series) -> pd.Series:
-        found = (ids_of(*row) for row in zip(rest, length, strict=True))
-        return pd.Series([int(ids[np.argmax(shared.value[ids])]) for ids in found], dtype="int64")
-
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard = pd.concat(batches, ignore_index=True) if (batches := list(batches)) else []
         if not len(shard):
@@ -297,9 +357,13 @@ def pack_documents(docs: DataFrame, path: str, keep_ids: bool = True) -> DataFra
         yield pd.concat([own, pieces[["length", "ids_crc32", "sequence_id", "offset", "ids"]]], axis=1)
 
     shards = max(1, -(-(rests.agg(F.sum("length")).first()[0] or 0) // SHARD_TOKENS))
-    placed = rests.withColumn("telling", telling_token("rest", "length")).repartitionByRange(
-        shards, "telling", F.xxhash64("doc_id", "start")
-    )
+    if shards > 1:
+        linked = components(closest_texts(rests, shared, mean_length), with_smallest=True)
+        placed = rests.join(linked.withColumnRenamed("node", "piece"), "piece", "left").repartitionByRange(
+            shards, F.coalesce("component", "piece"), "piece"
+        )
+    else:
+        placed = rests.repartitionByRange(1, "piece")
     packed = placed.select("doc_id", "start", "length", "doc_tokens", "rest").mapInPandas(
         pack,
         "doc_id long, start long, doc_tokens long, length long, ids_crc32 long, sequence_id long, offset long, ids binary",

@@ -3,6 +3,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
+from taxilens.llm import packing
 from taxilens.llm.packing import END, WINDOW, Index, encoder, fill_windows, pack_documents, split_end, tokenizer_path
 
 
@@ -10,7 +11,6 @@ def round_trip(spark, texts):
     """Pack the texts, check every place, and return the sequence lengths."""
     rows = pack_documents(spark.createDataFrame(texts, "doc_id long, text string"), tokenizer_path()).collect()
     whole = Tokenizer.from_file(tokenizer_path())
-    whole.encode_special_tokens = True
     for doc_id, text in texts:
         own = sorted((r for r in rows if r["doc_id"] == doc_id), key=lambda r: r["start"])
         ids = np.concatenate([np.frombuffer(r["ids"], dtype="<u4") for r in own]).tolist()
@@ -43,14 +43,24 @@ def test_windows_hold_lexical_neighbours():
     assert mixed <= 4 and sum(size for window in windows for _, _, size in window) == 16_000
 
 
+def test_close_texts_share_a_shard(spark, monkeypatch):
+    rng = random.Random(7)
+    words = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in ("lor", "min", "tag", "ver", "sol", "ken")]
+    topics = [rng.sample(words, 12) for _ in range(100)]
+    texts = [(i, " ".join(rng.choices(topics[i % 100], k=40) + rng.choices(words, k=20))) for i in range(400)]
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 3_000)
+    rows = pack_documents(spark.createDataFrame(texts, "doc_id long, text string"), tokenizer_path(), keep_ids=False).collect()
+    shard = {r["doc_id"]: r["sequence_id"] >> 34 for r in rows}
+    together = [any(shard[i] == shard[j] for j in range(i % 100, 400, 100) if j != i) for i in range(400)]
+    assert len(set(shard.values())) >= 15 and sum(together) >= 320
+
+
 def test_the_end_is_split_into_powers_of_two():
     assert split_end([(0, 0, 1000), (1, 5, 300)]) == [[(0, 0, 1000), (1, 5, 24)], [(1, 29, 256)], [(1, 285, 20)]]
     assert split_end([]) == []
 
 
 def test_words_are_remembered_only_up_to_a_limit(monkeypatch):
-    from taxilens.llm import packing
-
     words = packing.WordEncoder(tokenizer_path())
     monkeypatch.setattr(packing, "REMEMBERED_WORDS", 3)
     texts = ["a b c d", "e f g a", "h a b"]
