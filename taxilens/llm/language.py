@@ -56,13 +56,16 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     three = two[:-1] ^ (codes[2:] * _FACTORS[2] + np.uint32(2))
     shift = np.uint32(32 - int(DIMENSIONS).bit_length() + 1)
     grams = [((gram * _FACTORS[0]) >> shift) for gram in (one, two, three)]
-    return np.bincount(np.concatenate(grams), minlength=DIMENSIONS)
+    return np.bincount(np.concatenate(grams), minlength=DIMENSIONS).astype(np.uint32)
 
 
 def unit_vectors(counts: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
     """Rows of damped, weighted counts scaled to length 1."""
-    rows = np.log1p(np.array(counts, dtype=np.float32)) * idf
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+    rows = np.array(counts, dtype=np.float32)
+    np.log1p(rows, out=rows)
+    rows *= idf
+    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+    return rows
 
 
 def size_class(grams: np.ndarray | float) -> np.ndarray:
