@@ -8,10 +8,11 @@ are full.
 
 The index is sharded. Before that, the remainders meet their neighbours across
 all shards: each one stands in the postings of its most telling tokens, next to
-the texts that share most of the others, and names the closest of them. Texts
-linked in this way are range-partitioned together, so they share a shard, and
-every shard holds about the same number of tokens, however many documents may
-be alike. Document frequencies are counted over all remainders.
+the texts that share most of the others, and joins the closest of them in the
+posting list where that one meets its own closest text. The lists are
+range-partitioned, so close texts share a shard, and every shard holds about the
+same number of tokens, however many documents may be alike. Document frequencies
+are counted over all remainders.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.llm.components import components
 from taxilens.llm.tables import documents, settle, small_batches
 
 WINDOW = 2048
@@ -177,8 +177,13 @@ def term_scores(times: np.ndarray, weights: np.ndarray, relative_length: np.ndar
     return weights * times * (K1 + 1) / (times + K1 * (1 - B + B * relative_length))
 
 
-def closest_texts(rests: DataFrame, weights: Broadcast, mean_length: float) -> DataFrame:
-    """``piece, other``: the closest text that each remainder meets in the postings of its telling tokens."""
+def meeting_places(rests: DataFrame, weights: Broadcast, mean_length: float) -> DataFrame:
+    """``piece, place``: the posting list, and the place there, at which each remainder joins the texts close to it.
+
+    A remainder meets its closest text in the postings of its telling tokens,
+    and goes where that text in turn meets its own closest one. A remainder
+    that meets no other has no row.
+    """
 
     @F.pandas_udf("array<int>")
     def telling(rest: pd.Series, length: pd.Series) -> pd.Series:
@@ -208,16 +213,19 @@ def closest_texts(rests: DataFrame, weights: Broadcast, mean_length: float) -> D
                     closer = score > best[here]
                     best[here] = np.where(closer, score, best[here])
                     other[here] = np.where(closer, piece[there], other[here])
-            yield pd.DataFrame({"piece": piece, "other": other, "score": best})[best > 0]
+            yield rows.assign(score=best, other=other)[best > 0]
 
     postings = rests.select("piece", telling("rest", "length").alias("telling")).select(
         "piece", "telling", F.explode("telling").alias("token")
     )
     order = ["token", "telling", "piece"]
     met = postings.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
-        compare, "piece long, other long, score double"
+        compare, "piece long, telling array<int>, token int, score double, other long"
     )
-    return met.groupBy("piece").agg(F.max(F.struct("score", "other"))["other"].alias("other"))
+    closest = F.max(F.struct("score", "token", "telling", "other")).alias("closest")
+    met = settle(met.groupBy("piece").agg(closest).select("piece", "closest.*"))
+    places = met.select(F.col("piece").alias("other"), F.struct("token", "telling").alias("place"))
+    return met.select("piece", "other").join(places, "other").select("piece", "place")
 
 
 class Index:
@@ -357,10 +365,8 @@ def pack_documents(docs: DataFrame, path: str, keep_ids: bool = True) -> DataFra
 
     shards = max(1, -(-(rests.agg(F.sum("length")).first()[0] or 0) // SHARD_TOKENS))
     if shards > 1:
-        linked = components(closest_texts(rests, shared, mean_length), with_smallest=True)
-        placed = rests.join(linked.withColumnRenamed("node", "piece"), "piece", "left").repartitionByRange(
-            shards, F.coalesce("component", "piece"), "piece"
-        )
+        places = settle(meeting_places(rests, shared, mean_length))
+        placed = rests.join(places, "piece", "left").repartitionByRange(shards, "place", "piece")
     else:
         placed = rests.repartitionByRange(1, "piece")
     packed = placed.select("doc_id", "start", "length", "doc_tokens", "rest").mapInPandas(
