@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.llm.clustering import spherical_kmeans
-from taxilens.llm.tables import documents
+from taxilens.llm.tables import documents, limit_batches
 
 DIMENSIONS = 4096
 CENTROIDS = 4
@@ -130,6 +130,7 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE, centroids: int
     model that answers ``und``. The driver receives one frequency per
     dimension and ``centroids`` vectors per language.
     """
+    limit_batches(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     frequencies, texts = document_frequencies(labelled)
     idf = (np.log((1 + texts) / (1 + frequencies)) + 1).astype(np.float32)

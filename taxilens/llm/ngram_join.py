@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxilens.llm.components import components
-from taxilens.llm.tables import documents, settle, small_batches
+from taxilens.llm.tables import documents, limit_batches, settle, small_batches
 from taxilens.operators.lookup import bounded_broadcast
 
 SHINGLE_WORDS = 5
@@ -308,6 +308,7 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     are one node of the join, however many there are. Columns beside the two
     are ignored; an empty table gives no rows.
     """
+    limit_batches(docs.sparkSession)
     described = settle(describe(docs))
     nodes = described.where("ref is not null").groupBy("ref").agg(F.min("doc_id").alias("node"))
     prefixes = settle(shared_prefixes(described))

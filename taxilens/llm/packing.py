@@ -30,7 +30,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.llm.tables import documents, settle, small_batches
+from taxilens.llm.tables import documents, limit_batches, settle, small_batches
 
 WINDOW = 2048
 END = 1
@@ -336,6 +336,7 @@ def pack_documents(docs: DataFrame, path: str, keep_ids: bool = True) -> DataFra
     just its end mark. Repeated rows are packed like any other; other columns
     are ignored; an empty table gives no rows.
     """
+    limit_batches(docs.sparkSession)
     cut = settle(cut_windows(docs, path, keep_ids).withColumn("piece", F.monotonically_increasing_id()))
     rests = cut.where("rest is not null")
     weights, mean_length = token_weights(rests)

@@ -12,6 +12,8 @@ from taxilens.session import checkpoint_root
 
 #: A word is a run of anything but a space, a tab or a line break.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Bytes of rows that a Python worker gets at once.
+BATCH_BYTES = 8 * 1024 * 1024
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +32,19 @@ def small_batches(batches: Iterable[pd.DataFrame], rows: int = 500) -> Iterator[
             yield batch.iloc[at : at + rows]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Lets texts reach Python workers in batches of at most ``BATCH_BYTES``.
+
+    Spark's default is eight times as much, and several copies of a batch
+    exist at a time on both sides. The limit stays in the session, because
+    results are computed after the operators return. One that is set already
+    is kept.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if key not in spark.conf.getAll:
+        spark.conf.set(key, str(BATCH_BYTES))
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """``frame`` computed once and kept in the shared checkpoint folder.
 
