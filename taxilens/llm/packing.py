@@ -215,9 +215,9 @@ def meeting_places(rests: DataFrame, weights: Broadcast, mean_length: float) ->
                     other[here] = np.where(closer, piece[there], other[here])
             yield rows.assign(score=best, other=other)[best > 0]
 
-    postings = rests.select("piece", telling("rest", "length").alias("telling")).select(
-        "piece", "telling", F.explode("telling").alias("token")
-    )
+    # Dealing out by range reads its input twice.
+    tellings = settle(rests.select("piece", telling("rest", "length").alias("telling")))
+    postings = tellings.select("piece", "telling", F.explode("telling").alias("token"))
     order = ["token", "telling", "piece"]
     met = postings.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
         compare, "piece long, telling array<int>, token int, score double, other long"
