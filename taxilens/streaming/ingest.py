@@ -42,14 +42,17 @@ STORED_TRIP_COLUMNS = ["msg_key", "msg_offset", "feed_partition", "received_at",
 QUARANTINE_COLUMNS = ["msg_offset", "msg_key", "feed_partition", "received_at", "payload", "problem", "counted"]
 
 
-def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of feed messages, oldest files first."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing)
-    )
+def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The landing folder as a stream of feed messages, oldest files first.
+
+    With ``files_per_trigger`` None a micro-batch takes all files that have
+    landed. Use it where one delivery is several files written side by side:
+    their times say nothing about the order of their messages.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA).option("latestFirst", "false")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
 
 
 @dataclass(frozen=True)
@@ -138,7 +141,7 @@ def start_ingest(
     landing: str,
     store: FeedStore,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
     available_now: bool = True,
     processing_time: str | None = None,
     partitions: int | None = None,

@@ -65,7 +65,7 @@ def quality_changes(feed: DataFrame) -> DataFrame:
 
 
 def start_feed_quality(
-    spark: SparkSession, landing: str, result_path: str, checkpoint: str, files_per_trigger: int = 1,
+    spark: SparkSession, landing: str, result_path: str, checkpoint: str, files_per_trigger: int | None = 1,
     available_now: bool = True, partitions: int | None = None,
 ) -> StreamingQuery:
     """Count the messages of the ``landing`` folder into ``result_path``; see ``feed_quality``.
