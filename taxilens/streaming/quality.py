@@ -1,8 +1,10 @@
 """Quality counts per feed partition, kept current as messages land.
 
 A message is a redelivery if its key also came at a lower offset, however long
-ago and in whatever partition. So the stream keeps one small state per message
-key: the offset and partition of its first delivery. Each batch turns into
+ago and in whatever partition. So the stream keeps the offset and partition of
+the first delivery of every message key. Keys are spread over a fixed number of
+groups by their hash, and a group keeps one state for all its keys: a batch then
+costs at most one state update per group, not one per message. Each batch turns into
 changes of the counts per partition, which are added to the last result and
 committed under the number of the batch. A batch that runs again after a stop
 therefore gives the same result, and so does any other cut of the feed into
@@ -14,6 +16,7 @@ store (``spark.sql.streaming.stateStore.providerClass``), which keeps it on disk
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -30,25 +33,35 @@ from taxilens.streaming.ingest import feed_stream
 
 COUNTS = ["messages", "null_payloads", "malformed", "first_deliveries"]
 _CHANGES = "feed_partition int, " + ", ".join(f"{name} long" for name in COUNTS)
+# Fixed for the life of a checkpoint.
+KEY_GROUPS = 4_096
 
 
-def _key_changes(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the new messages of one key change in the counts of each partition."""
+def _group_changes(group: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the new messages of one group of keys change in the counts of each partition.
+
+    The state lists the keys, the offsets and the partitions of their first deliveries.
+    """
     changes: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
-    known = first = state.get if state.exists else None
+    keys, *places = json.loads(state.get[0]) if state.exists else ([], [], [])
+    firsts = dict(zip(keys, zip(*places, strict=True), strict=True))
+    changed = False
     for batch in batches:
-        columns = (batch[c].tolist() for c in ("msg_offset", "feed_partition", "empty", "malformed"))
-        for offset, partition, empty, malformed in zip(*columns, strict=True):
+        columns = (batch[c].tolist() for c in ("msg_key", "msg_offset", "feed_partition", "empty", "malformed"))
+        for key, offset, partition, empty, malformed in zip(*columns, strict=True):
             own = changes[partition]
             own[0] += 1
             own[1] += empty
             own[2] += malformed
-            first = (offset, partition) if first is None else min(first, (offset, partition))
-    if first != known:
-        changes[first[1]][3] += 1
-        if known is not None:
-            changes[known[1]][3] -= 1
-        state.update(first)
+            known = firsts.get(key)
+            if known is None or (offset, partition) < known:
+                own[3] += 1
+                if known is not None:
+                    changes[known[1]][3] -= 1
+                firsts[key] = (offset, partition)
+                changed = True
+    if changed:
+        state.update((json.dumps([list(firsts), *zip(*firsts.values(), strict=True)]),))
     yield pd.DataFrame([(p, *counts) for p, counts in changes.items()], columns=["feed_partition", *COUNTS])
 
 
@@ -56,11 +69,12 @@ def quality_changes(feed: DataFrame) -> DataFrame:
     """The stream of changes to the counts per partition, from a stream of feed messages."""
     empty = F.col("payload").isNull()
     messages = parse_feed(feed).select(
+        F.pmod(F.xxhash64("msg_key"), F.lit(KEY_GROUPS)).alias("key_group"),
         "msg_key", "msg_offset", "feed_partition", empty.cast("int").alias("empty"),
         (~empty & ~F.col("well_formed")).cast("int").alias("malformed"),
     )
-    return messages.groupBy("msg_key").applyInPandasWithState(
-        _key_changes, _CHANGES, "msg_offset long, feed_partition int", "append", GroupStateTimeout.NoTimeout
+    return messages.groupBy("key_group").applyInPandasWithState(
+        _group_changes, _CHANGES, "firsts string", "append", GroupStateTimeout.NoTimeout
     )
 
 

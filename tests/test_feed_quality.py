@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from unittest import mock
 
 from taxilens.plans.feed_reports import feed_quality_by_partition
 from taxilens.sources.feed import FEED_SCHEMA
@@ -29,3 +30,16 @@ def test_counts_do_not_depend_on_the_batches(spark, scratch):
 
 def test_no_messages_yet(spark, scratch):
     assert feed_quality(spark, f"{scratch}/never").collect() == []
+
+
+def test_keys_share_states(spark, scratch):
+    rows = [(i, i % 3, dt.datetime(2022, 3, 1), f"k{i % 2000}", None) for i in range(4000)]
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(f"{scratch}/landing")
+    with mock.patch("taxilens.streaming.quality.KEY_GROUPS", 16):
+        query = start_feed_quality(
+            spark, f"{scratch}/landing", f"{scratch}/result", f"{scratch}/state", files_per_trigger=None, partitions=2
+        )
+        query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 16
+    wanted = sorted(map(tuple, feed_quality_by_partition(spark.createDataFrame(rows, FEED_SCHEMA)).collect()))
+    assert sorted(map(tuple, feed_quality(spark, f"{scratch}/result").collect())) == wanted
