@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxilens.llm.components import components
-from taxilens.llm.tables import documents, limit_batches, settle, small_batches
+from taxilens.llm.tables import documents, limit_batches, settle, small_batches, tasks_for
 from taxilens.operators.lookup import bounded_broadcast
 
 SHINGLE_WORDS = 5
@@ -56,6 +56,8 @@ TRIE_SETS, QUERY_SETS = 1000, 250
 PIVOTS, MORE_PIVOTS = 200, 4
 #: Candidate ids up to which they are broadcast to the document scan.
 BROADCAST_IDS = 1_000_000
+#: Texts with their full sets that one task reads, if they are more than one for each core.
+SETS_PER_TASK = 10_000
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _TIER_BITS = np.uint64(31)
@@ -251,25 +253,31 @@ def link_pivots(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     text has a link to a pivot.
     """
     spark, count = members.sparkSession, PIVOTS
+    texts = members.count()
+    # Each round has many steps, most of them over ids only.
+    tasks, members = tasks_for(spark, texts), members.coalesce(tasks_for(spark, texts, SETS_PER_TASK))
     found = spark.createDataFrame([], "ref long, other long, distance double")
     pivots = spark.createDataFrame([], "cluster long, ref long")
     waiting = members.select("cluster", "ref")
     while True:
         turn = F.row_number().over(Window.partitionBy("cluster").orderBy(F.xxhash64("ref"), "ref"))
-        chosen = settle(waiting.withColumn("turn", turn).where(F.col("turn") <= count).select("cluster", "ref"))
+        chosen = waiting.withColumn("turn", turn).where(F.col("turn") <= count).select("cluster", "ref")
+        chosen = settle(chosen.coalesce(tasks))
         if chosen.isEmpty():
             return found, pivots
-        near = bounded_broadcast(settle(found.groupBy("other").agg(F.min("ref").alias("pivot"))))
-        asked = members.join(bounded_broadcast(settle(chosen.select("cluster").distinct())), "cluster", "left_semi")
+        near = found.groupBy("other").agg(F.min("ref").alias("pivot"))
+        near = bounded_broadcast(settle(near.coalesce(tasks)))
+        open_clusters = bounded_broadcast(settle(chosen.select("cluster").distinct().coalesce(tasks)))
+        asked = members.join(open_clusters, "cluster", "left_semi")
         placed = asked.join(near, asked["ref"] == near["other"], "left").select(
             "cluster", "ref", "grams", F.coalesce("pivot", "ref").alias("part")
         )
         queries = placed.join(bounded_broadcast(chosen), ["cluster", "ref"], "left_semi")
         queries = queries.withColumn("threshold", F.lit(THRESHOLD))
-        found = settle(found.unionAll(search_clusters(queries, placed)))
-        pivots = settle(pivots.unionAll(chosen))
+        found = settle(found.unionAll(search_clusters(queries, placed))).coalesce(tasks)
+        pivots = settle(pivots.unionAll(chosen).coalesce(tasks))
         linked = found.select(F.col("other").alias("ref")).unionAll(pivots.select("ref"))
-        waiting, count = settle(waiting.join(linked, "ref", "left_anti")), count * MORE_PIVOTS
+        waiting, count = settle(waiting.join(linked, "ref", "left_anti").coalesce(tasks)), count * MORE_PIVOTS
 
 
 def link_groups(members: DataFrame, links: DataFrame, pivots: DataFrame) -> DataFrame:

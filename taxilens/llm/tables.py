@@ -14,6 +14,8 @@ from taxilens.session import checkpoint_root
 WORD = r"[^\x20\x09-\x0D]+"
 #: Bytes of rows that a Python worker gets at once.
 BATCH_BYTES = 8 * 1024 * 1024
+#: Narrow rows, such as ids or links, from which a step takes more tasks than there are cores.
+ROWS_PER_TASK = 100_000
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +55,12 @@ def settle(frame: DataFrame) -> DataFrame:
     """
     checkpoint_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def tasks_for(spark: SparkSession, rows: int, each: int = ROWS_PER_TASK) -> int:
+    """How many tasks a step over so many rows needs: one for each core, and more if those had over ``each`` rows.
+
+    Steps that repeat over small tables are coalesced to it, whatever the
+    number of shuffle partitions: each task costs time, and files if it shuffles.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // each))

@@ -90,3 +90,17 @@ def test_components_of_a_long_path(spark):
     links = spark.range(1, 60).selectExpr("id AS a", "id + 1 AS b").unionAll(spark.createDataFrame([(90, 80), (80, 80)], "a long, b long"))
     found = {r["node"]: r["component"] for r in components(links).collect()}
     assert found == {i: 1 for i in range(2, 61)} | {90: 80}
+
+
+def test_small_tables_take_few_tasks(spark):
+    before = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links = spark.range(30).selectExpr("id as a", "id + 1 as b")
+        found = components(links)
+        assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism < 64
+        assert {(r["node"], r["component"]) for r in found.collect()} == {(node, 0) for node in range(1, 31)}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
