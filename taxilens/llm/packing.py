@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.llm.tables import documents, limit_batches, settle, small_batches
+from taxilens.llm.words import stretch_hashes
 
 WINDOW = 2048
 END = 1
@@ -43,65 +45,167 @@ FOLLOWING = 4
 #: What is left at the end of a shard is cut into windows of powers of two down to this.
 SMALLEST_WINDOW = 128
 #: Words whose ids each Python worker remembers.
-REMEMBERED_WORDS = 250_000
-#: Words that are tokenised in one call.
-ENCODED_WORDS = 10_000
+REMEMBERED_WORDS = 2_000_000
+#: Bits of a word's hash that say where it is looked up.
+SLOT_BITS = 22
+#: Characters that are looked up at a time, about.
+ENCODED_CHARACTERS = 1 << 18
 K1, B = 1.2, 0.75
 
-# White space as the tokenizer's own splitter sees it; no token crosses these bounds.
-_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-_CHUNK = re.compile(rf" ?{_OTHER}+|{_SPACE}+(?!{_OTHER})|{_SPACE}+")
+# Kinds of characters. Only those that have long been assigned are told apart, as the tokenizer's tables may be older or newer.
+_UNSURE, _LETTER, _OTHER, _BLANK, _SPACE = range(5)
 
 
-class WordEncoder:
-    """Token ids of whole texts, looked up word by word; words repeat far more than texts do."""
+def _kind(char: str) -> int:
+    if char.isspace() and not "\x1c" <= char <= "\x1f":  # white space as the tokenizer's own splitter sees it
+        return _BLANK if char == " " else _SPACE
+    old, new = unicodedata.ucd_3_2_0.category(char), unicodedata.category(char)
+    return _UNSURE if old != new or old == "Cn" else _LETTER if old[0] == "L" else _OTHER
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        marks = sorted((token.content for token in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
-        self.marks = re.compile(f"({'|'.join(map(re.escape, marks))})") if marks else None
-        self.known: dict[str, bytes] = {}
+_KINDS = np.array([_kind(chr(code)) for code in range(1 << 16)], dtype=np.uint8)
+#: Where a long text may be cut: before a blank between two words.
+_GAP = re.compile(r"(?<=\S) (?=\S)")
 
-    def chunks(self, text: str) -> list[str]:
-        """Parts of a text that can be encoded on their own; the tokenizer's marks are parts of their own."""
-        if self.marks is None or not self.marks.search(text):
-            return _CHUNK.findall(text)
-        parts = enumerate(self.marks.split(text))
-        return [chunk for i, part in parts for chunk in ([part] if i % 2 else _CHUNK.findall(part))]
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        for text in texts:
-            chunks = self.chunks(text or "")
-            fresh = list(set(chunks).difference(self.known))
-            new = self.known
-            if fresh:
-                added = dict(self._fresh(fresh))
-                if len(self.known) < REMEMBERED_WORDS:
-                    self.known.update(added)
-                else:
-                    new = _Both(self.known, added)
-            yield np.frombuffer(b"".join(map(new.__getitem__, chunks)), dtype=np.uint32)
+def word_starts(codes: np.ndarray, openings: np.ndarray) -> np.ndarray:
+    """Which characters of joined texts open a part that the tokenizer can encode on its own.
+
+    No token crosses these bounds: white space opens a part, and its last
+    character another one, which a blank shares with the word behind it. What
+    follows the letters of a word is a part too, so a word is the same one
+    before a comma and a full stop. ``openings`` marks the first character of
+    each text, and the end.
+    """
+    kinds = _KINDS[np.minimum(codes, len(_KINDS) - 1)]
+    space = kinds >= _BLANK
+    before, after = kinds[:-1], kinds[1:]
+    starts = openings[:-1].copy()
+    starts[1:] |= (space[1:] & ~space[:-1]) | ((before == _SPACE) & ~space[1:]) | ((before == _LETTER) & (after == _OTHER))
+    starts[1:-1] |= space[:-2] & space[1:-1] & ~space[2:] & ~openings[2:-1]
+    return starts
+
+
+class Growing:
+    """An array that values are added to."""
+
+    def __init__(self, kind: type):
+        self.values, self.size = np.empty(1 << 10, dtype=kind), 0
 
-    def _fresh(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        # An encoding takes far more memory than its ids, so few exist at a time.
-        for at in range(0, len(words), ENCODED_WORDS):
-            part = words[at : at + ENCODED_WORDS]
-            for word, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                yield word, array("I", encoding.ids).tobytes()
+    def add(self, new: np.ndarray) -> None:
+        end = self.size + len(new)
+        if end > len(self.values):
+            self.values = np.concatenate([self.values[: self.size], np.empty(max(end, len(self.values)), dtype=self.values.dtype)])
+        self.values[self.size : end] = new
+        self.size = end
 
 
-class _Both(dict):
-    """Words of one text, with the remembered ones behind them."""
+class WordEncoder:
+    """Token ids of whole texts, looked up word by word; words repeat far more than texts do.
 
-    def __init__(self, known: dict[str, bytes], new: dict[str, bytes]):
-        super().__init__(new)
-        self.known = known
+    Words are told apart by 64-bit hashes, for many texts at a time.
+    """
 
-    def __missing__(self, word: str) -> bytes:
-        return self.known[word]
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.normalizer, self.splitter, self.model = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, self.tokenizer.model
+        self.marks = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        longest_first = sorted(self.marks, key=len, reverse=True)
+        self.mark = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.marks else None
+        self._forget()
+
+    def _forget(self) -> None:
+        # By the last bits of a hash: the number of the word last seen with them, or 0, which is no word.
+        self.numbers = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+        self.hashes, self.sizes = Growing(np.uint64), Growing(np.int32)
+        self.begins, self.ids = Growing(np.int64), Growing(np.uint32)
+        for column in (self.hashes, self.sizes, self.begins):
+            column.add(np.zeros(1))
+
+    def parts(self, text: str) -> list[str]:
+        """A text in parts of limited size; the tokenizer's marks are parts of their own."""
+        parts = self.mark.split(text) if self.mark is not None and self.mark.search(text) else [text]
+        return parts if len(text) <= ENCODED_CHARACTERS else [piece for part in parts for piece in _pieces(part)]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        parts = [self.parts(text or "") for text in texts]
+        ids = self._encode_parts(chain.from_iterable(parts))
+        for own in parts:
+            yield next(ids) if len(own) == 1 else np.concatenate(list(islice(ids, len(own))))
+
+    def _encode_parts(self, parts: Iterable[str]) -> Iterator[np.ndarray]:
+        group, size = [], 0
+        for part in parts:
+            group.append(part)
+            size += len(part)
+            if size >= ENCODED_CHARACTERS:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, parts: list[str]) -> list[np.ndarray]:
+        text = "".join(parts)
+        if not text:
+            return [np.empty(0, dtype=np.uint32)] * len(parts)
+        codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+        ends = np.cumsum([len(part) for part in parts])
+        openings = np.zeros(len(codes) + 1, dtype=bool)
+        openings[0] = openings[ends] = True
+        first = word_starts(codes, openings)
+        for part, end in zip(parts, ends, strict=True):
+            if part in self.marks:
+                first[end - len(part) + 1 : end] = False
+        starts = np.flatnonzero(first)
+        numbers = self._numbers(text, starts, stretch_hashes(codes + np.uint64(1), starts))
+        sizes = self.sizes.values[numbers]
+        behind = np.cumsum(sizes)
+        places = np.arange(behind[-1]) + np.repeat(self.begins.values[numbers] - behind + sizes, sizes)
+        bounds = np.append(0, behind)[np.searchsorted(starts, ends)]
+        return np.split(self.ids.values[places], bounds[:-1])
+
+    def _numbers(self, text: str, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The numbers of the words that start there; new ones are encoded first."""
+        if self.hashes.size > REMEMBERED_WORDS or self.ids.size > 8 * REMEMBERED_WORDS:
+            self._forget()
+        slots = (hashes & np.uint64(len(self.numbers) - 1)).astype(np.int64)
+        numbers = self.numbers[slots]
+        fresh = np.flatnonzero((self.hashes.values[numbers] != hashes) | (numbers == 0))
+        if len(fresh):
+            new, at, which = np.unique(hashes[fresh], return_index=True, return_inverse=True)
+            at = fresh[at]
+            ends = np.append(starts[1:], len(text))
+            numbers[fresh] = self.hashes.size + which
+            self.numbers[slots[at]] = numbers[at]
+            self.hashes.add(new)
+            self._add([text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+        return numbers
+
+    def _add(self, words: list[str]) -> None:
+        found = [self._word_ids(word) for word in words]
+        sizes = np.array([len(ids) for ids in found])
+        self.begins.add(self.ids.size + np.cumsum(sizes) - sizes)
+        self.sizes.add(sizes)
+        self.ids.add(np.fromiter(chain.from_iterable(found), dtype=np.uint32))
+
+    def _word_ids(self, word: str) -> list[int]:
+        """The ids by the tokenizer's own steps; for single words its ``encode`` takes twice as long."""
+        if word in self.marks:
+            return [self.tokenizer.token_to_id(word)]
+        if self.normalizer is not None:
+            word = self.normalizer.normalize_str(word)
+        return [token.id for piece, _ in self.splitter.pre_tokenize_str(word) for token in self.model.tokenize(piece)]
+
+
+def _pieces(text: str) -> Iterator[str]:
+    """A long text cut between words."""
+    at = 0
+    while gap := _GAP.search(text, at + ENCODED_CHARACTERS):
+        yield text[at : gap.start()]
+        at = gap.start()
+    yield text[at:]
 
 
 @lru_cache(maxsize=2)
@@ -158,9 +262,10 @@ def token_weights(rests: DataFrame) -> tuple[np.ndarray, float]:
         total = np.zeros(1, dtype=np.int64)
         for batch in batches:
             for row in zip(batch["rest"], batch["length"], strict=True):
-                found = np.bincount(ids_of(*row)) > 0
-                total = np.pad(total, (0, max(0, len(found) - len(total))))
-                total[: len(found)] += found
+                ids = ids_of(*row)
+                if (missing := int(ids.max()) + 1 - len(total)) > 0:
+                    total = np.pad(total, (0, missing))
+                total[ids] += 1  # once for each different id
         yield pd.DataFrame({"token": np.flatnonzero(total), "texts": total[total > 0]})
 
     counts = rests.select("rest", "length").mapInPandas(count, "token long, texts long")
@@ -177,6 +282,14 @@ def term_scores(times: np.ndarray, weights: np.ndarray, relative_length: np.ndar
     return weights * times * (K1 + 1) / (times + K1 * (1 - B + B * relative_length))
 
 
+def best_tokens(tokens: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The best-scoring ones of ascending ``tokens``, best first; of equal ones the lower."""
+    if len(tokens) > QUERY_TOKENS:
+        kept = scores >= np.partition(scores, -QUERY_TOKENS)[-QUERY_TOKENS]
+        tokens, scores = tokens[kept], scores[kept]
+    return tokens[np.argsort(-scores, kind="stable")[:QUERY_TOKENS]]
+
+
 def meeting_places(rests: DataFrame, weights: Broadcast, mean_length: float) -> DataFrame:
     """``piece, place``: the posting list, and the place there, at which each remainder joins the texts close to it.
 
@@ -191,8 +304,7 @@ def meeting_places(rests: DataFrame, weights: Broadcast, mean_length: float) ->
         for data, size in zip(rest, length, strict=True):
             tokens, times = np.unique(ids_of(data, size), return_counts=True)
             score = term_scores(times, weights.value[tokens], size / mean_length)
-            best = np.lexsort((tokens, -score))[:QUERY_TOKENS]
-            found.append(tokens[best][score[best] > 0].astype(np.int32))
+            found.append(best_tokens(tokens[score > 0], score[score > 0]).astype(np.int32))
         return pd.Series(found)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -249,9 +361,8 @@ class Index:
         """The best-scoring tokens of each text that some other text of the shard has too."""
         shared = np.bincount(tokens)[tokens] > 1
         owner, tokens, score = owner[shared], tokens[shared], score[shared]
-        order = np.lexsort((tokens, -score, owner))
-        starts = np.searchsorted(owner[order], np.arange(size + 1))
-        return [tokens[order[a : min(b, a + QUERY_TOKENS)]] for a, b in zip(starts[:-1], starts[1:], strict=True)]
+        starts = np.searchsorted(owner, np.arange(size + 1))
+        return [best_tokens(tokens[a:b], score[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
 
     def neighbours(self, text: int, used: np.ndarray) -> np.ndarray:
         """Unused texts that share a telling token with ``text``, best first."""

@@ -44,6 +44,13 @@ def _powers_up_to(size: int) -> list[np.ndarray]:
     return _powers
 
 
+def stretch_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of ``values`` (64-bit, changed in place), from its start to the next one; zeros at its end don't count."""
+    powers, inverse = _powers_up_to(len(values))
+    values *= powers[: len(values)]
+    return mix(np.add.reduceat(values, starts) * inverse[starts])
+
+
 def word_hashes(texts: Sequence[bytes | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in their order, and the number of words of each text.
 
@@ -57,10 +64,7 @@ def word_hashes(texts: Sequence[bytes | None], lower: bool = False) -> tuple[np.
     counts = np.diff(np.searchsorted(starts, ends), prepend=0)
     if not len(starts):
         return np.empty(0, dtype=np.uint64), counts
-    powers, inverse = _powers_up_to(len(codes))
-    terms = (_LOWER_VALUES if lower else _VALUES)[codes]
-    terms *= powers[: len(codes)]
-    return mix(np.add.reduceat(terms, starts) * inverse[starts]), counts
+    return stretch_hashes((_LOWER_VALUES if lower else _VALUES)[codes], starts), counts
 
 
 def text_batches(batches: Iterable[pd.DataFrame], size: int = 1 << 20) -> Iterator[pd.DataFrame]:

@@ -67,6 +67,29 @@ def test_words_are_remembered_only_up_to_a_limit(monkeypatch):
     assert [ids.tolist() for ids in words.encode(texts)] == [ids.tolist() for ids in encoder(tokenizer_path()).encode(texts)]
 
 
+def test_a_word_is_tokenised_once_whatever_follows_it():
+    words = packing.WordEncoder(tokenizer_path())
+    tokenised, plain = [], words._word_ids
+    words._word_ids = lambda word: tokenised.append(word) or plain(word)
+    names = [f"{a}{b}" for a in ("gar", "riv", "mount", "for") for b in ("den", "er", "ain", "est")]
+    ends = ["", ".", ",", "!!", "...", ")", ":", "***"]
+    texts = ["x " + " ".join(name + end for name in names) for end in ends]
+    whole = Tokenizer.from_file(tokenizer_path())
+    assert [ids.tolist() for ids in words.encode(texts)] == [whole.encode(text).ids for text in texts]
+    assert len(tokenised) == len(set(tokenised)) == 1 + len(names) + len(ends) - 1
+
+
+def test_ids_equal_those_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(packing, "ENCODED_CHARACTERS", 500)
+    rng = random.Random(5)
+    parts = ["a", "é", "e\u0301", "ж", "中", "1", "²", "'s", "'", "...", "(", "_", " ", "  ", "\n", "\r\n", "\u00a0", "\u2003", "\x00"]
+    parts += ["\x1c", "\u200b", "<|endoftext|>", "<|", "😀", "\U00020000", "\u0378", "\ua7cb"]
+    texts = ["".join(rng.choices(parts, k=rng.choice([0, 1, 5, 50, 3000]))) for _ in range(300)]
+    texts += [f"a{chr(code)}.{chr(code)}b {chr(code)}{chr(code)}1" for code in range(0x3000)]
+    whole = Tokenizer.from_file(tokenizer_path())
+    assert [ids.tolist() for ids in encoder(tokenizer_path()).encode(texts)] == [whole.encode(text).ids for text in texts]
+
+
 def test_odd_rows(odd_docs, no_docs):
     packed = pack_documents(odd_docs, tokenizer_path(), keep_ids=False)
     assert packed.where("doc_id in (1, 2)").select("length", "doc_tokens").distinct().collect() == [(1, 1)]
