Pseudonyms (op2_feistel_pseudonyms): patterns are tried only where a value can begin

Symptom: replacing personal values took 1393 task seconds per GB of documents, nearly all of them JVM time in one scan.
Evidence: searching the texts took over nine tenths of the time, because all fourteen patterns were tried at every character.
Fix: all patterns but the one for mail addresses now share a check of the first character, and only texts with an @ are searched for mail addresses.
Effect: at 0.6 GB of input CPU 1559 -> 289 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 276 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11906 -> 1444 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 462 -> 99 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 570 -> 302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 59 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -67,6 +67,10 @@ PATTERNS = {
         r"|\d{4}[\x20-]\d{6}[\x20-]\d{4,5}|\d{13,19})(?!\d)"
     ),
 }
+#: Every kind but mail addresses begins with one of these characters, so a search tries the patterns only there.
+NUMBER_START = r"(?=[\d+(A-Z])"
+NUMBERS = f"{NUMBER_START}(?:{'|'.join(own for kind, own in PATTERNS.items() if kind != 'mail')})"
+MAIL_OR_NUMBERS = f"{PATTERNS['mail']}|{NUMBERS}"
 DATE_FORMATS = {
     "date": "yyyy-MM-dd", "dotted_date": "dd.MM.yyyy", "short_dotted_date": "d.M.yyyy",
     "month_first_date": "M/d/yyyy", "day_first_date": "d/M/yyyy",
@@ -222,6 +226,12 @@ def pseudonym(kind: str, found: Column, key: str) -> Column:
     return refilled(found, moved_social(digits, key))
 
 
+def personal_values(text: Column) -> Column:
+    """All values of the known formats in ``text``, in their order; only texts with an @ are searched for mail addresses."""
+    found = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.when(F.contains(text, F.lit("@")), found(MAIL_OR_NUMBERS)).otherwise(found(NUMBERS))
+
+
 def replace_matches(text: Column, pattern: str, changed: Column) -> Column:
     """``text`` with its matches replaced by the values in ``changed``."""
     parts = F.zip_with(F.split(text, pattern, -1), changed, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
@@ -238,7 +248,6 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """
     if not key:
         raise ValueError("pseudonyms need a secret key")
-    pattern = "|".join(PATTERNS.values())
 
     def change(found: Column) -> Column:
         changed = found
@@ -248,12 +257,12 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         return changed
 
     values = F.transform(
-        F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), lambda found: F.struct(found.alias("old"), change(found).alias("new"))
+        personal_values(F.col("text")), lambda found: F.struct(found.alias("old"), change(found).alias("new"))
     )
     found = docs.select(F.struct(*docs.columns).alias("row"), values.alias("values"))
     replaced = F.size(F.filter("values", lambda value: value["old"] != value["new"]))
     columns = {name: F.col("row")[name] for name in docs.columns} | {
-        "text": replace_matches(F.col("row.text"), pattern, F.col("values.new")),
+        "text": replace_matches(F.col("row.text"), MAIL_OR_NUMBERS, F.col("values.new")),
         "n_replaced": F.greatest(F.coalesce(replaced, F.lit(0)), F.lit(0)).cast("long"),
     }
     return found.select(*(column.alias(name) for name, column in columns.items()))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from taxilens.llm.pseudonyms import permuted_digits, pseudonym, pseudonymise
+from taxilens.llm.pseudonyms import NUMBER_START, PATTERNS, permuted_digits, personal_values, pseudonym, pseudonymise
 
 
 def replace(spark, texts, key="k"):
@@ -56,6 +56,25 @@ def test_values_of_many_countries_are_replaced(spark):
     assert luhn_ok(found[16])
 
 
+def test_the_shared_start_misses_no_value(spark):
+    values = {
+        "mail": ["jo@example.com"], "address": ["227.5.221.1"], "date": ["2024-02-29"], "dotted_date": ["29.02.2024"],
+        "short_dotted_date": ["3.5.1990"], "month_first_date": ["12/31/1990"], "day_first_date": ["31/12/1990"],
+        "worded_date": ["3. März 1990", "May 3, 1990"], "account": ["DE89370400440532013000"],
+        "phone": ["(743) 555-3824", "+1 743 555-3824"], "foreign_phone": ["+442079460958", "0049 30 1234567"],
+        "area_phone": ["030/1234567"], "social": ["123-45-6789"], "card": ["4111111111111111"],
+    }
+    assert values.keys() == PATTERNS.keys()
+    assert all(re.match(NUMBER_START, value) for kind, own in values.items() if kind != "mail" for value in own)
+    assert not re.search(NUMBER_START, "plain words, in lower case; a.b@c_d-e/f")
+    words = [value for own in values.values() for value in own]
+    texts = [*words, " and ".join(words), "x".join(words), "".join(words), " ".join(reversed(words)), "no value", "a@b", "", None]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    plain = F.regexp_extract_all("text", F.lit("|".join(PATTERNS.values())), F.lit(0))
+    for found, expected in docs.select(personal_values(F.col("text")), plain).collect():
+        assert found == expected
+
+
 def test_other_text_stays(spark, odd_docs, no_docs):
     texts = [
         "version 3. 2.0. item 12345, 1.2.3.4.5, 2024-02-30", "at 1712345678901 in version 1.2.3.4 or v1.2.3.4",
