@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,25 +98,33 @@ class FeedStore:
             keys = keys.unionByName(p)
         return keys
 
+    def _not_stored(self, first: DataFrame) -> DataFrame:
+        """The messages of ``first``, one per key, whose key is not stored yet.
+
+        The stored keys are read once. A cached result that reads the tables
+        is dropped and computed again when one of them is written to, so the
+        matches, at most one per key of the batch, are kept apart from the
+        tables, on two executors.
+        """
+        # The count also fills the caches below ``first`` in one job, so that no
+        # two later jobs parse the batch side by side.
+        few = rows_at_most(first, BROADCAST_ROW_LIMIT)
+        seen = self.counted_keys(first.sparkSession)
+        if seen is None:
+            return first
+        # Few keys are broadcast into the scan, so that the stored keys are not shuffled.
+        sized = F.broadcast if few else lambda keys: keys
+        stored = seen.join(sized(first.select("msg_key")), "msg_key", "left_semi")
+        stored = stored.localCheckpoint(eager=False, storageLevel=StorageLevel.MEMORY_AND_DISK_2)
+        return first.join(sized(stored), "msg_key", "left_anti")
+
     def ingest_batch(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Store one micro-batch of feed messages (see the module description)."""
         spark = batch.sparkSession
         parsed = parse_feed(batch).persist()
         first = first_deliveries(parsed).persist()
         try:
-            seen = self.counted_keys(spark)
-            if seen is None:
-                counted = first
-            elif rows_at_most(first, BROADCAST_ROW_LIMIT):
-                # The batch's keys are few next to the stored ones: broadcast them
-                # into a scan of the stored keys (no shuffle of the stored keys),
-                # then drop the matches, at most one per batch key.
-                keys = F.broadcast(first.select("msg_key"))
-                stored = seen.join(keys, "msg_key", "left_semi")
-                counted = first.join(F.broadcast(stored), "msg_key", "left_anti")
-            else:
-                counted = first.join(seen, "msg_key", "left_anti")
-            counted = counted.persist()
+            counted = self._not_stored(first).persist()
             trips = counted.where(F.col("well_formed")).select(*STORED_TRIP_COLUMNS)
 
             counted_offsets = counted.where(~F.col("well_formed")).select(

@@ -9,9 +9,11 @@ import datetime as dt
 import json
 import os
 
+import pytest
 
 from taxilens.operators.keyed_table import KeyedTable, SnapshotTable
-from taxilens.sources.feed import FEED_SCHEMA, parse_feed
+from taxilens.sources.feed import FEED_SCHEMA, first_deliveries, parse_feed
+from taxilens.streaming import ingest
 from taxilens.streaming.ingest import FeedStore, ingested_trips, start_ingest
 from taxilens.streaming.reports import (
     aggregation_table,
@@ -104,6 +106,23 @@ def test_ingest_counts_first_delivery_and_survives_restart(spark, scratch):
     assert sorted(r["msg_offset"] for r in quarantine) == [1, 6]
 
 
+@pytest.mark.parametrize("limit", [10, 0])
+def test_stored_keys_are_read_once_per_batch(spark, scratch, monkeypatch, limit):
+    monkeypatch.setattr(ingest, "BROADCAST_ROW_LIMIT", limit)
+    store = FeedStore(f"{scratch}/store")
+    store.ingest_batch(spark.createDataFrame([msg(1, "a", payload()), msg(2, "b", "{"), msg(3, None, payload())], FEED_SCHEMA))
+    again = [msg(4, "a", payload()), msg(5, "b", payload()), msg(6, "c", payload()), msg(7, "d", "{"), msg(8, None, payload())]
+    batch = spark.createDataFrame(again, FEED_SCHEMA)
+    new = store._not_stored(first_deliveries(parse_feed(batch)))
+    # A result that reads the stored files would be computed again after each write to them.
+    assert new.inputFiles() == []
+    assert {r["msg_offset"] for r in new.collect()} == {6, 7, 8}
+    for _ in range(2):
+        store.ingest_batch(batch.where("msg_key is not null"))
+    assert sorted(r["msg_offset"] for r in store.trips(spark).collect()) == [1, 3, 6]
+    assert sorted((r["msg_offset"], r["counted"]) for r in store.quarantine(spark).collect()) == [(2, True), (7, True)]
+
+
 def test_stream_reports_restart_without_double_counting(spark, scratch):
     landing, store = f"{scratch}/landing", FeedStore(f"{scratch}/store")
     day = dt.datetime(2022, 3, 1, 8)
